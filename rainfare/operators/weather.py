@@ -104,12 +104,13 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def flatten_daily(classified: DataFrame) -> DataFrame:
+def flatten_daily(classified: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Usable payloads -> one row per reported day.
 
     Element i of ``time`` is paired with element i of every metric array;
     elements past the length of ``time`` are ignored and NULL elements stay
-    NULL. Metrics get their unit-suffixed names and the code is decoded.
+    NULL. Metrics get their unit-suffixed names and the code is decoded with
+    the code table ``codes`` if given, else with the built-in WMO table.
     """
     ok = classified.where(F.col("status") == "ok")
     exploded = ok.select(
@@ -124,7 +125,7 @@ def flatten_daily(classified: DataFrame) -> DataFrame:
         for metric, column in schemas.METRIC_COLUMNS.items()
     }
     code = F.try_element_at(F.col("_daily")["weather_code"], idx).cast("long")
-    return exploded.select(
+    flat = exploded.select(
         "payload_id",
         "fetched_at",
         F.to_date(F.col("_time")).alias("date"),
@@ -133,6 +134,17 @@ def flatten_daily(classified: DataFrame) -> DataFrame:
         decode_weather_code(code).alias("weather_description"),
         values["shortwave_radiation_sum_mj"].alias("shortwave_radiation_sum_mj"),
     )
+    if codes is None:
+        return flat
+    return describe_codes(flat, codes)
+
+
+def describe_codes(flat: DataFrame, codes: DataFrame) -> DataFrame:
+    """Replace weather_description by the code table's text, 'Unknown' when absent."""
+    c = codes.select(F.col("weather_code").alias("_code"), F.col("description").alias("_text"))
+    joined = flat.join(F.broadcast(c), flat["weather_code"] == c["_code"], "left")
+    described = F.coalesce(F.col("_text"), F.lit("Unknown")).alias("weather_description")
+    return joined.select(*[described if n == "weather_description" else F.col(n) for n in FLATTENED_COLUMNS])
 
 
 def newest_per_date(flattened: DataFrame) -> DataFrame:
