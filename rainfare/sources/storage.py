@@ -185,3 +185,40 @@ class WeatherTable:
         merged = merged.checkpoint(eager=True)
         self._write(merged, dynamic=True)
         return int(check.n)
+
+
+class VersionedTable:
+    """A small table rewritten once per micro-batch as ``<path>/v=<batch id>``.
+
+    A micro-batch reads the newest complete version older than itself and
+    writes its own version in full. Replaying a batch after a failure
+    rewrites the same version from the same input, so results never count a
+    batch twice. Versions older than the newest few are left for cleanup.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        if not path_exists(self.spark, self.path):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(conf)
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        versions = [v for v in self._versions() if before is None or v < before]
+        if not versions:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v={versions[-1]}")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
