@@ -314,7 +314,7 @@ def trip_time_inconsistency_from_tables(spark: SparkSession, tables_dir: str) ->
 
 _STG = f"WITH t AS ({STG_TAXI_TRIPS_SQL})"
 
-QUALITY_REPORT_SQL = f"""
+_QUALITY_FAILURES_SQL = f"""
 WITH t AS ({STG_TAXI_TRIPS_SQL}), w AS ({STG_WEATHER_SQL}),
 j AS (SELECT t.*, round(t.trip_seconds / 60.0, 2) AS duration_minutes FROM t
       LEFT JOIN w ON t.trip_date = w.date),
@@ -341,6 +341,8 @@ UNION ALL SELECT 'agg_trip_duration_by_weather', 'trip_date', 'not_null',
   count(*) FILTER (WHERE trip_date IS NULL) FROM a
 """
 
+QUALITY_REPORT_SQL = f"SELECT *, failures = 0 AS passed FROM ({_QUALITY_FAILURES_SQL})"
+
 
 def _profile_sql() -> str:
     parts = []

@@ -220,6 +220,22 @@ def weather_gap_fill_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     return table.read().join(rows.select("date"), "date", "left_semi")
 
 
+def weather_payload_fetch_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every valid backfill chunk and land the replies; offline, unanswered chunks land empty.
+
+    Chunks fully covered by usable landed replies are answered from them.
+    """
+    from rainfare.sources import weather_archive
+
+    requests = weather_archive.chunk_requests(backfill_chunks(tables.backfill_requests(spark, tables_dir)))
+    fetched = weather_archive.fetch_payloads(
+        requests,
+        landed=tables.weather_payloads(spark, tables_dir),
+        codes=tables.weather_codes(spark, tables_dir),
+    )
+    return weather_archive.land_payloads(fetched, f"{run_folder(spark, 'weather-fetch')}/weather_payloads")
+
+
 def weather_revision_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_revision_history(_flat(spark, tables_dir))
 

@@ -47,9 +47,11 @@ STREAM_LOAD_PREFIX = "stream-"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream, optionally one glob of names only."""
+                max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Parquet files landing in ``folder`` (and, if ``recursive``, its subfolders) as a stream."""
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
