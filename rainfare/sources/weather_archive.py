@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rainfare import schemas
 from rainfare.operators import weather
+from rainfare.session import ship_package
 
 # The public historical weather archive queried for daily values.
 ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
@@ -143,6 +144,7 @@ def fetch_payloads(
 ) -> DataFrame:
     """Land one payload row per request: from landed replies where they cover it, else the archive."""
     fetched_at = fetched_at or dt.datetime.now(dt.timezone.utc)
+    ship_package(requests.sparkSession)
     parts = []
     remaining = requests
     if landed is not None:

@@ -12,27 +12,24 @@ Trip stream load
     partitions, so it is never appended twice.
 
 Daily stats
-    ``applyInPandasWithState`` keeps, per trip key, the newest records seen
-    (those tied on the latest start). When they change, it emits the old and
-    the new tied records. Each micro-batch then picks the newest record of
-    both sets with the same rule as the batch model, turns them into
-    signed per-day contributions and folds them into a per-day state table:
-    a histogram of durations in hundredths (so minimum and maximum survive
-    retractions) with exact decimal sums. The result table is rebuilt from
-    that state and the day's weather after every batch.
+    Each micro-batch merges its records with the current newest record of
+    the keys it touches (kept in a key-bucketed log of picks, see
+    ``NewestPicks``), using the same newest-record rule as the batch model.
+    Keys whose pick changed give a retraction of the old pick and an
+    insertion of the new one; their per-day contributions are folded into a
+    per-day state table: a histogram of durations in hundredths (so minimum
+    and maximum survive retractions) with exact decimal sums. The result
+    table is rebuilt from that state and the day's weather after every
+    batch. Everything runs in the JVM; no per-key Python is involved.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rainfare import schemas
 from rainfare.functions.columns import duration_minutes, half_up_ratio, hundredths
@@ -126,63 +123,76 @@ def trip_stream_load_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 
 # ---- daily stats ---------------------------------------------------------------------
 
-DELTA_SCHEMA = T.StructType([T.StructField("_sign", T.IntegerType()), T.StructField("_rec", T.StringType())])
-KEY_STATE_SCHEMA = T.StructType(
-    [T.StructField("latest_us", T.LongType()), T.StructField("records", T.StringType())]
-)
+PICK_BUCKETS = 32
 
 
-def encode_records(bronze: DataFrame) -> DataFrame:
-    """Key, start in epoch microseconds and the whole record as JSON text.
+def key_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("unique_key"), F.lit(buckets)).cast("int")
 
-    Records cross into Python as opaque text, so NULL and NaN, and zone-less
-    timestamps, come back exactly as they were.
+
+class NewestPicks:
+    """Each key's current newest record, as a log partitioned by key bucket and micro-batch.
+
+    A micro-batch appends the picks that changed in it under ``batch=<id>``;
+    the current pick of a key is its newest logged pick. Reads are limited
+    to the buckets a micro-batch touches (partition pruning) and to earlier
+    micro-batches, so replaying a batch sees exactly what its first attempt
+    saw, and rewriting its own partitions makes the replay idempotent.
     """
-    start_us = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', trip_start_timestamp)")
-    return bronze.select(
-        "unique_key",
-        start_us.alias("_start_us"),
-        F.to_json(F.struct(*[F.col(c) for c in schemas.BRONZE_COLUMNS])).alias("_rec"),
-    )
 
+    def __init__(self, spark: SparkSession, path: str, buckets: int = PICK_BUCKETS):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.buckets = buckets
+
+    def current(self, keys: DataFrame, buckets: list[int], before_batch: int) -> DataFrame | None:
+        if not path_exists(self.spark, self.path):
+            return None
+        log = self.spark.read.parquet(self.path).where(
+            F.col("bucket").isin(buckets) & (F.col("batch") < before_batch)
+        )
+        k = keys.select(F.col("unique_key").alias("_k"))
+        mine = log.join(k, log["unique_key"].eqNullSafe(k["_k"]), "left_semi")
+        return trips.latest_per_key(mine.select(*schemas.BRONZE_COLUMNS))
+
+    def append(self, picks: DataFrame, batch_id: int) -> None:
+        (
+            picks.withColumn("bucket", key_bucket(self.buckets))
+            .withColumn("batch", F.lit(batch_id))
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch")
+            .parquet(self.path)
+        )
 
-def decode_records(encoded: DataFrame) -> DataFrame:
-    return encoded.select(F.from_json("_rec", schemas.TRIP_BRONZE).alias("_r")).select("_r.*")
-
-
-def _newest_records(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per key: keep the records tied on the latest start; emit old and new sets when they change."""
-    new = pd.concat(list(batches), ignore_index=True)
-    latest_new = int(new["_start_us"].max())
-    if state.exists:
-        old_us, old_json = state.get
-        old = json.loads(old_json)
-    else:
-        old_us, old = None, []
-    if old_us is not None and latest_new < old_us:
-        return
-    fresh = new.loc[new["_start_us"] == latest_new, "_rec"].tolist()
-    current = old + fresh if old_us == latest_new else fresh
-    state.update((latest_new, json.dumps(current)))
-    signs = [-1] * len(old) + [1] * len(current)
-    yield pd.DataFrame({"_sign": signs, "_rec": old + current})
-
-
-def newest_record_deltas(bronze_stream: DataFrame) -> DataFrame:
-    """Signed newest-record candidates per key (-1: the old tied set, +1: the new one)."""
-    return encode_records(bronze_stream).groupBy("unique_key").applyInPandasWithState(
-        _newest_records, DELTA_SCHEMA, KEY_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+
+def pick_changes(old: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Signed records: -1 for a key's previous pick, +1 for its new pick, where they differ."""
+    cols = schemas.BRONZE_COLUMNS
+    records = batch.select(*cols)
+    if old is None:
+        return trips.latest_per_key(records).withColumn("_sign", F.lit(1))
+    new = trips.latest_per_key(old.unionByName(records))
+    prior = old.select(*[F.col(c).alias(f"_o_{c}") for c in cols])
+    unchanged = [new[c].eqNullSafe(prior[f"_o_{c}"]) for c in cols]
+    added = new.join(prior, unchanged, "left_anti")
+    changed = added.select(F.col("unique_key").alias("_k"))
+    removed = prior.join(changed, prior["_o_unique_key"].eqNullSafe(changed["_k"]), "left_semi").select(
+        *[F.col(f"_o_{c}").alias(c) for c in cols]
     )
+    return added.withColumn("_sign", F.lit(1)).unionByName(removed.withColumn("_sign", F.lit(-1)))
 
 
 def day_contributions(deltas: DataFrame) -> DataFrame:
     """Signed per-(day, duration) contributions of the newest valid record of each side."""
     signed = []
     for sign in (-1, 1):
-        side = decode_records(deltas.where(F.col("_sign") == sign))
-        picked = models.stg_taxi_trips(side).withColumn("duration_minutes", duration_minutes("trip_seconds"))
+        # Each side already holds one pick per key, so only validation and typing remain.
+        side = deltas.where(F.col("_sign") == sign).drop("_sign")
+        picked = trips.staging_projection(trips.valid_trip_filter(side)).withColumn(
+            "duration_minutes", duration_minutes("trip_seconds")
+        )
         signed.append(picked.select(
             "trip_date",
             hundredths("duration_minutes").alias("dur_h"),
@@ -249,24 +259,30 @@ def stream_daily_stats(
     """
     state = VersionedTable(spark, f"{folder}/day_state")
     result = VersionedTable(spark, f"{folder}/daily_stats")
+    picks = NewestPicks(spark, f"{folder}/newest_picks")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # The stateful output is written once, so the steps below never run it twice.
+        # The micro-batch is written once, so the steps below never read the source twice.
+        landed = f"{folder}/batches/batch={batch_id}"
+        batch.select(*schemas.BRONZE_COLUMNS).write.mode("overwrite").parquet(landed)
+        records = spark.read.parquet(landed)
+        keys = records.select("unique_key").distinct()
+        # One row per touched bucket: at most the configured bucket count.
+        touched = [r[0] for r in keys.select(key_bucket(picks.buckets)).distinct().collect()]
+        old = picks.current(keys, touched, batch_id)
         deltas_path = f"{folder}/deltas/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(deltas_path)
+        pick_changes(old, records).write.mode("overwrite").parquet(deltas_path)
         deltas = spark.read.parquet(deltas_path)
+        picks.append(deltas.where(F.col("_sign") == 1).drop("_sign"), batch_id)
         previous = state.latest(before=batch_id)
-        new_state = fold_day_state(previous, day_contributions(deltas))
-        state.write(new_state, batch_id)
+        state.write(fold_day_state(previous, day_contributions(deltas)), batch_id)
         result.write(daily_stats_from_state(state.latest(before=batch_id + 1), staged_weather), batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
     query = (
-        newest_record_deltas(bronze_stream)
-        .writeStream.foreachBatch(apply_batch)
+        bronze_stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
