@@ -230,11 +230,15 @@ def daily_stats_from_state(state: DataFrame, staged_weather: DataFrame) -> DataF
         F.sum("n_total").alias("_n_total"),
         F.sum("sum_total").alias("_total"),
     )
-    weather = broadcast_if_bounded(staged_weather)
+    # Weather rows equal in every grouping key form one group whose trips count once per row.
+    weather_keys = aggregates.DAILY_WEATHER_KEYS[1:]
+    weather = broadcast_if_bounded(
+        staged_weather.groupBy("date", *weather_keys).agg(F.count(F.lit(1)).alias("_copies"))
+    )
     joined = days.join(weather, days["trip_date"] == weather["date"], "left")
     return joined.select(
         *aggregates.DAILY_WEATHER_KEYS,
-        F.col("trip_count").cast("long").alias("trip_count"),
+        (F.col("trip_count") * F.coalesce(F.col("_copies"), F.lit(1))).cast("long").alias("trip_count"),
         half_up_ratio(F.col("_h"), F.col("trip_count")).alias("avg_duration_minutes"),
         F.round(F.col("_min_h") / F.lit(100.0), 2).alias("min_duration_minutes"),
         F.round(F.col("_max_h") / F.lit(100.0), 2).alias("max_duration_minutes"),
