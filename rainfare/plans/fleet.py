@@ -168,14 +168,18 @@ def trip_duration_anomalies(staged: DataFrame, threshold: float = 5.0) -> DataFr
 def heavy_hitter_taxis(staged: DataFrame, share: float = 0.01) -> DataFrame:
     """Taxis holding at least ``share`` of all staged trips, with their trip counts.
 
-    Counts are exact: a grouped count with partial aggregation, whose output
-    has one row per taxi. The total is one scalar computed first.
+    Counts are exact: one grouped count with partial aggregation, whose
+    output has one row per taxi (the fleet size). The total is the sum of
+    those counts, so the trips are read once.
     """
-    total = staged.count()
-    counts = staged.where(F.col("taxi_id").isNotNull()).groupBy("taxi_id").agg(
-        F.count(F.lit(1)).cast("double").alias("est_trip_count")
+    counts = staged.groupBy("taxi_id").agg(F.count(F.lit(1)).alias("_n"))
+    # The window runs over one row per taxi, not over trips.
+    total = F.sum("_n").over(Window.partitionBy())
+    return (
+        counts.withColumn("_total", total)
+        .where(F.col("taxi_id").isNotNull() & (F.col("_n") >= F.lit(share) * F.col("_total")))
+        .select("taxi_id", F.col("_n").cast("double").alias("est_trip_count"))
     )
-    return counts.where(F.col("est_trip_count") >= F.lit(share * total))
 
 
 def approx_distinct_taxis_per_day(staged: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rainfare import schemas
 from rainfare.functions.columns import trip_date
 from rainfare.operators import trips
+from rainfare.operators.weather import MAX_CODE_TABLE_ROWS
 from rainfare.plans import models, quality
 from rainfare.session import run_folder
 from rainfare.sources import tables
@@ -25,9 +26,6 @@ from rainfare.sources.storage import LoadResult, TripBronzeTable, new_load_id, p
 
 SECURE_VIEW = "bronze_taxi_trips_secure"
 
-# A lookup broadcast to every task must stay small: the WMO table has 28 codes.
-MAX_CODE_TABLE_ROWS = 10_000
-
 
 def trips_to_append(
     source: DataFrame,

@@ -14,7 +14,6 @@ and two broadcasts (code table, daily weather).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rainfare.functions.columns import duration_minutes
 from rainfare.operators import aggregates, joins, trips, weather

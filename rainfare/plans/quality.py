@@ -163,7 +163,8 @@ def company_name_variants(bronze: DataFrame) -> DataFrame:
 
 def unmapped_weather_codes(weather_daily: DataFrame, codes: DataFrame) -> DataFrame:
     """Stored weather codes missing from the code table (NULL included), with their days."""
-    unmapped = weather_daily.join(F.broadcast(codes.select("weather_code")), "weather_code", "left_anti")
+    known = broadcast_if_bounded(codes.select("weather_code"), weather.MAX_CODE_TABLE_ROWS)
+    unmapped = weather_daily.join(known, "weather_code", "left_anti")
     return unmapped.groupBy("weather_code").agg(
         F.count(F.lit(1)).alias("day_count"),
         F.min("date").alias("first_date"),
