@@ -51,3 +51,18 @@ def weather_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "backfill_requests")
+
+
+def read_weather_json(spark: SparkSession, path: str) -> DataFrame:
+    """Weather rows stored as JSON lines, typed by the declared 14-column schema.
+
+    ISO date and timestamp strings become ``date`` and ``timestamp`` values;
+    a row that does not fit the schema fails the read instead of loading as NULLs.
+    """
+    return (
+        spark.read.schema(schemas.WEATHER_DAILY)
+        .option("mode", "FAILFAST")
+        .option("dateFormat", "yyyy-MM-dd")
+        .json(path)
+        .select(*schemas.WEATHER_COLUMNS)
+    )
