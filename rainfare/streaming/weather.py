@@ -114,6 +114,32 @@ def daily_request(spark: SparkSession, run_date: dt.date | str) -> DataFrame:
     )
 
 
+def land_daily_weather(
+    spark: SparkSession,
+    run_date: dt.date | str,
+    landing_path: str,
+    transport=None,
+) -> DataFrame:
+    """The daily run: fetch the day before ``run_date`` and land the reply for the ingest stream.
+
+    Each run lands its reply as new files under ``landing_path``; the
+    streaming ingest picks them up on its next trigger.
+    """
+    from rainfare.sources import weather_archive
+
+    request = daily_request(spark, run_date).select(
+        F.lit(0).cast("long").alias("request_id"),
+        F.lit(1).cast("long").alias("chunk_no"),
+        F.col("start_date").alias("chunk_start"),
+        F.col("end_date").alias("chunk_end"),
+    )
+    fetched = weather_archive.fetch_payloads(weather_archive.chunk_requests(request), transport=transport)
+    payloads = fetched.select(*schemas.WEATHER_PAYLOADS.fieldNames())
+    run_folder_name = f"{landing_path.rstrip('/')}/run_date={run_date}"
+    payloads.write.mode("append").parquet(run_folder_name)
+    return spark.read.parquet(run_folder_name)
+
+
 def daily_weather_ingest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream weather_payloads into a copy of weather_daily; return the table at the end."""
     folder = run_folder(spark, "daily-weather-ingest")

@@ -124,3 +124,27 @@ def test_weather_ingest_registered_query(spark, tables_dir, duck):
 def test_daily_request_is_previous_day(spark):
     row = sweather.daily_request(spark, "2024-03-01").first()
     assert str(row.start_date) == "2024-02-29" == str(row.end_date)
+
+
+def test_daily_run_lands_previous_day_and_stream_ingests_it(spark, tables_dir):
+    import json
+
+    def archive(params):
+        """One day of made-up values for the requested day."""
+        daily = {"time": [params["start_date"]]}
+        for m in schemas.DAILY_FIELDS:
+            daily[m] = [2.0 if m == "weather_code" else 7.5]
+        return 200, json.dumps({"daily": daily})
+
+    work = scratch()
+    landing = os.path.join(work, "landing")
+    landed = sweather.land_daily_weather(spark, "2024-03-01", landing, transport=archive)
+    assert landed.first().start_date == "2024-02-29"
+    table = WeatherTable(spark, os.path.join(work, "weather"))
+    table.create(tables.weather_daily(spark, tables_dir))
+    codes = tables.weather_codes(spark, tables_dir)
+    stream = strips.file_stream(spark, landing, schemas.WEATHER_PAYLOADS, recursive=True)
+    sweather.ingest_weather_stream(spark, stream, codes, table, os.path.join(work, "ingest"))
+    row = table.read().where(F.col("date") == F.lit("2024-02-29").cast("date")).collect()
+    expected = codes.where(F.col("weather_code") == 2).first().description
+    assert len(row) == 1 and row[0].temperature_2m_max_c == 7.5 and row[0].weather_description == expected
