@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.columns import duration_minutes
-from rainfare.operators.joins import broadcast_if_bounded
 from rainfare.plans import models
 from rainfare.plans.models import STG_TAXI_TRIPS_SQL
 
@@ -149,15 +148,17 @@ def duration_percentiles_by_day(staged: DataFrame) -> DataFrame:
 def trip_duration_anomalies(staged: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Trips longer than day median + ``threshold`` x median absolute deviation.
 
-    Both medians are exact per-day aggregates; the per-day results (one row
-    per day) are joined back by broadcast after a size check.
+    Both medians are exact per-day aggregates. Their results (one row per
+    day) are joined back without a hint: adaptive execution measures the
+    materialised aggregate and broadcasts it when it is small, so the trips
+    are never shuffled for these joins and nothing is computed twice.
     """
     d = staged.select("unique_key", "trip_date", duration_minutes("trip_seconds").alias("duration_minutes"))
     medians = d.groupBy("trip_date").agg(F.percentile("duration_minutes", 0.5).alias("day_median"))
-    with_median = d.join(broadcast_if_bounded(medians), "trip_date")
+    with_median = d.join(medians, "trip_date")
     deviation = F.abs(F.col("duration_minutes") - F.col("day_median"))
     mads = with_median.groupBy("trip_date").agg(F.percentile(deviation, 0.5).alias("day_mad"))
-    scored = with_median.join(broadcast_if_bounded(mads), "trip_date")
+    scored = with_median.join(mads, "trip_date")
     flagged = scored.where(
         (F.col("day_mad") > 0)
         & (F.col("duration_minutes") > F.col("day_median") + F.lit(threshold) * F.col("day_mad"))

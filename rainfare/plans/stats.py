@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.columns import iso_weekday, start_hour, wet_flag
 from rainfare.operators.aggregates import DAILY_WEATHER_KEYS
-from rainfare.operators.joins import broadcast_if_bounded
 from rainfare.plans import models
 
 WEATHER_TERMS = ["precipitation_sum_mm", "snowfall_sum_cm", "temperature_2m_mean_c", "wind_speed_10m_max_kmh"]
@@ -164,7 +163,8 @@ def rain_effect_bootstrap_ci(
         .select("wet", "m", "rep", F.explode(F.sequence(F.lit(1), F.col("m").cast("int"))).alias("_j"))
         .withColumn("idx", F.floor(F.rand(seed) * F.col("m")).cast("long"))
     )
-    sample = draws.join(broadcast_if_bounded(indexed.select("wet", "idx", "n", "s")), ["wet", "idx"])
+    # Days are few; adaptive execution broadcasts them after measuring the aggregate.
+    sample = draws.join(indexed.select("wet", "idx", "n", "s"), ["wet", "idx"])
     per_rep = sample.groupBy("rep").agg(
         (F.sum(F.when(F.col("wet"), F.col("s"))) / F.sum(F.when(F.col("wet"), F.col("n")))).alias("_wm"),
         (F.sum(F.when(~F.col("wet"), F.col("s"))) / F.sum(F.when(~F.col("wet"), F.col("n")))).alias("_dm"),
