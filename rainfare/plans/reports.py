@@ -68,6 +68,15 @@ def duration_by_category(joined: DataFrame) -> DataFrame:
     return count_and_mean(joined, ["weather_category"])
 
 
+def duration_by_weather_code(joined: DataFrame) -> DataFrame:
+    """Trip count and mean duration per WMO weather code, finer than the seven categories.
+
+    The staged description and category come along; trips on days without
+    weather form the NULL group.
+    """
+    return count_and_mean(joined, ["weather_code", "weather_description", "weather_category"])
+
+
 def hourly_duration_by_category(joined: DataFrame) -> DataFrame:
     return count_and_mean(joined, ["weather_category", start_hour().alias("start_hour")])
 
@@ -263,6 +272,10 @@ def duration_by_category_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return duration_by_category(_joined(spark, tables_dir))
 
 
+def duration_by_weather_code_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duration_by_weather_code(_joined(spark, tables_dir))
+
+
 def hourly_duration_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_duration_by_category(_joined(spark, tables_dir))
 
@@ -363,6 +376,11 @@ DURATION_BY_CATEGORY_SQL = _over_joined(f"""
 SELECT weather_category, count(*) AS trip_count, {_MEAN} AS avg_duration_minutes
 FROM j GROUP BY 1""")
 
+DURATION_BY_WEATHER_CODE_SQL = _over_joined(f"""
+SELECT weather_code, weather_description, weather_category, count(*) AS trip_count,
+       {_MEAN} AS avg_duration_minutes
+FROM j GROUP BY 1, 2, 3""")
+
 HOURLY_DURATION_BY_CATEGORY_SQL = _over_joined(f"""
 SELECT weather_category, CAST(hour(trip_start_timestamp) AS INTEGER) AS start_hour,
        count(*) AS trip_count, {_MEAN} AS avg_duration_minutes
