@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -201,8 +202,13 @@ def build_models(
     build_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
     folder = f"{out_dir}/build={build_id}"
     counts = {}
-    counts["stg_taxi_trips"] = _write_counted(models.stg_taxi_trips(bronze), f"{folder}/stg_taxi_trips", "stg_t")
-    _write_counted(quality.invalid_trip_quarantine(bronze), f"{folder}/trip_quarantine", "quarantine")
+    # Newest record per key once (the widest shuffle of the build); staged trips and the
+    # quarantine are its valid and invalid parts. Lost cached blocks are recomputed.
+    newest = trips.latest_per_key(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = trips.staging_projection(trips.valid_trip_filter(newest))
+    counts["stg_taxi_trips"] = _write_counted(staged, f"{folder}/stg_taxi_trips", "stg_t")
+    _write_counted(quality.quarantined(newest), f"{folder}/trip_quarantine", "quarantine")
+    newest.unpersist()
     counts["stg_weather"] = _write_counted(models.stg_weather(weather_daily, codes), f"{folder}/stg_weather", "stg_w")
     stg_t = spark.read.parquet(f"{folder}/stg_taxi_trips")
     stg_w = spark.read.parquet(f"{folder}/stg_weather")

@@ -143,7 +143,11 @@ def duplicate_trip_keys(bronze: DataFrame) -> DataFrame:
 
 def invalid_trip_quarantine(bronze: DataFrame) -> DataFrame:
     """Keys whose newest record fails validation, with the first rule it breaks."""
-    newest = trips.latest_per_key(bronze)
+    return quarantined(trips.latest_per_key(bronze))
+
+
+def quarantined(newest: DataFrame) -> DataFrame:
+    """The invalid records among newest-per-key records, with the first rule each breaks."""
     return newest.withColumn("reason", trips.invalid_reason()).where(F.col("reason").isNotNull()).select(
         "unique_key", "trip_start_timestamp", "trip_seconds", "trip_miles", "reason"
     )

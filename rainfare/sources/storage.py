@@ -145,6 +145,13 @@ class WeatherTable:
             return self.spark.createDataFrame([], schemas.WEATHER_DAILY)
         return read_declared(self.spark, self.path, "weather_daily")
 
+    def read_months(self, months: list) -> DataFrame:
+        """Rows of the given months only; the month partition filter prunes all other files."""
+        if not self.exists():
+            return self.spark.createDataFrame([], schemas.WEATHER_DAILY)
+        stored = self.spark.read.parquet(self.path).where(F.col(MONTH_PARTITION).isin(months))
+        return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in schemas.WEATHER_DAILY.fields])
+
     def create(self, rows: DataFrame) -> None:
         """Write ``rows`` as the whole table (replacing any earlier contents)."""
         self._write(rows.select(*schemas.WEATHER_COLUMNS), dynamic=False)
@@ -178,8 +185,7 @@ class WeatherTable:
             raise ValueError("weather batch repeats a date")
         # One row per touched month: bounded by the calendar span of the batch.
         months = [r[0] for r in batch.select(F.trunc("date", "month")).distinct().collect()]
-        current = self.read()
-        touched = current.where(F.trunc("date", "month").isin(months))
+        touched = self.read_months(months)
         merged = upsert_by_key(touched, batch, key="date").select(*schemas.WEATHER_COLUMNS)
         shared_folder(self.spark)
         merged = merged.checkpoint(eager=True)
