@@ -8,20 +8,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must write intermediate tables (loads, upserts, stream state)
     put them here, so that every executor can read them and a lost executor
     does not lose them. When the setting is absent, as in a local
-    development session, a private folder is created and registered.
+    development session, one private folder per application is created and
+    registered as the checkpoint folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        folder = tempfile.mkdtemp(prefix="rainfare-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        app = spark.sparkContext.applicationId
+        folder = _LOCAL_FOLDERS.setdefault(app, tempfile.mkdtemp(prefix="rainfare-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
