@@ -15,7 +15,7 @@ DEFAULT_TIMEZONE = "America/Chicago"
 DEFAULT_CHUNK_DAYS = 60
 
 # Label stored in data_source for weather rows this package writes.
-WEATHER_SOURCE_LABEL = "open-meteo"
+WEATHER_SOURCE_LABEL = "wx-archive"
 
 # Daily metrics requested from the archive, in request order.
 DAILY_FIELDS = [

@@ -47,7 +47,7 @@ SOURCE = [
 
 def weather_row(day, code, description):
     t = dt.datetime(2023, 6, 5, tzinfo=dt.timezone.utc)
-    return (day, 20.0, 10.0, 15.0, 1.0, 1.0, 0.0, 10.0, 20.0, code, description, 5.0, t, "open-meteo")
+    return (day, 20.0, 10.0, 15.0, 1.0, 1.0, 0.0, 10.0, 20.0, code, description, 5.0, t, "wx-archive")
 
 
 def test_end_to_end_edge_rows(spark):
@@ -120,7 +120,7 @@ def test_typed_json_weather_rows(spark):
     path = os.path.join(folder, "w.json")
     row = {"date": "2023-06-01", "temperature_2m_max_c": 25.5, "weather_code": 61,
            "weather_description": "Rain: Slight", "ingestion_timestamp": "2023-06-02T06:00:00Z",
-           "data_source": "open-meteo"}
+           "data_source": "wx-archive"}
     with open(path, "w") as f:
         f.write(json.dumps(row) + "\n")
     got = tables.read_weather_json(spark, path).first()
