@@ -187,6 +187,9 @@ def pick_changes(old: DataFrame | None, batch: DataFrame) -> DataFrame:
 def day_contributions(deltas: DataFrame) -> DataFrame:
     """Signed per-(day, duration) contributions of the newest valid record of each side."""
     signed = []
+    # NaN and infinite totals cannot be summed exactly; they are counted, and make the day's mean NaN.
+    total = F.col("trip_total")
+    finite_total = F.when(~F.isnan(total) & (F.abs(total) != F.lit(float("inf"))), total)
     for sign in (-1, 1):
         # Each side already holds one pick per key, so only validation and typing remain.
         side = deltas.where(F.col("_sign") == sign).drop("_sign")
@@ -199,7 +202,12 @@ def day_contributions(deltas: DataFrame) -> DataFrame:
             F.lit(sign).cast("long").alias("n"),
             (F.lit(sign) * F.col("trip_miles").cast("decimal(38,12)")).alias("sum_miles"),
             F.when(F.col("trip_total").isNotNull(), F.lit(sign)).otherwise(0).cast("long").alias("n_total"),
-            (F.lit(sign) * F.coalesce(F.col("trip_total"), F.lit(0.0)).cast("decimal(38,12)")).alias("sum_total"),
+            (F.lit(sign) * F.coalesce(finite_total.cast("decimal(38,12)"), F.lit(0).cast("decimal(38,12)"))).alias(
+                "sum_total"
+            ),
+            F.when(F.col("trip_total").isNotNull() & finite_total.isNull(), F.lit(sign)).otherwise(0).cast(
+                "long"
+            ).alias("n_nonfinite_total"),
         ))
     return signed[0].unionByName(signed[1])
 
@@ -214,6 +222,7 @@ def fold_day_state(previous: DataFrame | None, contributions: DataFrame) -> Data
             F.sum("sum_miles").cast("decimal(38,12)").alias("sum_miles"),
             F.sum("n_total").cast("long").alias("n_total"),
             F.sum("sum_total").cast("decimal(38,12)").alias("sum_total"),
+            F.sum("n_nonfinite_total").cast("long").alias("n_nonfinite_total"),
         )
         .where(F.col("n") != 0)
     )
@@ -229,6 +238,7 @@ def daily_stats_from_state(state: DataFrame, staged_weather: DataFrame) -> DataF
         F.sum("sum_miles").alias("_miles"),
         F.sum("n_total").alias("_n_total"),
         F.sum("sum_total").alias("_total"),
+        F.sum("n_nonfinite_total").alias("_nonfinite"),
     )
     # Weather rows equal in every grouping key form one group whose trips count once per row.
     weather_keys = aggregates.DAILY_WEATHER_KEYS[1:]
@@ -243,9 +253,9 @@ def daily_stats_from_state(state: DataFrame, staged_weather: DataFrame) -> DataF
         F.round(F.col("_min_h") / F.lit(100.0), 2).alias("min_duration_minutes"),
         F.round(F.col("_max_h") / F.lit(100.0), 2).alias("max_duration_minutes"),
         F.round((F.col("_miles") / F.col("trip_count")).cast("double"), 2).alias("avg_trip_miles"),
-        F.when(F.col("_n_total") > 0, F.round((F.col("_total") / F.col("_n_total")).cast("double"), 2)).alias(
-            "avg_trip_total"
-        ),
+        F.when(F.col("_nonfinite") > 0, F.lit(float("nan")))
+        .when(F.col("_n_total") > 0, F.round((F.col("_total") / F.col("_n_total")).cast("double"), 2))
+        .alias("avg_trip_total"),
     )
 
 

@@ -148,3 +148,33 @@ def test_daily_run_lands_previous_day_and_stream_ingests_it(spark, tables_dir):
     row = table.read().where(F.col("date") == F.lit("2024-02-29").cast("date")).collect()
     expected = codes.where(F.col("weather_code") == 2).first().description
     assert len(row) == 1 and row[0].temperature_2m_max_c == 7.5 and row[0].weather_description == expected
+
+
+def test_daily_stats_stream_with_non_finite_totals_and_replacements(spark, tables_dir):
+    import datetime as dt
+
+    def rec(key, start, seconds, total):
+        row = {c: None for c in schemas.BRONZE_COLUMNS}
+        row.update(unique_key=key, trip_start_timestamp=start, trip_seconds=seconds, trip_miles=1.0,
+                   trip_total=total)
+        return row
+
+    day = dt.datetime(2023, 6, 10, 8)
+    # Records made up for the test: a NaN total, then a later correction that replaces it.
+    first = [rec("a", day, 600, float("nan")), rec("b", day, 300, 4.0), rec("c", day, 120, 2.0)]
+    later = [rec("a", day + dt.timedelta(hours=1), 900, 6.0), rec("c", day - dt.timedelta(hours=1), 60, 1.0)]
+    work = scratch()
+    landing = os.path.join(work, "landing")
+    weather = models.stg_weather_from_tables(spark, tables_dir)
+    spark.createDataFrame(first, schemas.TRIP_BRONZE).coalesce(1).write.parquet(os.path.join(landing, "w1"))
+    stream = strips.file_stream(spark, landing, schemas.TRIP_BRONZE, recursive=True)
+    mid = strips.stream_daily_stats(spark, stream, weather, os.path.join(work, "stats")).latest()
+    mid_expected = models.agg_trip_duration_by_weather(models.taxi_weather_joined(
+        models.stg_taxi_trips(spark.createDataFrame(first, schemas.TRIP_BRONZE)), weather))
+    assert_same_rows(rows_of_spark(mid, mid_expected.columns), rows_of_spark(mid_expected), tolerance=0.0100001)
+    spark.createDataFrame(later, schemas.TRIP_BRONZE).coalesce(1).write.parquet(os.path.join(landing, "w2"))
+    stream = strips.file_stream(spark, landing, schemas.TRIP_BRONZE, recursive=True)
+    final = strips.stream_daily_stats(spark, stream, weather, os.path.join(work, "stats")).latest()
+    expected = models.agg_trip_duration_by_weather(models.taxi_weather_joined(
+        models.stg_taxi_trips(spark.createDataFrame(first + later, schemas.TRIP_BRONZE)), weather))
+    assert_same_rows(rows_of_spark(final, expected.columns), rows_of_spark(expected), tolerance=0.0100001)
