@@ -77,6 +77,15 @@ def duration_by_weather_code(joined: DataFrame) -> DataFrame:
     return count_and_mean(joined, ["weather_code", "weather_description", "weather_category"])
 
 
+def monthly_duration_by_category(joined: DataFrame) -> DataFrame:
+    """Trip count and mean duration per calendar month of trip_date and weather category.
+
+    Separates the seasonal trend from the weather effect: a category's mean
+    can be compared within one month.
+    """
+    return count_and_mean(joined, [F.trunc("trip_date", "month").alias("trip_month"), "weather_category"])
+
+
 def hourly_duration_by_category(joined: DataFrame) -> DataFrame:
     return count_and_mean(joined, ["weather_category", start_hour().alias("start_hour")])
 
@@ -276,6 +285,10 @@ def duration_by_weather_code_from_tables(spark: SparkSession, tables_dir: str) -
     return duration_by_weather_code(_joined(spark, tables_dir))
 
 
+def monthly_duration_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_duration_by_category(_joined(spark, tables_dir))
+
+
 def hourly_duration_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_duration_by_category(_joined(spark, tables_dir))
 
@@ -381,6 +394,11 @@ SELECT weather_code, weather_description, weather_category, count(*) AS trip_cou
        {_MEAN} AS avg_duration_minutes
 FROM j GROUP BY 1, 2, 3""")
 
+MONTHLY_DURATION_BY_CATEGORY_SQL = _over_joined(f"""
+SELECT CAST(date_trunc('month', trip_date) AS DATE) AS trip_month, weather_category, count(*) AS trip_count,
+       {_MEAN} AS avg_duration_minutes
+FROM j GROUP BY 1, 2""")
+
 HOURLY_DURATION_BY_CATEGORY_SQL = _over_joined(f"""
 SELECT weather_category, CAST(hour(trip_start_timestamp) AS INTEGER) AS start_hour,
        count(*) AS trip_count, {_MEAN} AS avg_duration_minutes

@@ -15,6 +15,7 @@ JOINED_REPORTS = [
     (reports.duration_by_temperature, reports.DURATION_BY_TEMPERATURE_SQL, 1e-9),
     (reports.duration_by_category, reports.DURATION_BY_CATEGORY_SQL, 1e-9),
     (reports.duration_by_weather_code, reports.DURATION_BY_WEATHER_CODE_SQL, 1e-9),
+    (reports.monthly_duration_by_category, reports.MONTHLY_DURATION_BY_CATEGORY_SQL, 1e-9),
     (reports.hourly_duration_by_category, reports.HOURLY_DURATION_BY_CATEGORY_SQL, 1e-9),
     (reports.weekday_duration_by_category, reports.WEEKDAY_DURATION_BY_CATEGORY_SQL, 1e-9),
     (reports.duration_rollup_category_hour, reports.DURATION_ROLLUP_CATEGORY_HOUR_SQL, 1e-9),
