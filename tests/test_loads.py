@@ -140,3 +140,17 @@ def test_model_build_counts_and_replacement(spark, tables_dir):
     assert c["stg_taxi_trips"] == models.stg_taxi_trips(bronze).count()
     assert first.flagship.agg(F.sum("trip_count")).first()[0] == c["taxi_weather_joined"]
     assert first.quality.count() == 13
+
+
+def test_failed_build_leaves_previous_build_current(spark, tables_dir):
+    out = os.path.join(scratch(), "models")
+    bronze = tables.trip_bronze(spark, tables_dir)
+    wd = tables.weather_daily(spark, tables_dir)
+    codes = tables.weather_codes(spark, tables_dir)
+    good = loads.build_models(spark, bronze, wd, codes, out)
+    broken = bronze.withColumn("trip_seconds", F.raise_error(F.lit("build stopped for the test")).cast("long"))
+    with pytest.raises(Exception):
+        loads.build_models(spark, broken, wd, codes, out)
+    assert loads.current_build(spark, out) == good.build_id
+    assert loads.read_built(spark, out, "agg_trip_duration_by_weather").count() == \
+        good.row_counts["agg_trip_duration_by_weather"]
