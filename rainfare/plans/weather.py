@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare import schemas
@@ -86,9 +86,10 @@ class WeatherLoadResult:
 
 def quarantine_payloads(payloads: DataFrame, path: str) -> int:
     """Write unusable payloads with their defect to ``path``; returns how many."""
+    observation = Observation("quarantined")
     report = payload_validation_report(payloads).where(F.col("status") != "ok")
-    report.write.mode("overwrite").parquet(path)
-    return report.sparkSession.read.parquet(path).count()
+    report.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(observation.get.get("rows", 0))
 
 
 def backfill_weather(

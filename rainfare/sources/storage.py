@@ -172,25 +172,27 @@ class WeatherTable:
         writes nothing. Only the months the batch touches are rewritten.
         """
         batch = batch.select(*schemas.WEATHER_COLUMNS)
-        check = batch.agg(
+        # One pass: rows, NULL dates and distinct dates per touched month (one row per month).
+        per_month = batch.groupBy(F.trunc("date", "month").alias("month")).agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("date").isNull()).alias("null_dates"),
             F.count_distinct("date").alias("dates"),
-        ).first()
-        if check.n == 0:
+        ).collect()
+        n = sum(r.n for r in per_month)
+        if n == 0:
             return 0
-        if check.null_dates:
-            raise ValueError(f"weather batch has {check.null_dates} row(s) with a NULL date")
-        if check.dates != check.n:
+        null_dates = sum(r.null_dates for r in per_month)
+        if null_dates:
+            raise ValueError(f"weather batch has {null_dates} row(s) with a NULL date")
+        if sum(r.dates for r in per_month) != n:
             raise ValueError("weather batch repeats a date")
-        # One row per touched month: bounded by the calendar span of the batch.
-        months = [r[0] for r in batch.select(F.trunc("date", "month")).distinct().collect()]
+        months = [r.month for r in per_month]
         touched = self.read_months(months)
         merged = upsert_by_key(touched, batch, key="date").select(*schemas.WEATHER_COLUMNS)
         shared_folder(self.spark)
         merged = merged.checkpoint(eager=True)
         self._write(merged, dynamic=True)
-        return int(check.n)
+        return int(n)
 
 
 class VersionedTable:
