@@ -125,14 +125,20 @@ def trip_null_profile(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_keys(bronze: DataFrame) -> DataFrame:
-    """Non-NULL keys with several records, and how those records differ."""
-    record = F.struct(*[F.col(c) for c in bronze.columns])
+    """Non-NULL keys with several records, and how those records differ.
+
+    Two aggregation stages: first by (key, whole record), which spreads even
+    a key with a huge number of distinct records over many reducers and
+    collapses exact copies; then by key, with partial aggregation. NULL
+    equals NULL and NaN equals NaN when records are compared.
+    """
     keyed = bronze.where(F.col("unique_key").isNotNull())
+    records = keyed.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        keyed.groupBy("unique_key")
+        records.groupBy("unique_key")
         .agg(
-            F.count(F.lit(1)).alias("record_count"),
-            F.count_distinct(record).alias("distinct_record_count"),
+            F.sum("_copies").alias("record_count"),
+            F.count(F.lit(1)).alias("distinct_record_count"),
             F.count_distinct("trip_start_timestamp").alias("distinct_start_count"),
             F.min("trip_start_timestamp").alias("first_start"),
             F.max("trip_start_timestamp").alias("last_start"),
