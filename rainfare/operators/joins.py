@@ -10,13 +10,25 @@ from pyspark.sql import functions as F
 DAILY_SERIES_BROADCAST_ROWS = 100_000
 
 
+# Row counts of checked inputs, per application, plan and exact set of input files.
+_CHECKED: dict = {}
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DAILY_SERIES_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned unmarked, and the planner falls back to a shuffled join.
+    is returned unmarked, and the planner falls back to a shuffled join. A
+    result is reused within the application while the plan and its input
+    files are unchanged (a rewritten table has new files and is checked again).
     """
-    n = df.limit(max_rows + 1).count()
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows) if files else None
+    n = _CHECKED.get(key) if key else None
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+        if key:
+            _CHECKED[key] = n
     return F.broadcast(df) if n <= max_rows else df
 
 
