@@ -68,3 +68,9 @@ def test_offline_fetch_serves_covered_chunks_from_landed_replies(spark, tables_d
     cols = list(schemas.WEATHER_VALUE_COLUMNS)
     assert flat.count() == 1
     assert flat.select("date", *cols).join(newest.select("date", *cols), ["date", *cols], "left_anti").count() == 0
+
+
+def test_http_transport_reports_unreachable_archive_as_no_reply():
+    # A local path that does not exist stands in for an unreachable archive; no network is used.
+    call = weather_archive.http_transport(url="file:///nonexistent/archive", timeout=1.0)
+    assert call({"latitude": 41.88, "start_date": "2023-01-01"}) == (None, None)

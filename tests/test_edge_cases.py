@@ -113,6 +113,7 @@ def test_one_partition_holds_one_day(spark, tables_dir):
     expected = tables.trip_bronze(spark, tables_dir).where(F.to_date("trip_start_timestamp") == F.lit(day))
     assert one.select(*schemas.BRONZE_COLUMNS).exceptAll(expected).count() == 0
     assert expected.exceptAll(one.select(*schemas.BRONZE_COLUMNS)).count() == 0
+    assert table.read_day(day).exceptAll(expected).count() == 0
 
 
 def test_typed_json_weather_rows(spark):
