@@ -114,19 +114,24 @@ def duration_rollup_category_hour(joined: DataFrame) -> DataFrame:
 def rolling_7day_duration(joined: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day trip count and mean duration for every day with trips.
 
-    Trips are first reduced to one row per day; the trailing frame then runs
-    over days (bounded by the calendar span, not by trip volume).
+    Trips are first reduced to one row per day. Each day's totals are then
+    sent to the ``days`` days whose trailing window contains it and summed
+    per target day, so no step needs all days in one task.
     """
     daily = joined.groupBy("trip_date").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(hundredths("duration_minutes")).alias("_h"),
         F.count("duration_minutes").alias("_nd"),
     )
-    frame = Window.orderBy(F.unix_date("trip_date")).rangeBetween(-(days - 1), 0)
-    return daily.select(
-        "trip_date",
-        F.sum("_n").over(frame).alias("trip_count_7d"),
-        half_up_ratio(F.sum("_h").over(frame), F.sum("_nd").over(frame)).alias("avg_duration_7d"),
+    spread = daily.select(
+        F.explode(F.sequence("trip_date", F.date_add("trip_date", days - 1))).alias("target"), "_n", "_h", "_nd"
+    )
+    windows = spread.groupBy("target").agg(F.sum("_n").alias("_n7"), F.sum("_h").alias("_h7"), F.sum("_nd").alias("_nd7"))
+    present = daily.select(F.col("trip_date").alias("target"))
+    return windows.join(present, "target", "left_semi").select(
+        F.col("target").alias("trip_date"),
+        F.col("_n7").cast("long").alias("trip_count_7d"),
+        half_up_ratio(F.col("_h7"), F.col("_nd7")).alias("avg_duration_7d"),
     )
 
 
