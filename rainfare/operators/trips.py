@@ -67,18 +67,31 @@ def bronze_projection(source: DataFrame) -> DataFrame:
     return source.select(*out)
 
 
-def latest_per_key(trips: DataFrame, key: str = KEY, order: str = START) -> DataFrame:
+def latest_per_key(
+    trips: DataFrame, key: str = KEY, order: str = START, exact_ties: bool = True
+) -> DataFrame:
     """The record with the latest start for every key; all NULL keys form one group.
 
-    Ties on the latest start are broken on the remaining columns so that the
-    survivor does not depend on input order. ``row_number() == 1`` lets Spark
-    keep only the first row per key on each map task before the shuffle, so a
-    key with very many records (such as the NULL key) is reduced to one row
-    per task instead of being shipped whole to one reducer.
+    ``row_number() == 1`` lets Spark keep only the first row per key on each
+    map task before the shuffle, so a key with very many records (such as
+    the NULL key) is reduced to one row per task instead of being shipped
+    whole to one reducer.
+
+    Records tied on the latest start are told apart so that the survivor
+    never depends on input order. With ``exact_ties`` the remaining columns
+    decide in order (reproducible by any SQL engine); the shuffle then
+    carries whole records. Without it, a 64-bit hash of the whole record
+    decides: only the columns used downstream and the hash cross the
+    shuffle, which is the cheaper choice when any tied record will do.
     """
-    ties = [F.col(c).asc_nulls_first() for c in trips.columns if c not in (key, order)]
-    window = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last(), *ties)
-    return trips.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
+    rest = [c for c in trips.columns if c not in (key, order)]
+    if exact_ties:
+        ties = [F.col(c).asc_nulls_first() for c in rest]
+        window = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last(), *ties)
+        return trips.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
+    hashed = trips.withColumn("_tie", F.xxhash64(*[F.col(c) for c in trips.columns]))
+    window = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last(), F.col("_tie"))
+    return hashed.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank", "_tie")
 
 
 def is_valid_trip() -> F.Column:

@@ -188,7 +188,12 @@ def read_built(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 
 def build_models(
-    spark: SparkSession, bronze: DataFrame, weather_daily: DataFrame, codes: DataFrame, out_dir: str
+    spark: SparkSession,
+    bronze: DataFrame,
+    weather_daily: DataFrame,
+    codes: DataFrame,
+    out_dir: str,
+    exact_ties: bool = True,
 ) -> BuildResult:
     """Rebuild the staged, joined and aggregated tables, then run the quality checks.
 
@@ -197,6 +202,8 @@ def build_models(
     becomes current only when a marker is created after the last write; a
     failed build leaves the previous one current and readable. Keys whose
     newest record fails validation are written beside the staged trips.
+    ``exact_ties=False`` breaks ties on the latest start by a record hash,
+    which keeps whole records out of the widest shuffle.
     """
     out_dir = out_dir.rstrip("/")
     build_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
@@ -204,7 +211,7 @@ def build_models(
     counts = {}
     # Newest record per key once (the widest shuffle of the build); staged trips and the
     # quarantine are its valid and invalid parts. Lost cached blocks are recomputed.
-    newest = trips.latest_per_key(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    newest = trips.latest_per_key(bronze, exact_ties=exact_ties).persist(StorageLevel.MEMORY_AND_DISK)
     staged = trips.staging_projection(trips.valid_trip_filter(newest))
     counts["stg_taxi_trips"] = _write_counted(staged, f"{folder}/stg_taxi_trips", "stg_t")
     _write_counted(quality.quarantined(newest), f"{folder}/trip_quarantine", "quarantine")

@@ -60,16 +60,16 @@ JOINED_COLUMNS = [
 ] + STG_WEATHER_COLUMNS[1:]
 
 
-def stg_taxi_trips(bronze: DataFrame) -> DataFrame:
+def stg_taxi_trips(bronze: DataFrame, exact_ties: bool = True) -> DataFrame:
     """Newest record per key, kept only if valid, with staged columns and trip_date.
 
     The newest record is chosen first and validated afterwards: a key whose
     newest record is invalid disappears, and an older valid record is never
-    promoted in its place.
+    promoted in its place. ``exact_ties=False`` breaks ties on the latest
+    start with a record hash (see ``operators.trips.latest_per_key``).
     """
-    return bronze.transform(trips.latest_per_key).transform(trips.valid_trip_filter).transform(
-        trips.staging_projection
-    )
+    newest = trips.latest_per_key(bronze, exact_ties=exact_ties)
+    return newest.transform(trips.valid_trip_filter).transform(trips.staging_projection)
 
 
 def stg_weather(weather_daily: DataFrame, codes: DataFrame) -> DataFrame:
