@@ -97,31 +97,51 @@ def model_relations(bronze: DataFrame, weather_daily: DataFrame, codes: DataFram
 def trip_null_profile(bronze: DataFrame) -> DataFrame:
     """Rows, NULLs, NaNs and exact distinct non-NULL values of every bronze column.
 
-    One aggregate computes all of it: Spark expands the rows once per
-    distinct column and de-duplicates values on each map task before the
-    shuffle. NaNs count as one value.
+    Counts of rows, NULLs and NaNs come from one aggregate. Distinct values
+    come from one narrow pass: each row is unpivoted into (column, value as
+    text) pairs, which are de-duplicated on each map task before the shuffle
+    and counted per column. All NaNs are one value, and so are 0.0 and -0.0.
     """
+    fields = bronze.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in bronze.schema.fields:
+    for f in fields:
         c = F.col(f.name)
         aggs.append(F.count_if(c.isNull()).alias(f"n_{f.name}"))
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             aggs.append(F.count_if(F.isnan(c)).alias(f"x_{f.name}"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"x_{f.name}"))
-        aggs.append(F.count_distinct(c).alias(f"d_{f.name}"))
     row = bronze.agg(*aggs)
-    entries = [
+    counts = row.select(F.inline(F.array(*[
         F.struct(
+            F.lit(i).alias("_i"),
             F.lit(f.name).alias("column_name"),
             F.col("_rows").cast("long").alias("row_count"),
             F.col(f"n_{f.name}").cast("long").alias("null_count"),
             F.col(f"x_{f.name}").cast("long").alias("nan_count"),
-            F.col(f"d_{f.name}").cast("long").alias("distinct_count"),
         )
-        for f in bronze.schema.fields
-    ]
-    return row.select(F.inline(F.array(*entries)))
+        for i, f in enumerate(fields)
+    ])))
+
+    def as_text(f):
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        return c.cast("string")
+
+    pairs = bronze.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), as_text(f).alias("_v")) for i, f in enumerate(fields)]))
+        .alias("_p")
+    ).select("_p._i", "_p._v").where(F.col("_v").isNotNull())
+    distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count"))
+    # Both sides hold one row per column of the table.
+    return counts.join(distinct, "_i", "left").select(
+        "column_name",
+        "row_count",
+        "null_count",
+        "nan_count",
+        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
+    )
 
 
 def duplicate_trip_keys(bronze: DataFrame) -> DataFrame:
