@@ -56,8 +56,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Jobs with pandas stages (``mapInPandas``, ``applyInPandasWithState``)
-    run package functions on executors. This zips the installed package and
+    Jobs with pandas stages (the archive fetch's ``mapInPandas``) run
+    package functions on executors. This zips the installed package and
     adds it with ``addPyFile``, which is what ``--py-files`` does at submit
     time; Spark then copies the archive to every executor.
     """
