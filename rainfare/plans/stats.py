@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rainfare.functions.columns import iso_weekday, start_hour, wet_flag
 from rainfare.operators.aggregates import DAILY_WEATHER_KEYS
 from rainfare.plans import models
+from rainfare.session import shared_folder
 
 WEATHER_TERMS = ["precipitation_sum_mm", "snowfall_sum_cm", "temperature_2m_mean_c", "wind_speed_10m_max_kmh"]
 DEMAND_TERMS = ["precipitation_sum_mm", "snowfall_sum_cm", "temperature_2m_mean_c", "weekend"]
@@ -263,6 +264,7 @@ def duration_prediction_model(joined: DataFrame, seed: int = 7, test_share: floa
         F.col("pickup_community_area").cast("double").alias("pickup_community_area"),
     ).dropna()
     train, test = data.randomSplit([1.0 - test_share, test_share], seed)
+    shared_folder(joined.sparkSession)
     train = train.checkpoint(eager=True)
     test = test.checkpoint(eager=True)
     model = Pipeline(stages=[
