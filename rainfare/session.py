@@ -11,23 +11,33 @@ from pyspark.sql import SparkSession
 _LOCAL_FOLDERS: dict[str, str] = {}
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+def _is_local(spark: SparkSession) -> bool:
+    """Whether driver and tasks share one machine's disk."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
 
-    Jobs that must write intermediate tables (loads, upserts, stream state)
-    put them here, so that every executor can read them and a lost executor
-    does not lose them. When the setting is absent, as in a local
-    development session, one private folder per application is created and
-    registered as the checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster-wide folder for intermediate tables, stream state and checkpoints.
+
+    It is the setting ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``, so that every executor can read what
+    another wrote and a lost executor loses nothing. A local session without
+    either gets one private folder per application. On a cluster their
+    absence is an error, because a machine-local folder would scatter the
+    files over the executors' disks.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    folder = folder or context.getCheckpointDir()
     if not folder:
-        app = spark.sparkContext.applicationId
-        folder = _LOCAL_FOLDERS.setdefault(app, tempfile.mkdtemp(prefix="rainfare-"))
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        if not _is_local(spark):
+            raise ValueError(
+                "set spark.checkpoint.dir (or call SparkContext.setCheckpointDir) to a folder all executors share"
+            )
+        folder = _LOCAL_FOLDERS.setdefault(context.applicationId, tempfile.mkdtemp(prefix="rainfare-"))
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
