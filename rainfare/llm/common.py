@@ -5,13 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.session import run_folder
+from rainfare.session import run_folder, ship_package
 from rainfare.sources.tables import table_path
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
+#: Rows that a Python worker receives at once; texts may be long.
+BATCH_ROWS = 256
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them few texts at a time.
+
+    The session's own limit stays if it is lower.
+    """
+    ship_package(spark)
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(limit)) <= BATCH_ROWS:
+        spark.conf.set(limit, BATCH_ROWS)
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 

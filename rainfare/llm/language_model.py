@@ -30,9 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.llm.common import identified, read, same_document, stored, text_bytes
+from rainfare.llm.common import identified, prepare_workers, read, same_document, stored, text_bytes
 from rainfare.llm.quality import is_held_out
-from rainfare.session import ship_package
 
 #: The token that ends a text. No word holds a space.
 END = b" "
@@ -336,7 +335,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     ``base_score`` is the log10 probability under word frequencies alone, ``score``
     that under the model.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = identified(docs, text_bytes().alias("text"))
     training = texts.where(~held_out)
     counts = stored(count_words(training), "word-counts")

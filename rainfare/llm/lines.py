@@ -28,8 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.llm.common import WHITE_SPACE, identified, read, same_document, stored, text_bytes
-from rainfare.session import ship_package
+from rainfare.llm.common import WHITE_SPACE, identified, prepare_workers, read, same_document, stored, text_bytes
 
 OCCURRENCES = "doc_id bigint, text_hash bigint, n_lines bigint, high bigint, low bigint, lines array<int>"
 DECISIONS = OCCURRENCES + ", decided boolean"
@@ -111,7 +110,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     text_hash, n_dropped`` and ``keep``: a zlib-compressed bitmap, one bit for
     each line, most significant bit first.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     found = stored(line_occurrences(docs, min_chars), "line-occurrences")
     in_order = [F.col("high"), F.col("low"), F.col("doc_id").desc_nulls_last(), F.col("text_hash")]
     streamed = (

@@ -29,9 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.llm.blocks import in_blocks
-from rainfare.llm.common import identified, read, same_document, stored, text_bytes
+from rainfare.llm.common import identified, prepare_workers, read, same_document, stored, text_bytes
 from rainfare.llm.components import connected_components
-from rainfare.session import ship_package
 
 BANDS, ROWS = 32, 6
 #: Bits retained of each minimum.
@@ -203,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     similarity of at least ``percent`` per cent; ``component_id`` is the smallest
     ``doc_id`` that links reach.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sketched = stored(sketches(docs, width), "sketches")
     linkable = sketched.where(F.col("set_hash").isNotNull() & F.col("doc_id").isNotNull())
     classes = linkable.groupBy("set_hash").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))

@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.llm.common import read, text_bytes
-from rainfare.session import ship_package
+from rainfare.llm.common import prepare_workers, read, text_bytes
 
 #: Labelled documents to learn from at most: the first by hash of ``doc_id``.
 MAX_LABELLED = 20_000
@@ -202,7 +201,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     The sample is bounded, so its ids can be broadcast and its statistics fit
     the driver: about 100 bytes for each labelled document.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         .select("doc_id", F.col("quality").alias("label"))

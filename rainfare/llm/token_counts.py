@@ -22,8 +22,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.llm.common import read, text_of
-from rainfare.session import ship_package
+from rainfare.llm.common import prepare_workers, read, text_of
 
 CHUNK = 20_000
 OVERLAP = 200
@@ -96,7 +95,7 @@ def token_count(text: Column, model: bytes) -> Column:
 
 def token_counts(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` and whether a document exceeds ``limit`` tokens."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counted = docs.select(
         "doc_id",
         F.octet_length(text_of()).cast("long").alias("n_bytes"),

@@ -27,9 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.llm.common import read, text_bytes
+from rainfare.llm.common import prepare_workers, read, text_bytes
 from rainfare.llm.quality import is_held_out
-from rainfare.session import ship_package
 
 #: Labelled documents to learn from at most, for each of the two labels: the first by hash of ``doc_id``.
 MAX_LABELLED = 5_000
@@ -162,7 +161,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
 
     The sample is bounded, so its ids can be broadcast, and so is what the driver receives.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").alias("label"))
     samples = [
         known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)

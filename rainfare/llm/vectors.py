@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.llm.blocks import in_blocks
-from rainfare.llm.common import read, stored
+from rainfare.llm.common import prepare_workers, read, stored
 from rainfare.llm.components import connected_components
-from rainfare.session import ship_package
 
 #: Pivots grow with the root of the number of vectors, within these bounds.
 MIN_PIVOTS, MAX_PIVOTS = 32, 4096
@@ -150,7 +149,7 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
 
     Rows link if their labels are equal and their cosine is at least ``threshold``.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     usable = _usable(vectors)
     classes = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     distinct = stored(classes.withColumn("label", F.col("label").cast("int")), "distinct-vectors")
