@@ -115,7 +115,7 @@ def source_mixture_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's part in the mixture, in order of the time it is first taken."""
     docs = read(spark, folder, "documents").select("doc_id", "source", word_count(text_of()).alias("words"))
     queued = queue(stored(docs, "document-sizes"), F.col("words"))
-    return queued.orderBy(F.get("times", F.lit(0)).asc_nulls_last()).select(
+    return queued.orderBy(F.get("times", F.lit(0)).asc_nulls_last(), "doc.doc_id").select(
         "doc.doc_id",
         "size",
         "source_size",
