@@ -1,35 +1,8 @@
-"""Join helpers: size-checked broadcast and the day-level weather enrichment."""
+"""The day-level weather enrichment of trips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A daily series for one location holds one row per day: 100,000 rows is
-# about 270 years, far beyond any weather span, yet a few MB to broadcast.
-DAILY_SERIES_BROADCAST_ROWS = 100_000
-
-
-# Row counts of checked inputs, per application, plan and exact set of input files.
-_CHECKED: dict = {}
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DAILY_SERIES_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned unmarked, and the planner falls back to a shuffled join. A
-    result is reused within the application while the plan and its input
-    files are unchanged (a rewritten table has new files and is checked again).
-    """
-    files = tuple(sorted(df.inputFiles()))
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows) if files else None
-    n = _CHECKED.get(key) if key else None
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        if key:
-            _CHECKED[key] = n
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def daily_enrich_join(
@@ -41,8 +14,6 @@ def daily_enrich_join(
     """Attach every weather row of the trip's day; trips without weather keep NULLs.
 
     The weather side is one row per day (a repeated date multiplies its
-    trips, as the model requires), so it is broadcast after a size check and
-    the trip side is never shuffled for this join.
+    trips, as the model requires). Spark picks the join by its measured size.
     """
-    w = broadcast_if_bounded(weather)
-    return trips.join(w, trips[trip_day] == w[weather_day], "left").drop(w[weather_day])
+    return trips.join(weather, trips[trip_day] == weather[weather_day], "left").drop(weather[weather_day])

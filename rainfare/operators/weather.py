@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from rainfare import schemas
 from rainfare.functions.columns import decode_weather_code
-from rainfare.operators.joins import broadcast_if_bounded
 
-# The code table is a lookup of a few dozen WMO codes; this bound is checked before broadcasting it.
-MAX_CODE_TABLE_ROWS = 10_000
 
 # Reply body as far as the loader reads it: parallel arrays under "daily".
 # Codes are read as doubles ("61.0" would null an integer array) and cast later.
@@ -39,15 +36,13 @@ FLATTENED_COLUMNS = [
 def code_lookup_join(weather: DataFrame, codes: DataFrame) -> DataFrame:
     """Attach the code table's description and category, keeping unmatched days.
 
-    The code table is a validated lookup of a few dozen rows, so it is
-    broadcast and the weather side is never shuffled.
+    The code table is usually a few dozen rows; Spark picks the join by its size.
     """
     c = codes.select(
         F.col("weather_code").alias("_code"),
         F.col("description").alias("_code_description"),
         F.col("category").alias("_code_category"),
     )
-    c = broadcast_if_bounded(c, MAX_CODE_TABLE_ROWS)
     return weather.join(c, weather["weather_code"] == c["_code"], "left").drop("_code")
 
 
@@ -147,7 +142,6 @@ def flatten_daily(classified: DataFrame, codes: DataFrame | None = None) -> Data
 def describe_codes(flat: DataFrame, codes: DataFrame) -> DataFrame:
     """Replace weather_description by the code table's text, 'Unknown' when absent."""
     c = codes.select(F.col("weather_code").alias("_code"), F.col("description").alias("_text"))
-    c = broadcast_if_bounded(c, MAX_CODE_TABLE_ROWS)
     joined = flat.join(c, flat["weather_code"] == c["_code"], "left")
     described = F.coalesce(F.col("_text"), F.lit("Unknown")).alias("weather_description")
     return joined.select(*[described if n == "weather_description" else F.col(n) for n in FLATTENED_COLUMNS])

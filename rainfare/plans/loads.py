@@ -13,17 +13,16 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare import schemas
 from rainfare.functions.columns import trip_date
 from rainfare.operators import trips
-from rainfare.operators.weather import MAX_CODE_TABLE_ROWS
 from rainfare.plans import models, quality
 from rainfare.session import run_folder
 from rainfare.sources import tables
-from rainfare.sources.storage import LoadResult, TripBronzeTable, new_load_id, path_exists
+from rainfare.sources.storage import LoadResult, TripBronzeTable, new_load_id, path_exists, write_counted
 
 SECURE_VIEW = "bronze_taxi_trips_secure"
 
@@ -123,8 +122,6 @@ def load_code_table(spark: SparkSession, source: DataFrame, target_path: str) ->
         raise ValueError(f"code table has {check.bad_type} row(s) that do not fit the declared types")
     if check.codes != check.n:
         raise ValueError("code table repeats a weather code")
-    if check.n > MAX_CODE_TABLE_ROWS:
-        raise ValueError(f"code table has {check.n} rows, more than {MAX_CODE_TABLE_ROWS}")
     typed.select(*declared.fieldNames()).coalesce(1).write.mode("overwrite").parquet(target_path)
     return spark.read.parquet(target_path).select(*declared.fieldNames())
 
@@ -153,12 +150,6 @@ class BuildResult:
     quality: DataFrame
 
 
-def _write_counted(df: DataFrame, path: str, name: str) -> int:
-    observation = Observation(name)
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(observation.get.get("rows", 0))
-
-
 def _mark_done(spark: SparkSession, marker: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(marker)
@@ -213,18 +204,18 @@ def build_models(
     # quarantine are its valid and invalid parts. Lost cached blocks are recomputed.
     newest = trips.latest_per_key(bronze, exact_ties=exact_ties).persist(StorageLevel.MEMORY_AND_DISK)
     staged = trips.staging_projection(trips.valid_trip_filter(newest))
-    counts["stg_taxi_trips"] = _write_counted(staged, f"{folder}/stg_taxi_trips", "stg_t")
-    _write_counted(quality.quarantined(newest), f"{folder}/trip_quarantine", "quarantine")
+    counts["stg_taxi_trips"] = write_counted(staged, f"{folder}/stg_taxi_trips")
+    write_counted(quality.quarantined(newest), f"{folder}/trip_quarantine")
     newest.unpersist()
-    counts["stg_weather"] = _write_counted(models.stg_weather(weather_daily, codes), f"{folder}/stg_weather", "stg_w")
+    counts["stg_weather"] = write_counted(models.stg_weather(weather_daily, codes), f"{folder}/stg_weather")
     stg_t = spark.read.parquet(f"{folder}/stg_taxi_trips")
     stg_w = spark.read.parquet(f"{folder}/stg_weather")
-    counts["taxi_weather_joined"] = _write_counted(
-        models.taxi_weather_joined(stg_t, stg_w), f"{folder}/taxi_weather_joined", "joined"
+    counts["taxi_weather_joined"] = write_counted(
+        models.taxi_weather_joined(stg_t, stg_w), f"{folder}/taxi_weather_joined"
     )
     joined = spark.read.parquet(f"{folder}/taxi_weather_joined")
-    counts["agg_trip_duration_by_weather"] = _write_counted(
-        models.agg_trip_duration_by_weather(joined), f"{folder}/agg_trip_duration_by_weather", "agg"
+    counts["agg_trip_duration_by_weather"] = write_counted(
+        models.agg_trip_duration_by_weather(joined), f"{folder}/agg_trip_duration_by_weather"
     )
     agg = spark.read.parquet(f"{folder}/agg_trip_duration_by_weather")
     relations = {
@@ -235,7 +226,7 @@ def build_models(
         "taxi_weather_joined": joined,
         "agg_trip_duration_by_weather": agg,
     }
-    _write_counted(quality.quality_report(relations), f"{folder}/quality_report", "quality")
+    write_counted(quality.quality_report(relations), f"{folder}/quality_report")
     _mark_done(spark, f"{out_dir}/_builds/{build_id}.done")
     return BuildResult(build_id, counts, agg, spark.read.parquet(f"{folder}/quality_report"))
 

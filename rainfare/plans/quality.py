@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from rainfare import schemas
 from rainfare.operators import trips, weather
-from rainfare.operators.joins import broadcast_if_bounded
 from rainfare.plans import models
 from rainfare.plans.models import STG_TAXI_TRIPS_SQL, STG_WEATHER_SQL, _TIE_ORDER
 from rainfare.sources import tables
@@ -193,7 +192,7 @@ def company_name_variants(bronze: DataFrame) -> DataFrame:
 
 def unmapped_weather_codes(weather_daily: DataFrame, codes: DataFrame) -> DataFrame:
     """Stored weather codes missing from the code table (NULL included), with their days."""
-    known = broadcast_if_bounded(codes.select("weather_code"), weather.MAX_CODE_TABLE_ROWS)
+    known = codes.select("weather_code")
     unmapped = weather_daily.join(known, "weather_code", "left_anti")
     return unmapped.groupBy("weather_code").agg(
         F.count(F.lit(1)).alias("day_count"),
@@ -204,7 +203,7 @@ def unmapped_weather_codes(weather_daily: DataFrame, codes: DataFrame) -> DataFr
 
 def trips_without_weather(staged_trips: DataFrame, weather_daily: DataFrame) -> DataFrame:
     """Staged trips per day on days that have no weather row."""
-    days = broadcast_if_bounded(weather_daily.select(F.col("date").alias("trip_date")).distinct())
+    days = weather_daily.select(F.col("date").alias("trip_date")).distinct()
     per_day = staged_trips.groupBy("trip_date").agg(F.count(F.lit(1)).alias("trip_count"))
     return per_day.join(days, "trip_date", "left_anti")
 

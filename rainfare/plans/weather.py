@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare import schemas
@@ -22,7 +22,7 @@ from rainfare.operators import weather
 from rainfare.plans import models, quality
 from rainfare.session import run_folder
 from rainfare.sources import tables
-from rainfare.sources.storage import WeatherTable
+from rainfare.sources.storage import WeatherTable, write_counted
 
 VALUE_COLUMNS = schemas.WEATHER_VALUE_COLUMNS
 
@@ -51,7 +51,7 @@ def backfill_chunks(requests: DataFrame, default_chunk_days: int = schemas.DEFAU
         & F.col("end_date").isNotNull()
         & (F.col("start_date") <= F.col("end_date"))
         & (c >= 1)
-    ).withColumn("_c", c)
+    ).withColumn("_c", F.least(c, F.datediff("end_date", "start_date") + 1))  # a longer step changes nothing
     last = F.floor(F.datediff("end_date", "start_date") / F.col("_c"))
     exploded = valid.select(
         "request_id", "start_date", "end_date", "_c", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("_n")
@@ -86,10 +86,7 @@ class WeatherLoadResult:
 
 def quarantine_payloads(payloads: DataFrame, path: str) -> int:
     """Write unusable payloads with their defect to ``path``; returns how many."""
-    observation = Observation("quarantined")
-    report = payload_validation_report(payloads).where(F.col("status") != "ok")
-    report.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(observation.get.get("rows", 0))
+    return write_counted(payload_validation_report(payloads).where(F.col("status") != "ok"), path)
 
 
 def backfill_weather(

@@ -22,8 +22,9 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rainfare import schemas
 from rainfare.functions.columns import trip_date
@@ -44,6 +45,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` to ``path`` and return the number of rows stored there."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
+
+
 def new_load_id() -> str:
     """A sortable, unique id for one load run."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -66,7 +79,9 @@ class TripBronzeTable:
     def _loads(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path)
+        # The declared schema also reads a table that has had only empty loads.
+        partitions = [T.StructField(DAY_PARTITION, T.DateType()), T.StructField(LOAD_PARTITION, T.StringType())]
+        return self.spark.read.schema(T.StructType([*schemas.TRIP_BRONZE.fields, *partitions])).parquet(self.path)
 
     def read(self, exclude_load: str | None = None) -> DataFrame:
         """All rows, in the 23 bronze columns; optionally without one load's rows."""
@@ -94,7 +109,15 @@ class TripBronzeTable:
 
     def read_day(self, day: str) -> DataFrame:
         """The rows of one start-day partition (seed rows of that day included)."""
-        return self.read().where(trip_date("trip_start_timestamp") == F.lit(day).cast("date"))
+        wanted = F.lit(day).cast("date")
+        loads = self._loads()
+        rows = self.spark.createDataFrame([], schemas.TRIP_BRONZE)
+        if self.seed_path is not None:
+            seed = read_declared(self.spark, self.seed_path, "trip_bronze")
+            rows = seed.where(trip_date("trip_start_timestamp") == wanted)
+        if loads is None:
+            return rows
+        return rows.unionByName(loads.where(F.col(DAY_PARTITION) == wanted).select(*schemas.BRONZE_COLUMNS))
 
     def write_load(self, rows: DataFrame, load_id: str) -> int:
         """Write ``rows`` as load ``load_id``; returns the number of rows written.
@@ -104,12 +127,10 @@ class TripBronzeTable:
         ones, so the table gets neither one giant file nor thousands of tiny
         ones.
         """
-        observation = Observation(f"load-{load_id}")
         staged = (
             rows.select(*schemas.BRONZE_COLUMNS)
             .withColumn(DAY_PARTITION, trip_date("trip_start_timestamp"))
             .withColumn(LOAD_PARTITION, F.lit(load_id))
-            .observe(observation, F.count(F.lit(1)).alias("rows"))
             .hint("rebalance", DAY_PARTITION)
         )
         (
@@ -118,7 +139,7 @@ class TripBronzeTable:
             .partitionBy(DAY_PARTITION, LOAD_PARTITION)
             .parquet(self.path)
         )
-        return int(observation.get.get("rows", 0))
+        return self.read_load(load_id).count()
 
     def partition_counts(self) -> DataFrame:
         """Rows per start-day partition, counted from the stored partitions."""

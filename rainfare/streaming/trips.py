@@ -8,7 +8,7 @@ Trip stream load
     Each micro-batch keeps the window's records whose key is NULL or absent
     from the bronze table *as it stood when the stream began* (a snapshot of
     its keys is written once, beside the checkpoint), and appends them as
-    load ``stream-<batch id>``. A replayed batch overwrites its own load
+    load ``stream-<stream id>-<batch id>``; the stream id lies beside the checkpoint too. A replayed batch overwrites its own load
     partitions, so it is never appended twice.
 
 Daily stats
@@ -25,6 +25,7 @@ Daily stats
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +35,10 @@ from pyspark.sql import types as T
 from rainfare import schemas
 from rainfare.functions.columns import duration_minutes, half_up_ratio, hundredths
 from rainfare.operators import aggregates, trips
-from rainfare.operators.joins import broadcast_if_bounded
 from rainfare.plans import loads, models
 from rainfare.session import run_folder
 from rainfare.sources import tables
-from rainfare.sources.storage import TripBronzeTable, VersionedTable, path_exists
+from rainfare.sources.storage import TripBronzeTable, VersionedTable, is_folder, path_exists
 
 STREAM_LOAD_PREFIX = "stream-"
 
@@ -56,6 +56,14 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stored table as a stream, be it a single file or a folder of files."""
+    path = tables.table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema)
+    return file_stream(spark, tables_dir, schema, f"{name}.parquet")
+
+
 # ---- trip stream load ----------------------------------------------------------------
 
 
@@ -74,6 +82,13 @@ def start_key_snapshot(spark: SparkSession, table: TripBronzeTable, path: str) -
     return spark.read.parquet(path)
 
 
+def stream_id(spark: SparkSession, path: str) -> str:
+    """The id of the stream whose checkpoint this is (drawn once, then reused)."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(uuid.uuid4().hex[:12],)], "id string").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first().id
+
+
 def stream_trip_load(
     spark: SparkSession,
     source: DataFrame,
@@ -83,11 +98,12 @@ def stream_trip_load(
 ) -> StreamRun:
     """Run the trip load over every available source file, one micro-batch at a time."""
     keys = start_key_snapshot(spark, table, f"{checkpoint}/start_keys")
+    prefix = f"{STREAM_LOAD_PREFIX}{stream_id(spark, f'{checkpoint}/stream_id')}-"
     batches = []
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         rows = loads.trips_to_append(batch, keys)
-        written = table.write_load(rows, f"{STREAM_LOAD_PREFIX}{batch_id:010d}")
+        written = table.write_load(rows, f"{prefix}{batch_id:010d}")
         if batch_log:
             spark.createDataFrame([(batch_id, written)], "batch_id long, rows_appended long").write.mode(
                 "overwrite"
@@ -114,7 +130,7 @@ def trip_stream_load_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     """Stream taxi_trips into (a fresh table seeded with) trip_bronze; return the appended rows."""
     folder = run_folder(spark, "trip-stream-load")
     table = TripBronzeTable(spark, f"{folder}/trip_bronze", seed_path=tables.table_path(tables_dir, "trip_bronze"))
-    source = file_stream(spark, tables_dir, schemas.TAXI_TRIPS, "taxi_trips.parquet")
+    source = table_stream(spark, tables_dir, "taxi_trips", schemas.TAXI_TRIPS)
     stream_trip_load(spark, source, table, f"{folder}/checkpoint", f"{folder}/batch_log")
     if not path_exists(spark, table.path):
         return spark.createDataFrame([], schemas.TRIP_BRONZE)
@@ -159,7 +175,7 @@ class NewestPicks:
         (
             picks.withColumn("bucket", key_bucket(self.buckets))
             .withColumn("batch", F.lit(batch_id))
-            .repartition("bucket")
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "batch")
@@ -242,9 +258,7 @@ def daily_stats_from_state(state: DataFrame, staged_weather: DataFrame) -> DataF
     )
     # Weather rows equal in every grouping key form one group whose trips count once per row.
     weather_keys = aggregates.DAILY_WEATHER_KEYS[1:]
-    weather = broadcast_if_bounded(
-        staged_weather.groupBy("date", *weather_keys).agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    weather = staged_weather.groupBy("date", *weather_keys).agg(F.count(F.lit(1)).alias("_copies"))
     joined = days.join(weather, days["trip_date"] == weather["date"], "left")
     return joined.select(
         *aggregates.DAILY_WEATHER_KEYS,
@@ -307,7 +321,7 @@ def stream_daily_stats(
 def trip_stream_daily_stats_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream trip_bronze through the incremental daily report; return the final report."""
     folder = run_folder(spark, "trip-stream-daily-stats")
-    stream = file_stream(spark, tables_dir, schemas.TRIP_BRONZE, "trip_bronze.parquet")
+    stream = table_stream(spark, tables_dir, "trip_bronze", schemas.TRIP_BRONZE)
     weather = models.stg_weather_from_tables(spark, tables_dir)
     result = stream_daily_stats(spark, stream, weather, folder)
     latest = result.latest()

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from rainfare import schemas
 from rainfare.functions.columns import previous_day
 from rainfare.operators import weather
-from rainfare.operators.joins import broadcast_if_bounded
 from rainfare.plans import weather as wplans
 from rainfare.session import run_folder, shared_folder
 from rainfare.sources import tables
 from rainfare.sources.storage import VersionedTable, WeatherTable
-from rainfare.streaming.trips import file_stream
+from rainfare.streaming.trips import table_stream
 
 
 def newer_than_applied(newest: DataFrame, applied: DataFrame | None) -> DataFrame:
@@ -35,8 +34,7 @@ def newer_than_applied(newest: DataFrame, applied: DataFrame | None) -> DataFram
     a = applied.select(
         F.col("date").alias("_a_date"), F.col("fetched_at").alias("_a_at"), F.col("payload_id").alias("_a_id")
     )
-    # One row per date already applied: bounded by the calendar, checked before broadcast.
-    a = broadcast_if_bounded(a)
+    # One row per date already applied.
     joined = newest.join(a, newest["date"] == a["_a_date"], "left")
     newer = (
         F.col("_a_date").isNull()
@@ -145,7 +143,7 @@ def daily_weather_ingest_from_tables(spark: SparkSession, tables_dir: str) -> Da
     folder = run_folder(spark, "daily-weather-ingest")
     table = WeatherTable(spark, f"{folder}/weather_daily")
     table.create(tables.weather_daily(spark, tables_dir))
-    stream = file_stream(spark, tables_dir, schemas.WEATHER_PAYLOADS, "weather_payloads.parquet")
+    stream = table_stream(spark, tables_dir, "weather_payloads", schemas.WEATHER_PAYLOADS)
     ingest_weather_stream(spark, stream, tables.weather_codes(spark, tables_dir), table, folder)
     return table.read()
 
