@@ -155,13 +155,17 @@ class RuleEnsemble:
 
 def _lasso_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float, steps: int = 600) -> np.ndarray:
     """Proximal gradient with momentum; the first column is the unpenalised intercept."""
-    step = 4 / np.linalg.norm(x * np.sqrt(weight)[:, None], 2) ** 2
-    now = ahead = np.zeros(x.shape[1])
+    products = np.zeros((x.shape[1], x.shape[1]))
+    for start in range(0, len(x), 1000):
+        part = x[start : start + 1000]
+        products += (part * weight[start : start + 1000, None]).T @ part
+    step = 4 / np.linalg.eigvalsh(products)[-1]
+    now = ahead = np.zeros(x.shape[1], np.float32)
     for k in range(steps):
         gradient = x.T @ (weight * (1 / (1 + np.exp(-(x @ ahead))) - y))
-        new = ahead - step * gradient
+        new = (ahead - step * gradient).astype(np.float32)
         new[1:] = np.sign(new[1:]) * np.maximum(np.abs(new[1:]) - step * penalty, 0)
-        ahead = new + k / (k + 3) * (new - now)
+        ahead = (new + k / (k + 3) * (new - now)).astype(np.float32)
         now = new
     return now
 
@@ -187,10 +191,13 @@ def fit_rules(
         fitted, *_ = np.linalg.lstsq(x, left, rcond=None)
         left = left - 0.3 * (x @ fitted)
     chosen = list(rules)
-    x = np.column_stack([np.ones(len(labels)), *(rule.holds(values) for rule in chosen)]).astype(float)
+    # The largest array on the driver: 4 bytes for each labelled document and rule.
+    x = np.ones((len(labels), len(chosen) + 1), np.float32)
+    for column, rule in enumerate(chosen, 1):
+        x[:, column] = rule.holds(values)
     # Both kinds count alike, however rare one is.
-    weight = np.where(labels == 1, 0.5 / (labels == 1).sum(), 0.5 / (labels == 0).sum())
-    fitted = _lasso_logistic(x, labels, weight, penalty)
+    weight = np.where(labels == 1, 0.5 / (labels == 1).sum(), 0.5 / (labels == 0).sum()).astype(np.float32)
+    fitted = _lasso_logistic(x, labels.astype(np.float32), weight, penalty)
     kept = [(rule, float(w)) for rule, w in zip(chosen, fitted[1:]) if abs(w) > 1e-6]
     return RuleEnsemble(float(fitted[0]), kept)
 
