@@ -99,12 +99,11 @@ class Rule:
             out &= (values[:, column] > threshold) == above
         return out
 
-    def expression(self, statistics: Column) -> Column:
-        out = F.lit(True)
-        for column, above, threshold in self.terms:
-            value = statistics.getField(STATISTICS[column])
-            out = out & ((value > threshold) if above else (value <= threshold))
-        return out
+    def condition(self) -> str:
+        """The rule as SQL over a struct ``s`` of statistics."""
+        return " AND ".join(
+            f"s.{STATISTICS[column]} {'>' if above else '<='} {threshold!r}D" for column, above, threshold in self.terms
+        )
 
 
 def _best_split(values: np.ndarray, target: np.ndarray, columns: np.ndarray) -> tuple[float, int, float]:
@@ -146,11 +145,16 @@ class RuleEnsemble:
     intercept: float
     rules: list[tuple[Rule, float]]
 
-    def score(self, statistics: Column) -> Column:
-        total = F.lit(self.intercept)
-        for rule, weight in self.rules:
-            total = total + F.when(rule.expression(statistics), weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-total))
+    def score(self, statistics: str) -> Column:
+        """The score from the struct column of that name.
+
+        Hundreds of rules make more generated code than a Java method may hold.
+        Functions over arrays are evaluated without generating code, so the
+        rules stand in one, over an array of one struct.
+        """
+        weighed = [f"IF({rule.condition()}, {weight!r}D, 0D)" for rule, weight in self.rules]
+        total = " + ".join([f"{self.intercept!r}D", *weighed])
+        return F.expr(f"transform(array({statistics}), s -> 1 / (1 + exp(-({total}))))[0]")
 
 
 def _lasso_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float, steps: int = 600) -> np.ndarray:
@@ -191,7 +195,7 @@ def fit_rules(
         fitted, *_ = np.linalg.lstsq(x, left, rcond=None)
         left = left - 0.3 * (x @ fitted)
     chosen = list(rules)
-    # The largest array on the driver: 4 bytes for each labelled document and rule.
+    # The largest array: 4 bytes for each labelled document and rule.
     x = np.ones((len(labels), len(chosen) + 1), np.float32)
     for column, rule in enumerate(chosen, 1):
         x[:, column] = rule.holds(values)
@@ -202,11 +206,18 @@ def fit_rules(
     return RuleEnsemble(float(fitted[0]), kept)
 
 
+#: A fitted rule; the intercept is the first one, without terms.
+FITTED = "place int, weight double, terms array<struct<statistic int, above boolean, threshold double>>"
+_TERM = pa.struct([("statistic", pa.int32()), ("above", pa.bool_()), ("threshold", pa.float64())])
+_FITTED = pa.schema([("place", pa.int32()), ("weight", pa.float64()), ("terms", pa.list_(_TERM))])
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> RuleEnsemble:
     """Fit the ensemble to documents with a ``quality`` label.
 
-    The sample is bounded, so its ids can be broadcast and its statistics fit
-    the driver: about 100 bytes for each labelled document.
+    The sample is bounded, so its ids can be broadcast, and one task fits the
+    rules to its statistics: about 100 bytes for each labelled document. Only
+    the rules come to the driver.
     """
     prepare_workers(docs.sparkSession)
     chosen = (
@@ -217,8 +228,22 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     )
     sample = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = sample.select("doc_id", "label", statistics_column(F.col("text")).alias("s")).select("doc_id", "label", "s.*")
-    table = rows.toPandas().sort_values(["doc_id", "label", *STATISTICS])
-    return fit_rules(table[list(STATISTICS)].to_numpy(float), table["label"].to_numpy(float))
+
+    def fitted(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(name, "ascending") for name in ("doc_id", "label", *STATISTICS)])
+        values = np.column_stack([table[name].to_numpy() for name in STATISTICS]).astype(float)
+        model = fit_rules(values, table["label"].to_numpy().astype(float))
+        terms = [[], *([dict(zip(("statistic", "above", "threshold"), term)) for term in rule.terms] for rule, _ in model.rules)]
+        weights = [model.intercept, *(weight for _, weight in model.rules)]
+        return pa.Table.from_pylist(
+            [{"place": i, "weight": w, "terms": t} for i, (w, t) in enumerate(zip(weights, terms))], _FITTED
+        )
+
+    found = sorted(rows.groupBy().applyInArrow(fitted, FITTED).collect())
+    if not found:
+        return fit_rules(np.empty((0, len(STATISTICS))), np.empty(0))
+    intercept, *rules = found
+    return RuleEnsemble(intercept.weight, [(Rule(tuple(map(tuple, row.terms))), row.weight) for row in rules])
 
 
 def is_held_out(divisor: int, remainder: int) -> Column:
@@ -230,7 +255,7 @@ def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score at least one half, all columns kept."""
     model = learn_quality(docs, labels)
     scored = docs.select(F.struct("*").alias("doc"), statistics_column(text_bytes()).alias("statistics"))
-    return scored.where(model.score(F.col("statistics")) >= 0.5).select("doc.*")
+    return scored.where(model.score("statistics") >= 0.5).select("doc.*")
 
 
 def quality_scores_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,6 +263,6 @@ def quality_scores_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = learn_quality(docs, read(spark, folder, "labels").where(~is_held_out(3, 1)))
     scored = docs.select("doc_id", is_held_out(3, 1).alias("held_out"), statistics_column(text_bytes()).alias("s"))
-    return scored.select("doc_id", "held_out", model.score(F.col("s")).alias("score")).withColumn(
+    return scored.select("doc_id", "held_out", model.score("s").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
