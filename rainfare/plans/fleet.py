@@ -70,13 +70,19 @@ def taxi_shift_sessions(staged: DataFrame, gap_hours: float = 6.0, bucket_second
     )
 
 
+#: Time buckets that a trip may be copied into; longer trips are matched by taxi alone.
+MAX_BUCKETS = 48
+
+
 def overlapping_taxi_trips(staged: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Pairs of trips by the same taxi whose [start, start + trip_seconds) intervals overlap.
 
     Each trip is copied into every time bucket its interval touches (a
     handful for normal trips) and matched against trips starting in that
     bucket. A pair is emitted once: in the bucket where the later-starting
-    trip begins. Trips of a NULL taxi are not compared with each other.
+    trip begins. A trip of more than ``MAX_BUCKETS`` buckets meets all trips of its
+    taxi instead, as it overlaps most of what follows it anyway. Trips of a
+    NULL taxi are not compared with each other.
     """
     t = staged.where(F.col("taxi_id").isNotNull()).select(
         "taxi_id",
@@ -86,22 +92,19 @@ def overlapping_taxi_trips(staged: DataFrame, bucket_seconds: int = 3600) -> Dat
     )
     width = F.lit(bucket_seconds)
     later = t.withColumn("bucket", F.floor(F.col("s") / width))
-    earlier = t.withColumn(
-        "bucket", F.explode(F.sequence(F.floor(F.col("s") / width), F.floor((F.col("e") - 1) / width)))
-    )
+    is_long = F.col("e") - F.col("s") > MAX_BUCKETS * bucket_seconds
+    last = F.least(F.floor((F.col("e") - 1) / width), F.floor(F.col("s") / width) + MAX_BUCKETS)
+    earlier = t.where(~is_long).withColumn("bucket", F.explode(F.sequence(F.floor(F.col("s") / width), last)))
     a = earlier.select(*[F.col(c).alias(f"a_{c}") for c in earlier.columns])
+    a_long = t.where(is_long).select(*[F.col(c).alias(f"a_{c}") for c in t.columns])
     b = later.select(*[F.col(c).alias(f"b_{c}") for c in later.columns])
     key_before = F.col("a_unique_key").isNotNull() & (
         F.col("b_unique_key").isNull() | (F.col("a_unique_key") < F.col("b_unique_key"))
     )
     a_first = (F.col("a_s") < F.col("b_s")) | ((F.col("a_s") == F.col("b_s")) & key_before)
-    cond = (
-        (F.col("a_taxi_id") == F.col("b_taxi_id"))
-        & (F.col("a_bucket") == F.col("b_bucket"))
-        & a_first
-        & (F.col("b_s") < F.col("a_e"))
-    )
-    pairs = a.join(b, cond, "inner")
+    overlap = (F.col("a_taxi_id") == F.col("b_taxi_id")) & a_first & (F.col("b_s") < F.col("a_e"))
+    pairs = a.join(b, overlap & (F.col("a_bucket") == F.col("b_bucket"))).drop("a_bucket")
+    pairs = pairs.unionByName(a_long.join(b, overlap))
     return pairs.select(
         F.col("a_taxi_id").alias("taxi_id"),
         F.when(key_before, F.col("a_unique_key")).otherwise(F.col("b_unique_key")).alias("unique_key_a"),

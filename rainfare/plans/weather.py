@@ -11,6 +11,7 @@ fetch time, status, JSON body). Every job here starts from that table:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -111,6 +112,26 @@ def backfill_weather(
     return WeatherLoadResult(rows, quarantined, load_time)
 
 
+def fetch_and_backfill(
+    requests: DataFrame, codes: DataFrame, table: WeatherTable, folder: str, transport=None
+) -> WeatherLoadResult:
+    """Fetch the weather of all valid requests, land the replies in ``folder`` and upsert their days.
+
+    Asks the public archive unless another ``transport`` is given. Replies are
+    landed in a new folder before anything judges them; the result tells how
+    many days were upserted and how many replies were unusable.
+    """
+    from rainfare.sources import weather_archive
+
+    run = f"{folder.rstrip('/')}/backfill-{uuid.uuid4().hex[:12]}"
+    fetched = weather_archive.fetch_payloads(
+        weather_archive.chunk_requests(backfill_chunks(requests)),
+        transport=transport or weather_archive.http_transport(),
+    )
+    landed = weather_archive.land_payloads(fetched, f"{run}/weather_payloads")
+    return backfill_weather(requests, landed, codes, table, f"{run}/payload_quarantine")
+
+
 def gap_fill_rows(
     staged_trips: DataFrame, weather_daily: DataFrame, flattened: DataFrame, load_time: Column
 ) -> DataFrame:

@@ -159,7 +159,10 @@ class WeatherTable:
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        """Whether any month is stored; a table written from no rows has a folder but no months."""
+        months = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path, f"{MONTH_PARTITION}=*")
+        found = months.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(months)
+        return bool(found)
 
     def read(self) -> DataFrame:
         if not self.exists():

@@ -11,7 +11,6 @@ exactly as a timed-out call is, so validation queues them for a retry.
 
 from __future__ import annotations
 
-import datetime as dt
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -77,18 +76,40 @@ def _field(name: str):
     return lambda r: r[name].cast("double")
 
 
-def replies_from_landed(requests: DataFrame, newest: DataFrame, fetched_at: dt.datetime) -> DataFrame:
-    """Reply bodies for requests whose every day has a newest usable landed value."""
+PLACE = ["latitude", "longitude", "timezone"]
+
+
+def _same_day_and_place(days: DataFrame) -> DataFrame:
+    """Add what two days must agree in to have the same weather.
+
+    The archive's grid is far coarser than a hundredth of a degree, and a time
+    zone has several names, so days are compared by the moment they begin.
+    """
+    begins = F.when(F.col("timezone") != "auto", F.to_utc_timestamp(F.col("date").cast("timestamp"), F.col("timezone")))
+    return days.select(
+        "*", F.round("latitude", 2).alias("_lat"), F.round("longitude", 2).alias("_lon"), begins.alias("_begins")
+    ).drop(*PLACE)
+
+
+def replies_from_landed(requests: DataFrame, newest: DataFrame) -> DataFrame:
+    """Reply bodies for requests whose every day has a newest usable landed value.
+
+    ``newest`` holds one row per date with the place it was fetched for; values
+    of another place or time zone answer nothing. A reply keeps the fetch time
+    of its oldest value, so it never passes for newer than what it repeats.
+    """
     days = requests.select(
         "request_id",
         "chunk_no",
+        *PLACE,
         F.explode(F.sequence(F.to_date("start_date"), F.to_date("end_date"))).alias("date"),
     )
-    have = days.join(newest, "date", "left")
+    have = _same_day_and_place(days).join(_same_day_and_place(newest), ["date", "_lat", "_lon", "_begins"], "left")
     metric_cols = {m: schemas.METRIC_COLUMNS.get(m, m) for m in schemas.DAILY_FIELDS}
     grouped = have.groupBy("request_id", "chunk_no").agg(
         F.count(F.lit(1)).alias("_days"),
         F.count("payload_id").alias("_covered"),
+        F.min("fetched_at").alias("fetched_at"),
         F.sort_array(F.collect_list(F.struct("date", *[F.col(c) for c in metric_cols.values()]))).alias("_rows"),
     )
     complete = grouped.where(F.col("_days") == F.col("_covered"))
@@ -96,11 +117,11 @@ def replies_from_landed(requests: DataFrame, newest: DataFrame, fetched_at: dt.d
         F.transform("_rows", lambda r: F.date_format(r["date"], "yyyy-MM-dd")).alias("time"),
         *[F.transform("_rows", _field(c)).alias(m) for m, c in metric_cols.items()],
     )
-    body = F.to_json(F.struct(F.lit(schemas.DEFAULT_LATITUDE).alias("latitude"), daily.alias("daily")))
-    answered = complete.select("request_id", "chunk_no", body.alias("body"))
+    body = F.to_json(F.struct(daily.alias("daily")))
+    answered = complete.select("request_id", "chunk_no", "fetched_at", body.alias("body"))
     return requests.join(answered, ["request_id", "chunk_no"]).select(
         "request_id", "chunk_no", "latitude", "longitude", "start_date", "end_date", "daily_fields", "timezone",
-        F.lit(fetched_at).cast("timestamp").alias("fetched_at"),
+        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
         F.lit(200).cast("int").alias("status_code"),
         "body",
         F.lit("landed").alias("answered_by"),
@@ -140,16 +161,19 @@ def fetch_payloads(
     codes: DataFrame | None = None,
     transport: Transport | None = None,
     max_concurrent_calls: int = 4,
-    fetched_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Land one payload row per request: from landed replies where they cover it, else the archive."""
-    fetched_at = fetched_at or dt.datetime.now(dt.timezone.utc)
+    """One payload row per request, answered by the archive through ``transport``.
+
+    With ``landed``, requests that earlier replies for the same place cover are
+    answered from those instead; corrections made since then are not seen.
+    """
     ship_package(requests.sparkSession)
     parts = []
     remaining = requests
     if landed is not None:
-        flat = weather.flatten_daily(weather.classify_payloads(weather.distinct_payloads(landed)), codes)
-        served = replies_from_landed(requests, weather.newest_per_date(flat), fetched_at)
+        payloads = weather.distinct_payloads(landed)
+        newest = weather.newest_per_date(weather.flatten_daily(weather.classify_payloads(payloads), codes))
+        served = replies_from_landed(requests, newest.join(payloads.select("payload_id", *PLACE), "payload_id"))
         parts.append(served)
         remaining = requests.join(served.select("request_id", "chunk_no"), ["request_id", "chunk_no"], "left_anti")
     schema = FETCHED_SCHEMA.replace("payload_id bigint, ", "")

@@ -120,6 +120,7 @@ def land_daily_weather(
 ) -> DataFrame:
     """The daily run: fetch the day before ``run_date`` and land the reply for the ingest stream.
 
+    Asks the public archive unless another ``transport`` is given.
     Each run lands its reply as new files under ``landing_path``; the
     streaming ingest picks them up on its next trigger.
     """
@@ -131,7 +132,9 @@ def land_daily_weather(
         F.col("start_date").alias("chunk_start"),
         F.col("end_date").alias("chunk_end"),
     )
-    fetched = weather_archive.fetch_payloads(weather_archive.chunk_requests(request), transport=transport)
+    fetched = weather_archive.fetch_payloads(
+        weather_archive.chunk_requests(request), transport=transport or weather_archive.http_transport()
+    )
     payloads = fetched.select(*schemas.WEATHER_PAYLOADS.fieldNames())
     run_folder_name = f"{landing_path.rstrip('/')}/run_date={run_date}"
     payloads.write.mode("append").parquet(run_folder_name)

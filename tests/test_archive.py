@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rainfare import schemas
 from rainfare.plans import weather as wplans
 from rainfare.sources import tables, weather_archive
+from rainfare.sources.storage import WeatherTable
 
 
 def fake_archive(params):
@@ -70,6 +71,33 @@ def test_offline_fetch_serves_covered_chunks_from_landed_replies(spark, tables_d
     assert flat.select("date", *cols).join(newest.select("date", *cols), ["date", *cols], "left_anti").count() == 0
 
 
+def test_landed_replies_answer_only_their_own_place_and_keep_their_time(spark):
+    """Replies made up for the test."""
+    day = spark.createDataFrame(
+        [(1, 1, dt.date(2023, 1, 1), dt.date(2023, 1, 2))],
+        "request_id bigint, chunk_no bigint, chunk_start date, chunk_end date",
+    )
+    codes = spark.createDataFrame(schemas.WMO_CODES, schemas.WEATHER_CODES)
+    home = weather_archive.chunk_requests(day)
+    landed = spark.createDataFrame(weather_archive.fetch_payloads(home, transport=fake_archive).collect())
+    elsewhere = weather_archive.chunk_requests(day, latitude=0.0, longitude=0.0)
+    assert weather_archive.fetch_payloads(elsewhere, landed, codes).first().answered_by == "unanswered"
+    again = weather_archive.fetch_payloads(home, landed, codes).first()
+    assert (again.answered_by, again.fetched_at) == ("landed", landed.first().fetched_at)
+
+
+def test_backfill_fetches_lands_and_loads(spark, tmp_path):
+    requests = spark.createDataFrame(
+        [(1, dt.date(2023, 1, 1), dt.date(2023, 1, 20), 7), (2, dt.date(2023, 2, 13), dt.date(2023, 2, 14), None)],
+        "request_id bigint, start_date date, end_date date, chunk_days int",
+    )
+    codes = spark.createDataFrame(schemas.WMO_CODES, schemas.WEATHER_CODES)
+    table = WeatherTable(spark, f"{tmp_path}/weather")
+    table.create(spark.createDataFrame([], schemas.WEATHER_DAILY))
+    result = wplans.fetch_and_backfill(requests, codes, table, str(tmp_path), transport=fake_archive)
+    assert (result.rows_upserted, result.quarantined, table.read().count()) == (20, 1, 20)
+
+
 def test_http_transport_reports_unreachable_archive_as_no_reply():
     # A local path that does not exist stands in for an unreachable archive; no network is used.
     call = weather_archive.http_transport(url="file:///nonexistent/archive", timeout=1.0)

@@ -47,6 +47,8 @@ def test_shifts_and_overlaps_on_small_rows(spark):
         _trip("e", "x", t0 + 13 * h, 60),  # 6.5 h after d: new shift
         _trip(None, "x", t0 + 13 * h, 90000),  # NULL key, spans buckets
         _trip("f", "x", t0 + 30 * h, 60),  # inside the NULL-key trip
+        _trip("long", "y", t0, 10**14),  # far longer than any bucket
+        _trip("later", "y", t0 + 9000 * h, 60),
         _trip("g", None, t0, 60),
         _trip("h", None, t0, 60),  # NULL taxi: not compared
     ]
@@ -65,6 +67,7 @@ def test_shifts_and_overlaps_on_small_rows(spark):
         ("b", "c"): 60,
         ("e", None): 60,
         ("f", None): 60,
+        ("later", "long"): 60,
     }
 
 
