@@ -52,13 +52,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def choose_pivots(distinct: DataFrame) -> dict[int, np.ndarray]:
-    """Unit pivots for each length of vector, drawn by hash of the id: at most ``MAX_PIVOTS`` in all."""
+    """Unit pivots for each length of vector, drawn by hash of the id: at most ``MAX_PIVOTS`` in all.
+
+    Lengths with too few pivots to share are left out.
+    """
     wanted = int(np.clip(distinct.count() ** 0.5, MIN_PIVOTS, MAX_PIVOTS))
     rows = distinct.orderBy(F.xxhash64("id"), "id").limit(wanted).select("embedding").collect()
     by_length: dict[int, list] = {}
     for row in rows:
         by_length.setdefault(len(row.embedding), []).append(row.embedding)
-    return {n: np.array(v) / np.linalg.norm(v, axis=1, keepdims=True) for n, v in by_length.items()}
+    pivots = {n: np.array(v) / np.linalg.norm(v, axis=1, keepdims=True) for n, v in by_length.items()}
+    return {n: v for n, v in pivots.items() if len(v) >= SHARED}
 
 
 def _described(distinct: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:

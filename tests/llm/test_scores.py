@@ -36,6 +36,13 @@ def test_vectors_with_odd_rows(spark):
     assert found == {i: (0, i) for i in (3, 4, 5, 6, 7, 8)} | {i: (2, 1) for i in (1, 2, 9)}
 
 
+def test_near_copies_of_a_length_with_one_pivot_link(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "MIN_PIVOTS", 1)
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (3, [0.0, 1.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    assert {r.vec_id: r.n_links for r in vectors.vector_groups(table).collect()} == {1: 1, 2: 1, 3: 0}
+
+
 def test_language_model_base_scores(documents):
     docs = documents([(1, "a b a"), (2, "A c"), (3, None)], {"score": 1, "rare": 2})
     rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") == 2).collect()}
