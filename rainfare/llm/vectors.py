@@ -4,7 +4,9 @@ Some of the vectors serve as reference points, the pivots. Every vector is
 described by its nearest pivots in order, and listed under each of them. Close
 vectors see the pivots in nearly the same order, so candidates are those that
 share several of their nearest pivots; their cosine is then verified in double
-precision. Equal vectors are compared as one.
+precision. Pivots are kept apart, since among many pivots in one dense group the
+nearest ones would differ even between close vectors. Equal vectors are compared
+as one.
 
 An inverted list may be of any length: long ones are cut into blocks that meet
 pairwise, and tasks return sums and joining links, never all pairs.
@@ -30,6 +32,8 @@ from rainfare.llm.components import connected_components
 
 #: Pivots grow with the root of the number of vectors, within these bounds.
 MIN_PIVOTS, MAX_PIVOTS = 32, 4096
+#: The cosine of any two pivots is below this.
+APART = 0.9
 #: Nearest pivots that describe a vector, and how many of them candidates share.
 NEAREST, SHARED = 10, 2
 BLOCK = 1000
@@ -51,6 +55,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _apart(drawn: np.ndarray) -> np.ndarray:
+    """The unit vectors that are not close to an earlier one that is kept."""
+    close = np.zeros(len(drawn), bool)
+    kept = []
+    for i, vector in enumerate(drawn):
+        if not close[i]:
+            kept.append(i)
+            close |= drawn @ vector >= APART
+    return drawn[kept]
+
+
 def choose_pivots(distinct: DataFrame) -> dict[int, np.ndarray]:
     """Unit pivots for each length of vector, drawn by hash of the id: at most ``MAX_PIVOTS`` in all.
 
@@ -61,7 +76,7 @@ def choose_pivots(distinct: DataFrame) -> dict[int, np.ndarray]:
     by_length: dict[int, list] = {}
     for row in rows:
         by_length.setdefault(len(row.embedding), []).append(row.embedding)
-    pivots = {n: np.array(v) / np.linalg.norm(v, axis=1, keepdims=True) for n, v in by_length.items()}
+    pivots = {n: _apart(np.array(v) / np.linalg.norm(v, axis=1, keepdims=True)) for n, v in by_length.items()}
     return {n: v for n, v in pivots.items() if len(v) >= SHARED}
 
 

@@ -36,6 +36,18 @@ def test_vectors_with_odd_rows(spark):
     assert found == {i: (0, i) for i in (3, 4, 5, 6, 7, 8)} | {i: (2, 1) for i in (1, 2, 9)}
 
 
+def test_dense_group_with_many_pivots_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "MIN_PIVOTS", 1200)
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=64)
+    x = np.concatenate([centre + rng.normal(0, 0.14, (600, 64)), rng.normal(size=(600, 64))])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    found = {r.vec_id: r.n_links for r in vectors.vector_groups(table).collect()}
+    assert links.sum() > 50_000 and [found[i] for i in range(len(x))] == links.tolist()
+
+
 def test_near_copies_of_a_length_with_one_pivot_link(spark, monkeypatch):
     monkeypatch.setattr(vectors, "MIN_PIVOTS", 1)
     rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (3, [0.0, 1.0], 1)]
