@@ -8,8 +8,11 @@ covariance matrix) reach the driver, where a 5 x 5 system is solved.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.columns import iso_weekday, start_hour, wet_flag
@@ -200,12 +203,19 @@ def rain_effect_bootstrap_ci(
     )
 
 
+def _present(name: str) -> Column:
+    """The column as a double, null where it is null or NaN."""
+    value = F.col(name).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
 def weather_day_clusters(weather_daily: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """k-means clusters of weather days on standardised daily metrics, with centres and sizes.
 
     Uses Spark ML (distributed Lloyd iterations with k-means|| start). Days
-    missing any clustered metric are left out. A date stored twice counts
-    once, with its most recently ingested row.
+    missing any clustered metric belong to no cluster; a row with a null
+    ``cluster_id`` reports them, with averages of the metrics they have. A date
+    stored twice counts once, with its most recently ingested row.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
@@ -220,14 +230,17 @@ def weather_day_clusters(weather_daily: DataFrame, k: int = 4, seed: int = 42) -
     ]
     order = Window.partitionBy("date").orderBy(F.col("ingestion_timestamp").desc_nulls_last())
     days = weather_daily.withColumn("_r", F.row_number().over(order)).where("_r = 1")
-    complete = days.dropna(subset=metrics).select("date", *metrics)
+    days = days.select("date", *[_present(m).alias(m) for m in metrics])
+    complete = days.dropna(subset=metrics)
+    incomplete = days.where(reduce(or_, [F.col(m).isNull() for m in metrics]))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=metrics, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="cluster_id", k=k, seed=seed),
     ])
-    assigned = pipeline.fit(complete).transform(complete)
-    return assigned.groupBy(F.col("cluster_id").cast("int").alias("cluster_id")).agg(
+    assigned = pipeline.fit(complete).transform(complete).select(F.col("cluster_id").cast("int"), "date", *metrics)
+    unassigned = incomplete.select(F.lit(None).cast("int").alias("cluster_id"), "date", *metrics)
+    return assigned.unionByName(unassigned).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("day_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -238,40 +251,48 @@ def weather_day_clusters(weather_daily: DataFrame, k: int = 4, seed: int = 42) -
 def duration_prediction_model(joined: DataFrame, seed: int = 7, test_share: float = 0.2) -> DataFrame:
     """Train a gradient-boosted model of duration on weather, start time and pickup area.
 
+    Missing numbers take the training mean and are marked by a feature of their
+    own; the pickup area is a category, with one value for missing. Only trips
+    without a duration are left out.
+
     Trips are split at random into training and held-out parts. Reports the
     held-out RMSE, MAE and R^2 of the model and of a constant baseline (the
     training mean), so the gain from the features is visible.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    features = [
-        "temperature_2m_mean_c",
-        "precipitation_sum_mm",
-        "snowfall_sum_cm",
-        "wind_speed_10m_max_kmh",
-        "start_hour",
-        "day_of_week",
-        "pickup_community_area",
-    ]
+    numbers = [*WEATHER_TERMS, "start_hour", "day_of_week"]
     data = joined.select(
         "duration_minutes",
-        *WEATHER_TERMS,
+        *[_present(name).alias(name) for name in WEATHER_TERMS],
         start_hour().cast("double").alias("start_hour"),
         iso_weekday("trip_date").cast("double").alias("day_of_week"),
-        F.col("pickup_community_area").cast("double").alias("pickup_community_area"),
-    ).dropna()
+        F.coalesce(F.col("pickup_community_area").cast("string"), F.lit("missing")).alias("pickup_area"),
+    ).dropna(subset=["duration_minutes"])
     train, test = data.randomSplit([1.0 - test_share, test_share], seed)
     shared_folder(joined.sparkSession)
     train = train.checkpoint(eager=True)
     test = test.checkpoint(eager=True)
+    means = train.agg(*[F.avg(name).alias(name) for name in numbers]).first()
+
+    def filled(trips: DataFrame) -> DataFrame:
+        marked = trips.withColumns({f"no_{name}": F.col(name).isNull().cast("double") for name in numbers})
+        return marked.fillna({name: means[name] or 0.0 for name in numbers})
+
+    areas = StringIndexer(inputCol="pickup_area", outputCol="_area", handleInvalid="keep").fit(train)
+    features = [*numbers, *[f"no_{name}" for name in numbers], "_area"]
     model = Pipeline(stages=[
+        areas,
         VectorAssembler(inputCols=features, outputCol="_features"),
-        GBTRegressor(featuresCol="_features", labelCol="duration_minutes", maxIter=30, maxDepth=5, seed=seed),
-    ]).fit(train)
-    scored = model.transform(test)
+        GBTRegressor(
+            featuresCol="_features", labelCol="duration_minutes", maxIter=30, maxDepth=5, seed=seed,
+            maxBins=max(32, len(areas.labels) + 1),
+        ),
+    ]).fit(filled(train))
+    scored = model.transform(filled(test))
     mean = train.agg(F.avg("duration_minutes")).first()[0]
     baseline = test.withColumn("prediction", F.lit(mean))
     rows = []

@@ -82,15 +82,17 @@ def test_bootstrap_interval_brackets_estimate(joined):
     assert row.difference == pytest.approx(means[True] - means[False])
 
 
-def test_clusters_cover_complete_days(spark, tables_dir):
+def test_clusters_cover_all_days(spark, tables_dir):
     from rainfare.sources import tables
 
     wd = tables.weather_daily(spark, tables_dir)
-    out = stats.weather_day_clusters(wd, k=4).collect()
+    rows = stats.weather_day_clusters(wd, k=4).collect()
+    out = [r for r in rows if r.cluster_id is not None]
     complete = wd.dropna(subset=["temperature_2m_mean_c", "precipitation_sum_mm", "snowfall_sum_cm",
                                  "wind_speed_10m_max_kmh", "shortwave_radiation_sum_mj"]).select("date").distinct()
     assert sum(r.day_count for r in out) == complete.count()
     assert len(out) == 4
+    assert complete.count() < sum(r.day_count for r in rows) == wd.select("date").distinct().count()
 
 
 def test_prediction_model_reports_held_out_error(joined):
@@ -99,3 +101,4 @@ def test_prediction_model_reports_held_out_error(joined):
     model, base = rows["gradient_boosted_trees"], rows["training_mean"]
     assert model.test_rows > 0 and model.train_rows > model.test_rows
     assert model.rmse > 0 and base.rmse > 0
+    assert joined.dropna(subset=stats.WEATHER_TERMS).count() < joined.count() == model.train_rows + model.test_rows
