@@ -40,8 +40,6 @@ WORDS, ENDINGS = 72, 55
 OUTPUTS = WORDS + ENDINGS + 1
 SIZE, CONTEXT, NOISE, BATCH = 16, 4, 24, 2048
 SCORE_BATCH = 512
-#: Every partition learns from one token in so many of every text.
-LEARN_EVERY = 12
 #: Frequent words whose counts every task holds; the counts of all others are joined.
 KNOWN_WORDS = 50_000
 #: Documents to learn a start from, and how long they may be.
@@ -193,9 +191,9 @@ class Trainer:
             past += gradient**2
             value += self.rate * gradient / np.sqrt(past)
 
-    def learn(self, texts: Encoded, every: int = 1) -> None:
-        """Go through the texts once, learning from one place in ``every``, drawn at random."""
-        places = self.rng.permutation(texts.at)[:: every]
+    def learn(self, texts: Encoded) -> None:
+        """Go through all places of the texts once, in random order."""
+        places = self.rng.permutation(texts.at)
         for part in np.array_split(places, max(1, len(places) // BATCH)):
             self.step(texts.outputs, part)
 
@@ -276,7 +274,7 @@ def train(training: DataFrame, vocabulary: Vocabulary) -> Network:
         for batch in batches:
             for group in _slices(batch.column("text")):
                 texts = encode(group, vocabulary)
-                own.learn(texts, LEARN_EVERY)
+                own.learn(texts)
                 n += len(texts.at)
         values = own.network.flat().astype(float)
         columns = [pa.array(np.arange(len(values))), pa.array(values * n), pa.array(np.full(len(values), float(n)))]

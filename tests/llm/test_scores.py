@@ -55,6 +55,28 @@ def test_near_copies_of_a_length_with_one_pivot_link(spark, monkeypatch):
     assert {r.vec_id: r.n_links for r in vectors.vector_groups(table).collect()} == {1: 1, 2: 1, 3: 0}
 
 
+def test_language_model_learns_from_every_training_token(documents, monkeypatch, tmp_path):
+    folder = str(tmp_path)
+
+    class Counting(language_model.Trainer):
+        def __init__(self, network, share, seed, **settings):
+            language_model_trainer.__init__(self, network, share, seed, **settings)
+            self.is_refining = seed == 2
+
+        def step(self, joined, at):
+            if self.is_refining:
+                with open(os.path.join(folder, "learnt"), "a") as file:
+                    file.write(f"{len(at)}\n")
+            language_model_trainer.step(self, joined, at)
+
+    language_model_trainer = language_model.Trainer
+    monkeypatch.setattr(language_model, "Trainer", Counting)
+    docs = documents([(i, f"the cat sat on mat {i}") for i in range(40)])
+    rows = language_model.score_texts(docs, F.col("doc_id") < 4).collect()
+    learnt = sum(int(line) for line in (tmp_path / "learnt").read_text().split())
+    assert learnt == rows[0].train_tokens == 36 * 7
+
+
 def test_language_model_base_scores(documents):
     docs = documents([(1, "a b a"), (2, "A c"), (3, None)], {"score": 1, "rare": 2})
     rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") == 2).collect()}
