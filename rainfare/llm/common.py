@@ -70,3 +70,9 @@ def word_count(text: Column) -> Column:
     """Number of words: runs of anything but white space."""
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"[\x20\x09-\x0D]+"))).cast("long")
+
+
+def finite_vectors(column: str, limit: float) -> Column:
+    """Whether a vector is there and all its components are, finite and below ``limit`` in size."""
+    below = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < limit))
+    return F.coalesce(below, F.lit(False))
