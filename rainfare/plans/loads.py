@@ -8,8 +8,6 @@ given bronze table, so the given tables are read but never changed.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,7 +20,14 @@ from rainfare.operators import trips
 from rainfare.plans import models, quality
 from rainfare.session import run_folder
 from rainfare.sources import tables
-from rainfare.sources.storage import LoadResult, TripBronzeTable, new_load_id, path_exists, write_counted
+from rainfare.sources.storage import (
+    LoadResult,
+    TripBronzeTable,
+    create_marker,
+    file_names,
+    new_load_id,
+    write_counted,
+)
 
 SECURE_VIEW = "bronze_taxi_trips_secure"
 
@@ -150,24 +155,10 @@ class BuildResult:
     quality: DataFrame
 
 
-def _mark_done(spark: SparkSession, marker: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(marker)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, False).close()
-
-
 def current_build(spark: SparkSession, out_dir: str) -> str | None:
     """The id of the newest completed build under ``out_dir``."""
-    marker_dir = f"{out_dir.rstrip('/')}/_builds"
-    if not path_exists(spark, marker_dir):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(marker_dir)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    done = sorted(n[: -len(".done")] for n in names if n.endswith(".done"))
-    return done[-1] if done else None
+    done = file_names(spark, f"{out_dir.rstrip('/')}/_builds")
+    return done[-1].removesuffix(".done") if done else None
 
 
 def read_built(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
@@ -197,7 +188,7 @@ def build_models(
     which keeps whole records out of the widest shuffle.
     """
     out_dir = out_dir.rstrip("/")
-    build_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
+    build_id = new_load_id()
     folder = f"{out_dir}/build={build_id}"
     counts = {}
     # Newest record per key once (the widest shuffle of the build); staged trips and the
@@ -227,7 +218,7 @@ def build_models(
         "agg_trip_duration_by_weather": agg,
     }
     write_counted(quality.quality_report(relations), f"{folder}/quality_report")
-    _mark_done(spark, f"{out_dir}/_builds/{build_id}.done")
+    create_marker(spark, f"{out_dir}/_builds/{build_id}.done")
     return BuildResult(build_id, counts, agg, spark.read.parquet(f"{folder}/quality_report"))
 
 

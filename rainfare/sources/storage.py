@@ -1,14 +1,14 @@
 """Stored layouts of the bronze tables and the writes that change them.
 
 Bronze trips
-    ``<path>/trip_start_day=<day>/load_id=<id>/part-*.parquet``. Every load
-    writes only its own ``load_id`` partitions with dynamic partition
-    overwrite: files appear at job commit (a stopped run leaves nothing
-    behind), and re-running a load with the same id replaces its earlier
-    attempt instead of appending twice. Reading one day is a partition
-    filter. An optional *seed* (a table written by another system, such as
-    an existing Parquet export) is read as part of the table, so loading
-    into an existing table never has to copy it.
+    ``<path>/trip_start_day=<day>/load_id=<id>.<attempt>/part-*.parquet``.
+    A load is visible once an empty file ``<path>/_loads/<id>.<attempt>``
+    exists, which is created after its last row is stored. So a load appears
+    as a whole or not at all, wherever it was stopped, and re-running it with
+    the same id replaces its earlier attempt instead of appending twice.
+    Reading one day is a partition filter. An optional *seed* (a table
+    written by another system, such as an existing Parquet export) is read as
+    part of the table, so loading into an existing table never has to copy it.
 
 Bronze weather
     ``<path>/month=<first day>/part-*.parquet``. An upsert rewrites only the
@@ -35,6 +35,8 @@ from rainfare.sources.tables import read_declared
 DAY_PARTITION = "trip_start_day"
 LOAD_PARTITION = "load_id"
 MONTH_PARTITION = "month"
+#: Folder of a trip table's markers; the underscore hides it from readers of the data.
+FINISHED_LOADS = "_loads"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -51,6 +53,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, at once or not at all."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, False).close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
+    if not path_exists(spark, folder):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
 def write_counted(df: DataFrame, path: str) -> int:
     """Write ``df`` to ``path`` and return the number of rows stored there."""
     df.write.mode("overwrite").parquet(path)
@@ -59,7 +76,7 @@ def write_counted(df: DataFrame, path: str) -> int:
 
 def new_load_id() -> str:
     """A sortable, unique id for one load run."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 @dataclass
@@ -76,77 +93,70 @@ class TripBronzeTable:
         self.path = path.rstrip("/")
         self.seed_path = seed_path
 
-    def _loads(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        # The declared schema also reads a table that has had only empty loads.
+    def load_ids(self) -> dict[str, str]:
+        """Each finished load with the partition that holds its newest finished attempt."""
+        return {name.rpartition(".")[0]: name for name in file_names(self.spark, f"{self.path}/{FINISHED_LOADS}")}
+
+    def _rows(self, loads: dict[str, str] | None = None) -> DataFrame:
+        """The stored rows of finished loads, all by default, with their partitions."""
         partitions = [T.StructField(DAY_PARTITION, T.DateType()), T.StructField(LOAD_PARTITION, T.StringType())]
-        return self.spark.read.schema(T.StructType([*schemas.TRIP_BRONZE.fields, *partitions])).parquet(self.path)
+        stored = T.StructType([*schemas.TRIP_BRONZE.fields, *partitions])
+        names = list((self.load_ids() if loads is None else loads).values())
+        if not names:
+            return self.spark.createDataFrame([], stored)
+        # The declared schema also reads a table that has had only empty loads.
+        return self.spark.read.schema(stored).parquet(self.path).where(F.col(LOAD_PARTITION).isin(names))
+
+    def read_loads(self, prefix: str = "") -> DataFrame:
+        """The rows of all finished loads whose id begins with ``prefix``, without the seed's."""
+        loads = {load: name for load, name in self.load_ids().items() if load.startswith(prefix)}
+        return self._rows(loads).select(*schemas.BRONZE_COLUMNS)
 
     def read(self, exclude_load: str | None = None) -> DataFrame:
         """All rows, in the 23 bronze columns; optionally without one load's rows."""
-        parts = []
-        if self.seed_path is not None:
-            parts.append(read_declared(self.spark, self.seed_path, "trip_bronze"))
-        loads = self._loads()
-        if loads is not None:
-            if exclude_load is not None:
-                loads = loads.where(F.col(LOAD_PARTITION) != exclude_load)
-            parts.append(loads.select(*schemas.BRONZE_COLUMNS))
-        if not parts:
-            return self.spark.createDataFrame([], schemas.TRIP_BRONZE)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        loads = self._rows({load: name for load, name in self.load_ids().items() if load != exclude_load})
+        loads = loads.select(*schemas.BRONZE_COLUMNS)
+        if self.seed_path is None:
+            return loads
+        return read_declared(self.spark, self.seed_path, "trip_bronze").unionByName(loads)
 
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows one load appended."""
-        loads = self._loads()
-        if loads is None:
-            return self.spark.createDataFrame([], schemas.TRIP_BRONZE)
-        return loads.where(F.col(LOAD_PARTITION) == load_id).select(*schemas.BRONZE_COLUMNS)
+        """The rows one load appended; none before it has finished."""
+        return self._rows({load: name for load, name in self.load_ids().items() if load == load_id}).select(
+            *schemas.BRONZE_COLUMNS
+        )
 
     def read_day(self, day: str) -> DataFrame:
         """The rows of one start-day partition (seed rows of that day included)."""
         wanted = F.lit(day).cast("date")
-        loads = self._loads()
-        rows = self.spark.createDataFrame([], schemas.TRIP_BRONZE)
-        if self.seed_path is not None:
-            seed = read_declared(self.spark, self.seed_path, "trip_bronze")
-            rows = seed.where(trip_date("trip_start_timestamp") == wanted)
-        if loads is None:
+        rows = self._rows().where(F.col(DAY_PARTITION) == wanted).select(*schemas.BRONZE_COLUMNS)
+        if self.seed_path is None:
             return rows
-        return rows.unionByName(loads.where(F.col(DAY_PARTITION) == wanted).select(*schemas.BRONZE_COLUMNS))
+        seed = read_declared(self.spark, self.seed_path, "trip_bronze")
+        return seed.where(trip_date("trip_start_timestamp") == wanted).unionByName(rows)
 
     def write_load(self, rows: DataFrame, load_id: str) -> int:
-        """Write ``rows`` as load ``load_id``; returns the number of rows written.
+        """Write ``rows`` as load ``load_id``, all or nothing; returns the number of rows written.
 
         The rows are rebalanced on the day column, which lets adaptive
         execution split a very large day over several tasks and merge small
         ones, so the table gets neither one giant file nor thousands of tiny
         ones.
         """
+        name = f"{load_id}.{new_load_id()}"
         staged = (
             rows.select(*schemas.BRONZE_COLUMNS)
             .withColumn(DAY_PARTITION, trip_date("trip_start_timestamp"))
-            .withColumn(LOAD_PARTITION, F.lit(load_id))
+            .withColumn(LOAD_PARTITION, F.lit(name))
             .hint("rebalance", DAY_PARTITION)
         )
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY_PARTITION, LOAD_PARTITION)
-            .parquet(self.path)
-        )
+        staged.write.mode("append").partitionBy(DAY_PARTITION, LOAD_PARTITION).parquet(self.path)
+        create_marker(self.spark, f"{self.path}/{FINISHED_LOADS}/{name}")
         return self.read_load(load_id).count()
 
     def partition_counts(self) -> DataFrame:
         """Rows per start-day partition, counted from the stored partitions."""
-        loads = self._loads()
-        if loads is None:
-            return self.spark.createDataFrame([], "partition_day date, row_count bigint")
-        return loads.groupBy(F.col(DAY_PARTITION).cast("date").alias("partition_day")).agg(
+        return self._rows().groupBy(F.col(DAY_PARTITION).cast("date").alias("partition_day")).agg(
             F.count(F.lit(1)).alias("row_count")
         )
 
@@ -233,18 +243,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _versions(self) -> list[int]:
-        if not path_exists(self.spark, self.path):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        names = [name for name in file_names(self.spark, self.path) if name.startswith("v=")]
+        return sorted(int(name[2:]) for name in names if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"))
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         versions = [v for v in self._versions() if before is None or v < before]

@@ -122,8 +122,7 @@ def stream_trip_load(
 
 def stream_loaded_rows(table: TripBronzeTable) -> DataFrame:
     """Every row the stream appended, across its micro-batches."""
-    loaded = table.spark.read.parquet(table.path)
-    return loaded.where(F.col("load_id").startswith(STREAM_LOAD_PREFIX)).select(*schemas.BRONZE_COLUMNS)
+    return table.read_loads(STREAM_LOAD_PREFIX)
 
 
 def trip_stream_load_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,8 +131,6 @@ def trip_stream_load_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     table = TripBronzeTable(spark, f"{folder}/trip_bronze", seed_path=tables.table_path(tables_dir, "trip_bronze"))
     source = table_stream(spark, tables_dir, "taxi_trips", schemas.TAXI_TRIPS)
     stream_trip_load(spark, source, table, f"{folder}/checkpoint", f"{folder}/batch_log")
-    if not path_exists(spark, table.path):
-        return spark.createDataFrame([], schemas.TRIP_BRONZE)
     return stream_loaded_rows(table)
 
 
