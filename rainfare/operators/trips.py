@@ -10,6 +10,8 @@ from rainfare.functions.columns import trip_date
 
 KEY = "unique_key"
 START = "trip_start_timestamp"
+# What tells records of a key apart that share the latest start.
+TIE_COLUMNS = ["trip_seconds", "trip_miles", "trip_total"]
 
 # Columns of a staged trip, in order (tracts and locations dropped).
 STAGED_COLUMNS = [
@@ -67,9 +69,7 @@ def bronze_projection(source: DataFrame) -> DataFrame:
     return source.select(*out)
 
 
-def latest_per_key(
-    trips: DataFrame, key: str = KEY, order: str = START, exact_ties: bool = True
-) -> DataFrame:
+def latest_per_key(trips: DataFrame, key: str = KEY, order: str = START, ties: list[str] = TIE_COLUMNS) -> DataFrame:
     """The record with the latest start for every key; all NULL keys form one group.
 
     ``row_number() == 1`` lets Spark keep only the first row per key on each
@@ -77,21 +77,13 @@ def latest_per_key(
     the NULL key) is reduced to one row per task instead of being shipped
     whole to one reducer.
 
-    Records tied on the latest start are told apart so that the survivor
-    never depends on input order. With ``exact_ties`` the remaining columns
-    decide in order (reproducible by any SQL engine); the shuffle then
-    carries whole records. Without it, a 64-bit hash of the whole record
-    decides: only the columns used downstream and the hash cross the
-    shuffle, which is the cheaper choice when any tied record will do.
+    Of records tied on the latest start, the least by ``ties`` survives, so
+    measures of trips never depend on input order; any of the records that
+    agree in these columns too may survive. Ordering by few columns keeps all
+    others out of the scan and the shuffle unless a later step uses them.
     """
-    rest = [c for c in trips.columns if c not in (key, order)]
-    if exact_ties:
-        ties = [F.col(c).asc_nulls_first() for c in rest]
-        window = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last(), *ties)
-        return trips.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
-    hashed = trips.withColumn("_tie", F.xxhash64(*[F.col(c) for c in trips.columns]))
-    window = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last(), F.col("_tie"))
-    return hashed.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank", "_tie")
+    window = Window.partitionBy(key).orderBy(F.desc_nulls_last(order), *[F.asc_nulls_first(c) for c in ties])
+    return trips.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 
 def is_valid_trip() -> F.Column:

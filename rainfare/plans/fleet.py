@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rainfare.functions.columns import duration_minutes
 from rainfare.plans import models
-from rainfare.plans.models import STG_TAXI_TRIPS_SQL
 
 
 def epoch_seconds(column: str) -> Column:
@@ -237,7 +236,7 @@ def approx_distinct_taxis_per_day_from_tables(spark: SparkSession, tables_dir: s
 
 # ---- reference SQL (DuckDB dialect) used by the tests ------------------------------
 
-_STG = f"WITH t AS ({STG_TAXI_TRIPS_SQL})"
+_STG = "WITH t AS (SELECT * FROM stg_taxi_trips)"
 
 TAXI_DAILY_ACTIVITY_SQL = f"""{_STG}
 SELECT taxi_id, trip_date, count(*) AS trip_count, sum(trip_seconds) AS total_seconds,

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from rainfare import schemas
 from rainfare.operators import trips, weather
 from rainfare.plans import models
-from rainfare.plans.models import STG_TAXI_TRIPS_SQL, STG_WEATHER_SQL, _TIE_ORDER
 from rainfare.sources import tables
 
 # The 13 checks: (relation, column, check).
@@ -342,13 +341,11 @@ def trip_time_inconsistency_from_tables(spark: SparkSession, tables_dir: str) ->
 
 # ---- reference SQL (DuckDB dialect) used by the tests ------------------------------
 
-_STG = f"WITH t AS ({STG_TAXI_TRIPS_SQL})"
+_STG = "WITH t AS (SELECT * FROM stg_taxi_trips)"
 
-_QUALITY_FAILURES_SQL = f"""
-WITH t AS ({STG_TAXI_TRIPS_SQL}), w AS ({STG_WEATHER_SQL}),
-j AS (SELECT t.*, round(t.trip_seconds / 60.0, 2) AS duration_minutes FROM t
-      LEFT JOIN w ON t.trip_date = w.date),
-a AS (SELECT DISTINCT trip_date FROM j)
+_QUALITY_FAILURES_SQL = """
+WITH t AS (SELECT * FROM stg_taxi_trips), w AS (SELECT * FROM stg_weather),
+j AS (SELECT * FROM taxi_weather_joined), a AS (SELECT * FROM agg_trip_duration_by_weather)
 SELECT 'trip_bronze' AS relation, 'unique_key' AS column_name, 'not_null' AS check_name,
        count(*) FILTER (WHERE unique_key IS NULL) AS failures FROM trip_bronze
 UNION ALL SELECT 'weather_daily', 'date', 'not_null', count(*) FILTER (WHERE date IS NULL) FROM weather_daily
@@ -408,7 +405,7 @@ SELECT unique_key, trip_start_timestamp, trip_seconds, trip_miles,
             WHEN isnan(trip_miles) THEN 'miles_nan'
             WHEN trip_miles < 0 THEN 'miles_negative' END AS reason
 FROM (SELECT *, row_number() OVER (PARTITION BY unique_key
-        ORDER BY trip_start_timestamp DESC NULLS LAST, {_TIE_ORDER}) AS rn FROM trip_bronze)
+        ORDER BY trip_start_timestamp DESC NULLS LAST, {", ".join(f"{c} NULLS FIRST" for c in trips.TIE_COLUMNS)}) AS rn FROM trip_bronze)
 WHERE rn = 1 AND (trip_seconds IS NULL OR trip_seconds <= 0 OR trip_miles IS NULL
                   OR isnan(trip_miles) OR trip_miles < 0)
 """
@@ -435,8 +432,8 @@ SELECT min(day) AS gap_start, max(day) AS gap_end, count(*) AS day_count,
 FROM isl LEFT JOIN per_day ON per_day.trip_date = isl.day GROUP BY g
 """
 
-WEATHER_STREAKS_SQL = f"""
-WITH p AS (SELECT DISTINCT date, weather_category FROM ({STG_WEATHER_SQL})),
+WEATHER_STREAKS_SQL = """
+WITH p AS (SELECT DISTINCT date, weather_category FROM stg_weather),
 isl AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY weather_category ORDER BY date) AS INTEGER) AS g
         FROM p)
 SELECT weather_category, min(date) AS run_start, max(date) AS run_end, count(*) AS day_count

@@ -25,13 +25,6 @@ from rainfare.functions.columns import (
 )
 from rainfare.operators.aggregates import avg_duration, count_and_mean, trip_count
 from rainfare.plans import models
-from rainfare.plans.models import (
-    AGG_TRIP_DURATION_BY_WEATHER_SQL,
-    STG_TAXI_TRIPS_SQL,
-    STG_WEATHER_SQL,
-    TAXI_WEATHER_JOINED_SQL,
-    half_up_mean_sql,
-)
 
 
 def daily_duration_series(daily: DataFrame) -> DataFrame:
@@ -352,19 +345,28 @@ def median_duration_by_category_from_tables(spark: SparkSession, tables_dir: str
     return median_duration_by_category(_joined(spark, tables_dir))
 
 
-# ---- reference SQL (DuckDB dialect) used by the tests ------------------------------
+# ---- reference SQL (DuckDB dialect) over the built tables, used by the tests --------
 
 
 def _over_joined(select: str) -> str:
-    return f"WITH j AS ({TAXI_WEATHER_JOINED_SQL}) {select}"
+    return f"WITH j AS (SELECT * FROM taxi_weather_joined) {select}"
+
+
+def half_up_mean_sql(column: str) -> str:
+    """Exact half-up mean of a 2-decimal column, from a sum of hundredths."""
+    h = f"CAST(round({column} * 100) AS BIGINT)"
+    return (
+        f"CASE WHEN count({column}) = 0 THEN NULL ELSE sign(sum({h})) * "
+        f"((2 * abs(sum({h})) + count({column})) // (2 * count({column}))) / 100.0 END"
+    )
 
 
 _MEAN = half_up_mean_sql("duration_minutes")
 _WET = "CASE WHEN precipitation_sum_mm > 0 THEN true WHEN precipitation_sum_mm = 0 THEN false END"
 
-DAILY_DURATION_SERIES_SQL = f"""
-WITH a AS ({AGG_TRIP_DURATION_BY_WEATHER_SQL})
-SELECT trip_date, precipitation_sum_mm, snowfall_sum_cm, trip_count, avg_duration_minutes FROM a
+DAILY_DURATION_SERIES_SQL = """
+SELECT trip_date, precipitation_sum_mm, snowfall_sum_cm, trip_count, avg_duration_minutes
+FROM agg_trip_duration_by_weather
 """
 
 DURATION_BY_PRECIPITATION_SQL = _over_joined(f"""
@@ -479,13 +481,12 @@ SELECT start_hour, count(*) FILTER (WHERE wet) AS wet_trips,
 FROM k GROUP BY 1""")
 
 TOP_SNOW_DAYS_SQL = f"""
-WITH w AS ({STG_WEATHER_SQL}), t AS ({STG_TAXI_TRIPS_SQL}),
-r AS (SELECT CAST(row_number() OVER (ORDER BY snowfall_sum_cm DESC, date ASC,
+WITH r AS (SELECT CAST(row_number() OVER (ORDER BY snowfall_sum_cm DESC, date ASC,
                                       weather_code ASC NULLS LAST) AS INTEGER) AS snow_rank,
              date, snowfall_sum_cm, weather_category
-      FROM w WHERE snowfall_sum_cm IS NOT NULL),
+      FROM stg_weather WHERE snowfall_sum_cm IS NOT NULL),
 s AS (SELECT trip_date, count(*) AS n, {half_up_mean_sql('round(trip_seconds / 60.0, 2)')} AS m
-      FROM t GROUP BY 1)
+      FROM stg_taxi_trips GROUP BY 1)
 SELECT snow_rank, date, snowfall_sum_cm, weather_category, coalesce(s.n, 0) AS trip_count,
        s.m AS avg_duration_minutes
 FROM r LEFT JOIN s ON s.trip_date = r.date WHERE snow_rank <= 10

@@ -350,7 +350,7 @@ def duration_prediction_model_from_tables(spark: SparkSession, tables_dir: str)
 # ---- reference SQL (DuckDB dialect) used by the tests ------------------------------
 
 DAILY_WEATHER_CORRELATION_SQL = f"""
-WITH j AS ({models.TAXI_WEATHER_JOINED_SQL}),
+WITH j AS (SELECT * FROM taxi_weather_joined),
 g AS (SELECT {', '.join(DAILY_WEATHER_KEYS)}, avg(duration_minutes) AS y FROM j GROUP BY ALL)
 """ + "\nUNION ALL ".join(
     f"""SELECT '{m}' AS metric, count({m}) AS group_count,

@@ -11,6 +11,7 @@ fetch time, status, JSON body). Every job here starts from that table:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -18,12 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare import schemas
-from rainfare.functions.columns import null_safe_differs
+from rainfare.functions.columns import null_safe_differs, previous_day
 from rainfare.operators import weather
 from rainfare.plans import models, quality
 from rainfare.session import run_folder
-from rainfare.sources import tables
+from rainfare.sources import tables, weather_archive
 from rainfare.sources.storage import WeatherTable, write_counted
+from rainfare.sources.weather_archive import Archive
+
+log = logging.getLogger(__name__)
 
 VALUE_COLUMNS = schemas.WEATHER_VALUE_COLUMNS
 
@@ -112,24 +116,55 @@ def backfill_weather(
     return WeatherLoadResult(rows, quarantined, load_time)
 
 
-def fetch_and_backfill(
-    requests: DataFrame, codes: DataFrame, table: WeatherTable, folder: str, transport=None
+def load_from_archive(
+    chunks: DataFrame, codes: DataFrame, table: WeatherTable, folder: str, archive: Archive | None = None
 ) -> WeatherLoadResult:
-    """Fetch the weather of all valid requests, land the replies in ``folder`` and upsert their days.
+    """Ask the archive for date chunks, land its replies in ``folder`` and upsert their days.
 
-    Asks the public archive unless another ``transport`` is given. Replies are
-    landed in a new folder before anything judges them; the result tells how
-    many days were upserted and how many replies were unusable.
+    Asks the public archive unless another is given. Any reply that is missing,
+    an error or unusable fails the load before the table changes, so that no day
+    stays missing unnoticed; a reply without days is fine.
     """
-    from rainfare.sources import weather_archive
+    fetched = (archive or weather_archive.http_archive())(weather_archive.chunk_requests(chunks))
+    landed = weather_archive.land_payloads(fetched, f"{folder.rstrip('/')}/fetch-{uuid.uuid4().hex[:12]}/weather_payloads")
+    unusable = payload_validation_report(landed).where(~F.col("status").isin("ok", "empty"))
+    # One row for each kind of defect.
+    failures = unusable.groupBy("status").agg(F.count(F.lit(1)).alias("n"), F.min("start_date").alias("first")).collect()
+    if failures:
+        found = ", ".join(f"{row.n} x {row.status} (from {row.first} on)" for row in sorted(failures))
+        raise weather_archive.ArchiveError(f"weather requests failed: {found}")
+    load_time = dt.datetime.now(dt.timezone.utc)
+    rows = table.upsert(weather.weather_rows(newest_values(weather_payload_flatten(landed, codes)), F.lit(load_time)))
+    return WeatherLoadResult(rows, 0, load_time)
 
-    run = f"{folder.rstrip('/')}/backfill-{uuid.uuid4().hex[:12]}"
-    fetched = weather_archive.fetch_payloads(
-        weather_archive.chunk_requests(backfill_chunks(requests)),
-        transport=transport or weather_archive.http_transport(),
+
+def fetch_and_backfill(
+    requests: DataFrame, codes: DataFrame, table: WeatherTable, folder: str, archive: Archive | None = None
+) -> WeatherLoadResult:
+    """Fetch the weather of all valid backfill requests, chunk by chunk, and upsert it."""
+    result = load_from_archive(backfill_chunks(requests), codes, table, folder, archive)
+    log.info("Backfill complete: %d day(s) upserted", result.rows_upserted)
+    return result
+
+
+def fetch_previous_day(
+    codes: DataFrame,
+    table: WeatherTable,
+    folder: str,
+    archive: Archive | None = None,
+    run_date: dt.date | None = None,
+) -> WeatherLoadResult:
+    """The daily run: fetch the day before ``run_date``, today by default, and upsert it."""
+    day = F.lit(run_date or dt.date.today())
+    chunk = table.spark.range(1).select(
+        F.lit(0).cast("long").alias("request_id"),
+        F.lit(1).cast("long").alias("chunk_no"),
+        previous_day(day).alias("chunk_start"),
+        previous_day(day).alias("chunk_end"),
     )
-    landed = weather_archive.land_payloads(fetched, f"{run}/weather_payloads")
-    return backfill_weather(requests, landed, codes, table, f"{run}/payload_quarantine")
+    result = load_from_archive(chunk, codes, table, folder, archive)
+    log.info("Daily weather run of %s: %d day(s) upserted", run_date or "today", result.rows_upserted)
+    return result
 
 
 def gap_fill_rows(
@@ -235,24 +270,44 @@ def weather_gap_fill_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
         models.stg_taxi_trips_from_tables(spark, tables_dir), table.read(), _flat(spark, tables_dir), F.lit(load_time)
     )
     rows = rows.checkpoint(eager=True)
-    table.upsert(rows)
+    log.info("Weather gaps: %d day(s) filled", table.upsert(rows))
     return table.read().join(rows.select("date"), "date", "left_semi")
 
 
 def weather_payload_fetch_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch every valid backfill chunk and land the replies; offline, unanswered chunks land empty.
+    """Ask the stored archive for every valid backfill chunk and land the replies."""
+    archive = weather_archive.table_archive(tables.weather_archive(spark, tables_dir))
+    chunks = backfill_chunks(tables.backfill_requests(spark, tables_dir))
+    fetched = archive(weather_archive.chunk_requests(chunks))
+    return weather_archive.land_payloads(fetched, f"{run_folder(spark, 'weather-fetch')}/weather_payloads")
 
-    Chunks fully covered by usable landed replies are answered from them.
-    """
-    from rainfare.sources import weather_archive
 
-    requests = weather_archive.chunk_requests(backfill_chunks(tables.backfill_requests(spark, tables_dir)))
-    fetched = weather_archive.fetch_payloads(
-        requests,
-        landed=tables.weather_payloads(spark, tables_dir),
-        codes=tables.weather_codes(spark, tables_dir),
+def weather_fetch_backfill_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch all backfill requests from the stored archive into a copy of weather_daily; return it."""
+    table, folder = _working_weather(spark, tables_dir, "weather-fetch-backfill")
+    fetch_and_backfill(
+        tables.backfill_requests(spark, tables_dir),
+        tables.weather_codes(spark, tables_dir),
+        table,
+        folder,
+        weather_archive.table_archive(tables.weather_archive(spark, tables_dir)),
     )
-    return weather_archive.land_payloads(fetched, f"{run_folder(spark, 'weather-fetch')}/weather_payloads")
+    return table.read()
+
+
+def daily_weather_fetch_from_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = dt.date(2024, 1, 28),
+    last: dt.date = dt.date(2024, 2, 15),
+) -> DataFrame:
+    """One daily run for each run date from ``first`` to ``last``, into a copy of weather_daily; return it."""
+    table, folder = _working_weather(spark, tables_dir, "daily-weather-fetch")
+    archive = weather_archive.table_archive(tables.weather_archive(spark, tables_dir))
+    codes = tables.weather_codes(spark, tables_dir)
+    for day in range((last - first).days + 1):
+        fetch_previous_day(codes, table, folder, archive, first + dt.timedelta(day))
+    return table.read()
 
 
 def weather_revision_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,6 +143,11 @@ WEATHER_PAYLOADS = _fields(
     "status_code int, body string"
 )
 
+# What a weather archive kept as a table holds: one row per day, under the archive's own metric names.
+WEATHER_ARCHIVE = _fields(
+    "date date, " + ", ".join(f"{m} {'bigint' if m == 'weather_code' else 'double'}" for m in DAILY_FIELDS)
+)
+
 BACKFILL_REQUESTS = _fields(
     "request_id bigint, start_date date, end_date date, chunk_days int, "
     "requested_at timestamp, requested_by string"
@@ -150,9 +155,11 @@ BACKFILL_REQUESTS = _fields(
 
 TABLE_SCHEMAS = {
     "taxi_trips": TAXI_TRIPS,
+    "taxi_trips_later": TAXI_TRIPS,
     "trip_bronze": TRIP_BRONZE,
     "weather_daily": WEATHER_DAILY,
     "weather_codes": WEATHER_CODES,
     "weather_payloads": WEATHER_PAYLOADS,
+    "weather_archive": WEATHER_ARCHIVE,
     "backfill_requests": BACKFILL_REQUESTS,
 }

@@ -33,6 +33,15 @@ def trip_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "taxi_trips")
 
 
+def later_trip_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source's next extract: new trips, corrections and repeats."""
+    return read_table(spark, tables_dir, "taxi_trips_later")
+
+
+def weather_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "weather_archive")
+
+
 def trip_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trip_bronze")
 

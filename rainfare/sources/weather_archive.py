@@ -1,6 +1,10 @@
 """Fetching daily weather from the weather archive and landing every reply as a payload row.
 
-Requests are date chunks (see ``plans.weather.backfill_chunks``). A chunk
+Requests are date chunks (see ``plans.weather.backfill_chunks``). An *archive*
+is what answers them: the public one over HTTP (``http_archive``) or a table of
+days (``table_archive``), for an archive that is mirrored or has no network.
+
+With landed replies at hand (``fetch_payloads``), a chunk
 whose every day is already covered by a usable landed reply is answered from
 those replies, built as a reply body by Spark; the remaining chunks go to
 the archive through a *transport* on the executors (``mapInPandas``), with
@@ -17,7 +21,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare import schemas
@@ -30,6 +34,14 @@ REQUEST_TIMEOUT_SECONDS = 30.0
 
 Transport = Callable[[dict], tuple]
 
+#: Answers requests (see ``chunk_requests``) with one payload row each.
+Archive = Callable[[DataFrame], DataFrame]
+
+
+class ArchiveError(RuntimeError):
+    """The archive left a request unanswered, or answered with an error or an unusable reply."""
+
+
 FETCHED_SCHEMA = (
     "request_id bigint, chunk_no bigint, payload_id bigint, latitude double, longitude double, "
     "start_date string, end_date string, daily_fields string, timezone string, fetched_at timestamp, "
@@ -76,6 +88,16 @@ def _field(name: str):
     return lambda r: r[name].cast("double")
 
 
+def _reply_body(rows: str, metric_columns: dict[str, str]) -> Column:
+    """A reply's JSON body from an array of days; no array gives a reply without days."""
+    days = F.coalesce(F.col(rows), F.array())
+    daily = F.struct(
+        F.transform(days, lambda r: F.date_format(r["date"], "yyyy-MM-dd")).alias("time"),
+        *[F.transform(days, _field(column)).alias(metric) for metric, column in metric_columns.items()],
+    )
+    return F.to_json(F.struct(daily.alias("daily")))
+
+
 PLACE = ["latitude", "longitude", "timezone"]
 
 
@@ -113,12 +135,7 @@ def replies_from_landed(requests: DataFrame, newest: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("date", *[F.col(c) for c in metric_cols.values()]))).alias("_rows"),
     )
     complete = grouped.where(F.col("_days") == F.col("_covered"))
-    daily = F.struct(
-        F.transform("_rows", lambda r: F.date_format(r["date"], "yyyy-MM-dd")).alias("time"),
-        *[F.transform("_rows", _field(c)).alias(m) for m, c in metric_cols.items()],
-    )
-    body = F.to_json(F.struct(daily.alias("daily")))
-    answered = complete.select("request_id", "chunk_no", "fetched_at", body.alias("body"))
+    answered = complete.select("request_id", "chunk_no", "fetched_at", _reply_body("_rows", metric_cols).alias("body"))
     return requests.join(answered, ["request_id", "chunk_no"]).select(
         "request_id", "chunk_no", "latitude", "longitude", "start_date", "end_date", "daily_fields", "timezone",
         F.col("fetched_at").cast("timestamp").alias("fetched_at"),
@@ -182,8 +199,43 @@ def fetch_payloads(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    return _numbered(out)
+
+
+def _numbered(fetched: DataFrame) -> DataFrame:
     payload_id = F.xxhash64("request_id", "chunk_no", "fetched_at")
-    return out.withColumn("payload_id", payload_id).select(*[f.split()[0] for f in FETCHED_SCHEMA.split(", ")])
+    return fetched.withColumn("payload_id", payload_id).select(*[f.split()[0] for f in FETCHED_SCHEMA.split(", ")])
+
+
+def http_archive(transport: Transport | None = None) -> Archive:
+    """The public archive, asked from the executors over HTTP or another ``transport``."""
+    return lambda requests: fetch_payloads(requests, transport=transport or http_transport())
+
+
+def table_archive(days: DataFrame) -> Archive:
+    """An archive kept as a table of ``date`` and the daily metrics under their archive names.
+
+    It answers a date range with each day of the range that it holds.
+    """
+
+    def ask(requests: DataFrame) -> DataFrame:
+        asked = requests.select(
+            "request_id", "chunk_no", F.explode(F.sequence(F.to_date("start_date"), F.to_date("end_date"))).alias("date")
+        )
+        held = asked.distinct().join(days, "date").groupBy("request_id", "chunk_no").agg(
+            F.sort_array(F.collect_list(F.struct("date", *schemas.DAILY_FIELDS))).alias("_days")
+        )
+        answered = requests.join(held, ["request_id", "chunk_no"], "left").withColumns(
+            {
+                "fetched_at": F.current_timestamp(),
+                "status_code": F.lit(200),
+                "body": _reply_body("_days", {m: m for m in schemas.DAILY_FIELDS}),
+                "answered_by": F.lit("table"),
+            }
+        )
+        return _numbered(answered)
+
+    return ask
 
 
 def land_payloads(fetched: DataFrame, landing_path: str) -> DataFrame:

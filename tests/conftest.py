@@ -10,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from rainfare.plans import models
+
 TABLE_NAMES = [
     "taxi_trips",
     "trip_bronze",
@@ -60,18 +62,22 @@ def odd_dir():
     return sf_dir("odd")
 
 
-def duck_for(folder: str):
+def duck_for(folder: str, spark: SparkSession | None = None):
+    """DuckDB views of the stored tables and, given a session, of the tables that the models build of them."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLE_NAMES:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    if spark is not None:
+        for name in ("stg_taxi_trips", "stg_weather", "taxi_weather_joined", "agg_trip_duration_by_weather"):
+            con.register(name, getattr(models, f"{name}_from_tables")(spark, folder).toArrow())
     return con
 
 
 @pytest.fixture(scope="session")
-def duck(tables_dir):
-    return duck_for(tables_dir)
+def duck(spark, tables_dir):
+    return duck_for(tables_dir, spark)
 
 
 def _norm(v, digits):

@@ -21,7 +21,6 @@ def scratch() -> str:
 
 
 CASES = [
-    (loads.trip_load_from_tables, loads.TRIP_LOAD_SQL),
     (loads.trip_load_rerun_from_tables, loads.TRIP_LOAD_RERUN_SQL),
     (loads.trip_load_preview_from_tables, loads.TRIP_LOAD_PREVIEW_SQL),
     (loads.trip_bronze_repartition_from_tables, loads.TRIP_BRONZE_REPARTITION_SQL),

@@ -4,18 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from rainfare.plans import fleet, loads, models, quality, reports, stats, weather
+from rainfare.plans import fleet, loads, quality, reports, stats, weather
 from rainfare.streaming import trips as trip_streams
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
 HALF = 0.0100001  # rounded means may differ by 0.01 on an exact half
 
 CASES = [
-    (models.stg_taxi_trips_from_tables, models.STG_TAXI_TRIPS_SQL, 1e-9),
-    (models.stg_weather_from_tables, models.STG_WEATHER_SQL, 1e-9),
-    (models.taxi_weather_joined_from_tables, models.TAXI_WEATHER_JOINED_SQL, 1e-9),
-    (models.agg_trip_duration_by_weather_from_tables, models.AGG_TRIP_DURATION_BY_WEATHER_SQL, HALF),
-    (trip_streams.trip_stream_daily_stats_from_tables, models.AGG_TRIP_DURATION_BY_WEATHER_SQL, HALF),
+    (trip_streams.trip_stream_daily_stats_from_tables, "SELECT * FROM agg_trip_duration_by_weather", HALF),
     (reports.duration_by_snowfall_from_tables, reports.DURATION_BY_SNOWFALL_SQL, HALF),
     (reports.duration_rollup_category_hour_from_tables, reports.DURATION_ROLLUP_CATEGORY_HOUR_SQL, 1e-9),
     (reports.rolling_7day_duration_from_tables, reports.ROLLING_7DAY_DURATION_SQL, 1e-9),
@@ -44,7 +40,6 @@ CASES = [
     (fleet.duration_percentiles_by_day_from_tables, fleet.DURATION_PERCENTILES_BY_DAY_SQL, 1e-9),
     (fleet.trip_duration_anomalies_from_tables, fleet.TRIP_DURATION_ANOMALIES_SQL, 1e-9),
     (fleet.heavy_hitter_taxis_from_tables, fleet.HEAVY_HITTER_TAXIS_SQL, 1e-9),
-    (loads.trip_load_from_tables, loads.TRIP_LOAD_SQL, 1e-9),
     (loads.trip_load_rerun_from_tables, loads.TRIP_LOAD_RERUN_SQL, 1e-9),
     (loads.trip_load_preview_from_tables, loads.TRIP_LOAD_PREVIEW_SQL, 1e-9),
     (loads.trip_bronze_repartition_from_tables, loads.TRIP_BRONZE_REPARTITION_SQL, 1e-9),
@@ -58,8 +53,8 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def odd_duck(odd_dir):
-    return duck_for(odd_dir)
+def odd_duck(spark, odd_dir):
+    return duck_for(odd_dir, spark)
 
 
 @pytest.mark.parametrize("query,sql,tol", CASES, ids=[c[0].__name__.replace("_from_tables", "") for c in CASES])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from rainfare.operators import trips
 from rainfare.plans import fleet, loads, models, reports, stats
 from rainfare.sources import tables
 
@@ -61,32 +62,13 @@ def test_sampling_limits_rows_before_the_shuffle(spark, tables_dir):
     assert "WindowGroupLimit" in text
 
 
-def test_hash_ties_narrow_the_shuffle_and_pick_a_tied_record(spark, tables_dir):
-    from pyspark.sql import functions as F
-
-    bronze = tables.trip_bronze(spark, tables_dir)
-    exact = models.agg_trip_duration_by_weather(
-        models.taxi_weather_joined(models.stg_taxi_trips(bronze), models.stg_weather_from_tables(spark, tables_dir)))
-    hashed_staged = models.stg_taxi_trips(bronze, exact_ties=False)
-    hashed = models.agg_trip_duration_by_weather(
-        models.taxi_weather_joined(hashed_staged, models.stg_weather_from_tables(spark, tables_dir)))
-
-    def key_shuffle_width(df):
-        """Number of columns in the rows shuffled by trip key for newest-per-key."""
-        text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-        found = re.search(r"Exchange\s*\nInput \[(\d+)\]:[^\n]*\nArguments: hashpartitioning\(unique_key", text)
-        return int(found.group(1))
-
-    assert key_shuffle_width(hashed) < key_shuffle_width(exact)
-    # Each hashed pick is one of its key's records tied on the latest start.
-    latest = bronze.groupBy("unique_key").agg(F.max("trip_start_timestamp").alias("_m"))
-    tied = bronze.join(latest, bronze.unique_key.eqNullSafe(latest.unique_key)).where(
-        F.col("trip_start_timestamp") == F.col("_m")).drop(latest.unique_key).drop("_m")
-    picked = hashed_staged.select("unique_key", "trip_start_timestamp", "trip_seconds", "trip_miles", "fare")
-    candidates = tied.select("unique_key", "trip_start_timestamp", "trip_seconds", "trip_miles", "fare")
-    cond = [picked[c].eqNullSafe(candidates[c]) for c in picked.columns]
-    assert picked.join(candidates, cond, "left_anti").count() == 0
-    assert hashed_staged.select("unique_key").exceptAll(
-        models.stg_taxi_trips(bronze).select("unique_key")).count() >= 0
-    joined = models.taxi_weather_joined(hashed_staged, models.stg_weather_from_tables(spark, tables_dir))
-    assert hashed.agg(F.sum("trip_count")).first()[0] == joined.count()
+def test_reports_read_few_trip_columns(spark, tables_dir):
+    def read(df):
+        text = df._jdf.queryExecution().executedPlan().toString()
+        return {c for schema in re.findall(r"ReadSchema: struct<(unique_key:[^>]*)>", text) for c in re.findall(r"(\w+):", schema)}
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    measured = {"unique_key", "trip_start_timestamp", "trip_seconds", "trip_miles", "trip_total"}
+    assert read(models.agg_trip_duration_by_weather_from_tables(spark, tables_dir)) == measured
+    assert read(reports.duration_by_category_from_tables(spark, tables_dir)) == measured
+    assert read(models.stg_taxi_trips_from_tables(spark, tables_dir)) == set(trips.STAGED_COLUMNS)
