@@ -176,10 +176,8 @@ def heavy_hitter_taxis(staged: DataFrame, share: float = 0.01) -> DataFrame:
     those counts, so the trips are read once.
     """
     counts = staged.groupBy("taxi_id").agg(F.count(F.lit(1)).alias("_n"))
-    # The window runs over one row per taxi, not over trips.
-    total = F.sum("_n").over(Window.partitionBy())
     return (
-        counts.withColumn("_total", total)
+        counts.crossJoin(F.broadcast(counts.agg(F.sum("_n").alias("_total"))))  # a single row
         .where(F.col("taxi_id").isNotNull() & (F.col("_n") >= F.lit(share) * F.col("_total")))
         .select("taxi_id", F.col("_n").cast("double").alias("est_trip_count"))
     )

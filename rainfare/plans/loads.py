@@ -8,11 +8,13 @@ given bronze table, so the given tables are read but never changed.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 from rainfare import schemas
 from rainfare.functions.columns import trip_date
@@ -31,6 +33,8 @@ from rainfare.sources.storage import (
 
 SECURE_VIEW = "bronze_taxi_trips_secure"
 
+log = logging.getLogger(__name__)
+
 
 def trips_to_append(
     source: DataFrame,
@@ -58,7 +62,66 @@ def load_trips(
     """
     load_id = load_id or new_load_id()
     rows = trips_to_append(source, table.read(exclude_load=load_id), start, end)
-    return LoadResult(load_id, table.write_load(rows, load_id))
+    result = LoadResult(load_id, table.write_load(rows, load_id))
+    log.info("Trip load: %d record(s) appended", result.rows)
+    return result
+
+
+@dataclass
+class SyncResult:
+    """What a sync appended: records of new keys, of keys the table had, and without a key."""
+
+    load_id: str
+    new_keys: int
+    known_keys: int
+    keyless: int
+
+
+def missing_records(
+    source: DataFrame,
+    bronze: DataFrame,
+    start: str = schemas.LOAD_WINDOW_START,
+    end: str = schemas.LOAD_WINDOW_END,
+) -> DataFrame:
+    """The window's distinct source records that no bronze row equals in all columns.
+
+    NULL equals NULL and NaN equals NaN. Equal records have equal starts, so
+    bronze days outside the window aren't read; whole records are the join key,
+    so no key, not even NULL, gathers rows in one task.
+    """
+    wanted = trips.time_window_filter(source, start, end).transform(trips.bronze_projection)
+    return wanted.subtract(trips.time_window_filter(bronze, start, end).select(*schemas.BRONZE_COLUMNS))
+
+
+def sync_trips(
+    source: DataFrame,
+    table: TripBronzeTable,
+    load_id: str | None = None,
+    start: str = schemas.LOAD_WINDOW_START,
+    end: str = schemas.LOAD_WINDOW_END,
+) -> SyncResult:
+    """Append every source record of the window that the table lacks, corrections of known keys included.
+
+    Nothing is changed or removed: a corrected trip keeps its old records, and
+    staging takes the newest. A second sync of the same source appends nothing.
+    """
+    load_id = load_id or new_load_id()
+    before = table.read(exclude_load=load_id)
+    table.write_load(missing_records(source, before, start, end), load_id)
+    keys = table.read_load(load_id).groupBy("unique_key").agg(F.count(F.lit(1)).alias("n"))
+    known = before.select("unique_key").distinct().withColumn("known", F.lit(True))
+    counts = keys.join(known, "unique_key", "left").agg(
+        *[
+            F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+            for which in (F.col("known").isNull() & F.col("unique_key").isNotNull(), F.col("known"), F.col("unique_key").isNull())
+        ]
+    )
+    result = SyncResult(load_id, *counts.first())
+    log.info(
+        "Trip sync: %d record(s) of new keys, %d of known keys, %d without a key",
+        result.new_keys, result.known_keys, result.keyless,
+    )
+    return result
 
 
 def preview_trip_load(
@@ -97,6 +160,14 @@ def secure_trip_view(spark: SparkSession, bronze: DataFrame, view_name: str = SE
     return spark.table(view_name)
 
 
+def _fitting(name: str, declared: DataType) -> Column:
+    """A column in its declared type; null where the value doesn't fit, like 1.5 for a whole number."""
+    typed = F.col(name).try_cast(declared)
+    if isinstance(declared, NumericType):
+        typed = F.when(typed.cast("double") == F.col(name).try_cast("double"), typed)
+    return typed.alias(name)
+
+
 def load_code_table(spark: SparkSession, source: DataFrame, target_path: str) -> DataFrame:
     """Validate and store the weather code lookup; raise without writing if it is malformed.
 
@@ -105,7 +176,7 @@ def load_code_table(spark: SparkSession, source: DataFrame, target_path: str) ->
     """
     declared = schemas.WEATHER_CODES
     typed = source.select(
-        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in declared.fields],
+        *[_fitting(f.name, f.dataType) for f in declared.fields],
         *[F.col(f.name).isNotNull().alias(f"_given_{f.name}") for f in declared.fields],
     )
     bad_type = None
@@ -127,7 +198,7 @@ def load_code_table(spark: SparkSession, source: DataFrame, target_path: str) ->
         raise ValueError(f"code table has {check.bad_type} row(s) that do not fit the declared types")
     if check.codes != check.n:
         raise ValueError("code table repeats a weather code")
-    typed.select(*declared.fieldNames()).coalesce(1).write.mode("overwrite").parquet(target_path)
+    typed.select(*declared.fieldNames()).write.mode("overwrite").parquet(target_path)
     return spark.read.parquet(target_path).select(*declared.fieldNames())
 
 
@@ -243,6 +314,15 @@ def trip_load_rerun_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return table.read_load(second.load_id)
 
 
+def trip_extract_sync_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load taxi_trips, then bring the table up to date with taxi_trips_later; return what that appends."""
+    table = _fresh_bronze(spark, tables_dir, "trip-sync")
+    source = tables.trip_source(spark, tables_dir)
+    load_trips(source, table)
+    result = sync_trips(source.unionByName(tables.later_trip_source(spark, tables_dir)), table)
+    return table.read_load(result.load_id)
+
+
 def trip_load_preview_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview_trip_load(tables.trip_source(spark, tables_dir), tables.trip_bronze(spark, tables_dir))
 
@@ -310,3 +390,14 @@ SELECT CAST(trip_start_timestamp AS DATE) AS partition_day, count(*) AS row_coun
 SECURE_TRIP_VIEW_SQL = "SELECT * EXCLUDE (payment_type) FROM trip_bronze"
 
 CODE_TABLE_LOAD_SQL = "SELECT weather_code, description, category FROM weather_codes"
+
+TRIP_EXTRACT_SYNC_SQL = f"""
+WITH s AS (SELECT * FROM taxi_trips UNION ALL SELECT * FROM taxi_trips_later),
+old AS (SELECT * FROM trip_bronze UNION ALL
+        SELECT {_BRONZE_SELECT} FROM taxi_trips s
+        WHERE s.unique_key IS NULL OR s.unique_key NOT IN (SELECT unique_key FROM trip_bronze WHERE unique_key IS NOT NULL))
+SELECT {_BRONZE_SELECT} FROM s
+WHERE s.trip_start_timestamp >= TIMESTAMP '2023-06-01 00:00:00'
+  AND s.trip_start_timestamp < TIMESTAMP '2024-01-01 00:00:00'
+EXCEPT SELECT * FROM old
+"""

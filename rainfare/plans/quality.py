@@ -7,13 +7,16 @@ uniqueness checks group by the checked column with partial aggregation.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rainfare import schemas
-from rainfare.operators import trips, weather
+from rainfare.functions.columns import duration_minutes
+from rainfare.operators import aggregates, joins, trips, weather
 from rainfare.plans import models
+from rainfare.session import run_folder
 from rainfare.sources import tables
 
 # The 13 checks: (relation, column, check).
@@ -78,17 +81,24 @@ def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
 
 
 def model_relations(bronze: DataFrame, weather_daily: DataFrame, codes: DataFrame) -> dict[str, DataFrame]:
-    """The six checked relations, built from bronze weather and trips."""
-    stg_t = models.stg_taxi_trips(bronze)
+    """The six checked relations, built from bronze weather and trips.
+
+    Of the trip tables they hold only what the checks look at. Staged trips are
+    written once into the shared folder, so that all checks read the same few columns.
+    """
+    path = f"{run_folder(bronze.sparkSession, 'checked-trips')}/stg_taxi_trips"
+    checked = models.stg_taxi_trips(bronze).select("unique_key", "trip_date", "trip_seconds")
+    checked.write.parquet(path)
+    stg_t = bronze.sparkSession.read.schema(checked.schema).parquet(path)
     stg_w = models.stg_weather(weather_daily, codes)
-    joined = models.taxi_weather_joined(stg_t, stg_w)
+    joined = joins.daily_enrich_join(stg_t.withColumn("duration_minutes", duration_minutes("trip_seconds")), stg_w)
     return {
         "trip_bronze": bronze,
         "weather_daily": weather_daily,
         "stg_taxi_trips": stg_t,
         "stg_weather": stg_w,
         "taxi_weather_joined": joined,
-        "agg_trip_duration_by_weather": models.agg_trip_duration_by_weather(joined),
+        "agg_trip_duration_by_weather": joined.select(*aggregates.DAILY_WEATHER_KEYS).distinct(),
     }
 
 
@@ -179,12 +189,17 @@ def quarantined(newest: DataFrame) -> DataFrame:
 
 def company_name_variants(bronze: DataFrame) -> DataFrame:
     """Company names stored in several spellings differing only in case or outer blanks."""
-    named = bronze.where(F.col("company").isNotNull()).withColumn(
-        "normalized_name", F.lower(F.regexp_replace("company", r"^(?U)\s+|(?U)\s+$", ""))
-    )
+
+    @F.pandas_udf("string")
+    def folded(names: pd.Series) -> pd.Series:
+        return names.map(str.casefold)
+
+    # Spark has no full case folding, so each stored spelling passes Python once.
+    trimmed = F.regexp_replace("company", r"^(?U)\s+|(?U)\s+$", "")
+    spellings = bronze.where(F.col("company").isNotNull()).groupBy("company").agg(F.count(F.lit(1)).alias("n"))
     return (
-        named.groupBy("normalized_name")
-        .agg(F.array_sort(F.collect_set("company")).alias("variants"), F.count(F.lit(1)).alias("trip_count"))
+        spellings.groupBy(folded(trimmed).alias("normalized_name"))
+        .agg(F.array_sort(F.collect_list("company")).alias("variants"), F.sum("n").alias("trip_count"))
         .where(F.size("variants") >= 2)
     )
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions.columns import iso_weekday, start_hour, wet_flag
+from rainfare.functions.columns import hundredths, iso_weekday, start_hour, wet_flag
 from rainfare.operators.aggregates import DAILY_WEATHER_KEYS
 from rainfare.plans import models
 from rainfare.session import shared_folder
@@ -248,16 +248,57 @@ def weather_day_clusters(weather_daily: DataFrame, k: int = 4, seed: int = 42) -
     )
 
 
-def duration_prediction_model(joined: DataFrame, seed: int = 7, test_share: float = 0.2) -> DataFrame:
+def matched_weather_effect(joined: DataFrame, compared_with: str = "Clear") -> DataFrame:
+    """How much longer trips take in each weather category than alike trips on clear days.
+
+    Trips are alike with the same pickup area, dropoff area and start hour. They
+    are added up to one row per kind of trip and category first, so no trip is
+    ever paired with another, and a busy route costs one row per map task.
+    """
+    alike = ["pickup_community_area", "dropoff_community_area", "start_hour"]
+    counted = (
+        joined.where(F.col("weather_category").isNotNull())
+        .groupBy("pickup_community_area", "dropoff_community_area", start_hour().alias("start_hour"), "weather_category")
+        .agg(F.count(F.lit(1)).alias("trips"), (F.sum(hundredths("duration_minutes")) / 100).alias("minutes"))
+    )
+    clear = F.col("weather_category") == compared_with
+    of_kind = Window.partitionBy(*alike)
+    beside = counted.withColumns(
+        {
+            "clear_trips": F.sum(F.when(clear, F.col("trips"))).over(of_kind),
+            "clear_minutes": F.sum(F.when(clear, F.col("minutes"))).over(of_kind),
+        }
+    ).where(~clear)
+    matched = F.col("clear_trips").isNotNull()
+    totals = beside.groupBy("weather_category").agg(
+        F.sum("trips").alias("trip_count"),
+        F.coalesce(F.sum(F.when(matched, F.col("trips"))), F.lit(0)).alias("matched_trips"),
+        F.sum(F.when(matched, F.col("minutes"))).alias("_minutes"),
+        F.sum(F.when(matched, F.col("trips") * F.col("clear_minutes") / F.col("clear_trips"))).alias("_clear"),
+    )
+    n = F.when(F.col("matched_trips") > 0, F.col("matched_trips"))
+    return totals.select(
+        "weather_category",
+        "trip_count",
+        "matched_trips",
+        (F.col("_minutes") / n).alias("avg_minutes"),
+        (F.col("_clear") / n).alias("clear_minutes"),
+        ((F.col("_minutes") - F.col("_clear")) / n).alias("difference_minutes"),
+    )
+
+
+def duration_prediction_model(joined: DataFrame, seed: int = 7, test_days: int = 5) -> DataFrame:
     """Train a gradient-boosted model of duration on weather, start time and pickup area.
 
     Missing numbers take the training mean and are marked by a feature of their
     own; the pickup area is a category, with one value for missing. Only trips
     without a duration are left out.
 
-    Trips are split at random into training and held-out parts. Reports the
-    held-out RMSE, MAE and R^2 of the model and of a constant baseline (the
-    training mean), so the gain from the features is visible.
+    The model learns the logarithm of the duration, because a few very long trips
+    would outweigh all others in a squared error; its predictions are then scaled
+    to the training mean. One day in ``test_days`` is held out whole, since the
+    trips of a day share their weather. Reports the held-out RMSE, MAE and R^2 of
+    the model and of a constant baseline, the training mean.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.evaluation import RegressionEvaluator
@@ -265,17 +306,19 @@ def duration_prediction_model(joined: DataFrame, seed: int = 7, test_share: floa
     from pyspark.ml.regression import GBTRegressor
 
     numbers = [*WEATHER_TERMS, "start_hour", "day_of_week"]
+    held_out = F.pmod(F.xxhash64("trip_date", F.lit(seed)), F.lit(test_days)) == 0
     data = joined.select(
         "duration_minutes",
+        F.log1p("duration_minutes").alias("_log"),
+        held_out.alias("_held_out"),
         *[_present(name).alias(name) for name in WEATHER_TERMS],
         start_hour().cast("double").alias("start_hour"),
         iso_weekday("trip_date").cast("double").alias("day_of_week"),
         F.coalesce(F.col("pickup_community_area").cast("string"), F.lit("missing")).alias("pickup_area"),
     ).dropna(subset=["duration_minutes"])
-    train, test = data.randomSplit([1.0 - test_share, test_share], seed)
     shared_folder(joined.sparkSession)
-    train = train.checkpoint(eager=True)
-    test = test.checkpoint(eager=True)
+    data = data.checkpoint(eager=True)
+    train, test = data.where(~F.col("_held_out")), data.where("_held_out")
     means = train.agg(*[F.avg(name).alias(name) for name in numbers]).first()
 
     def filled(trips: DataFrame) -> DataFrame:
@@ -288,12 +331,13 @@ def duration_prediction_model(joined: DataFrame, seed: int = 7, test_share: floa
         areas,
         VectorAssembler(inputCols=features, outputCol="_features"),
         GBTRegressor(
-            featuresCol="_features", labelCol="duration_minutes", maxIter=30, maxDepth=5, seed=seed,
+            featuresCol="_features", labelCol="_log", maxIter=20, maxDepth=3, stepSize=0.2, seed=seed,
             maxBins=max(32, len(areas.labels) + 1),
         ),
     ]).fit(filled(train))
-    scored = model.transform(filled(test))
-    mean = train.agg(F.avg("duration_minutes")).first()[0]
+    minutes = F.expm1("prediction")
+    mean, predicted = model.transform(filled(train)).agg(F.avg("duration_minutes"), F.avg(minutes)).first()
+    scored = model.transform(filled(test)).withColumn("prediction", minutes * (mean / predicted))
     baseline = test.withColumn("prediction", F.lit(mean))
     rows = []
     train_rows, test_rows = train.count(), test.count()
@@ -313,6 +357,10 @@ def duration_prediction_model(joined: DataFrame, seed: int = 7, test_share: floa
 _joined = models.taxi_weather_joined_from_tables
 
 
+def matched_weather_effect_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matched_weather_effect(_joined(spark, tables_dir))
+
+
 def approx_duration_quantiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_duration_quantiles(_joined(spark, tables_dir))
 
@@ -360,3 +408,15 @@ FROM g""" if i == 0 else
        CASE WHEN count({m}) >= 2 AND var_pop({m}) > 0 AND var_pop(y) > 0 THEN corr({m}, y) END FROM g"""
     for i, m in enumerate(CORRELATED_METRICS)
 )
+
+
+MATCHED_WEATHER_EFFECT_SQL = """
+WITH j AS (SELECT *, hour(trip_start_timestamp) AS h, pickup_community_area AS p, dropoff_community_area AS d
+           FROM taxi_weather_joined WHERE weather_category IS NOT NULL),
+c AS (SELECT p, d, h, avg(duration_minutes) AS clear FROM j WHERE weather_category = 'Clear' GROUP BY ALL)
+SELECT weather_category, count(*) AS trip_count, count(clear) AS matched_trips,
+       avg(CASE WHEN clear IS NOT NULL THEN duration_minutes END) AS avg_minutes, avg(clear) AS clear_minutes,
+       avg(CASE WHEN clear IS NOT NULL THEN duration_minutes - clear END) AS difference_minutes
+FROM j LEFT JOIN c ON j.p IS NOT DISTINCT FROM c.p AND j.d IS NOT DISTINCT FROM c.d AND j.h = c.h
+WHERE weather_category <> 'Clear' GROUP BY 1
+"""

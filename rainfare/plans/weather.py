@@ -116,23 +116,27 @@ def backfill_weather(
     return WeatherLoadResult(rows, quarantined, load_time)
 
 
+def require_usable(landed: DataFrame) -> None:
+    """Raise if any fetched reply is missing, an error or unusable; a reply without days is fine."""
+    unusable = payload_validation_report(landed).where(~F.col("status").isin("ok", "empty"))
+    # One row for each kind of defect.
+    failures = unusable.groupBy("status").agg(F.count(F.lit(1)).alias("n"), F.min("start_date").alias("first_day")).collect()
+    if failures:
+        found = ", ".join(f"{row.n} x {row.status} (from {row.first_day} on)" for row in sorted(failures))
+        raise weather_archive.ArchiveError(f"weather requests failed: {found}")
+
+
 def load_from_archive(
     chunks: DataFrame, codes: DataFrame, table: WeatherTable, folder: str, archive: Archive | None = None
 ) -> WeatherLoadResult:
     """Ask the archive for date chunks, land its replies in ``folder`` and upsert their days.
 
-    Asks the public archive unless another is given. Any reply that is missing,
-    an error or unusable fails the load before the table changes, so that no day
-    stays missing unnoticed; a reply without days is fine.
+    Asks the public archive unless another is given. An error of the archive
+    fails the load before the table changes, so no day stays missing unnoticed.
     """
     fetched = (archive or weather_archive.http_archive())(weather_archive.chunk_requests(chunks))
     landed = weather_archive.land_payloads(fetched, f"{folder.rstrip('/')}/fetch-{uuid.uuid4().hex[:12]}/weather_payloads")
-    unusable = payload_validation_report(landed).where(~F.col("status").isin("ok", "empty"))
-    # One row for each kind of defect.
-    failures = unusable.groupBy("status").agg(F.count(F.lit(1)).alias("n"), F.min("start_date").alias("first")).collect()
-    if failures:
-        found = ", ".join(f"{row.n} x {row.status} (from {row.first} on)" for row in sorted(failures))
-        raise weather_archive.ArchiveError(f"weather requests failed: {found}")
+    require_usable(landed)
     load_time = dt.datetime.now(dt.timezone.utc)
     rows = table.upsert(weather.weather_rows(newest_values(weather_payload_flatten(landed, codes)), F.lit(load_time)))
     return WeatherLoadResult(rows, 0, load_time)

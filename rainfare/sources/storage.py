@@ -11,8 +11,8 @@ Bronze trips
     part of the table, so loading into an existing table never has to copy it.
 
 Bronze weather
-    ``<path>/month=<first day>/part-*.parquet``. An upsert rewrites only the
-    months its batch touches, after materialising the merged rows in the
+    ``<path>/month=<first day>/part-*.parquet``, or ``day=<date>`` if so
+    chosen. An upsert rewrites only the partitions its batch touches, after materialising the merged rows in the
     shared checkpoint folder, so a failed write can be retried from them.
 """
 
@@ -22,7 +22,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,6 @@ from rainfare.sources.tables import read_declared
 
 DAY_PARTITION = "trip_start_day"
 LOAD_PARTITION = "load_id"
-MONTH_PARTITION = "month"
 #: Folder of a trip table's markers; the underscore hides it from readers of the data.
 FINISHED_LOADS = "_loads"
 
@@ -162,28 +161,32 @@ class TripBronzeTable:
 
 
 class WeatherTable:
-    """The bronze weather table, partitioned by month of date."""
+    """The bronze weather table, partitioned by the month of its dates, or by day."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition: str = "month"):
+        if partition not in ("month", "day"):
+            raise ValueError(f"weather is partitioned by month or day, not by {partition}")
         self.spark = spark
         self.path = path.rstrip("/")
+        self.partition = partition
+
+    def _partition_of_date(self) -> Column:
+        return F.trunc("date", "month") if self.partition == "month" else F.col("date")
 
     def exists(self) -> bool:
-        """Whether any month is stored; a table written from no rows has a folder but no months."""
-        months = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path, f"{MONTH_PARTITION}=*")
-        found = months.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(months)
-        return bool(found)
+        """Whether any partition is stored; a table written from no rows has a folder but no partitions."""
+        return any(name.startswith(f"{self.partition}=") for name in file_names(self.spark, self.path))
 
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], schemas.WEATHER_DAILY)
         return read_declared(self.spark, self.path, "weather_daily")
 
-    def read_months(self, months: list) -> DataFrame:
-        """Rows of the given months only; the month partition filter prunes all other files."""
+    def read_partitions(self, values: list) -> DataFrame:
+        """Rows of the given months or days only; the partition filter prunes all other files."""
         if not self.exists():
             return self.spark.createDataFrame([], schemas.WEATHER_DAILY)
-        stored = self.spark.read.parquet(self.path).where(F.col(MONTH_PARTITION).isin(months))
+        stored = self.spark.read.parquet(self.path).where(F.col(self.partition).isin(values))
         return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in schemas.WEATHER_DAILY.fields])
 
     def create(self, rows: DataFrame) -> None:
@@ -191,8 +194,8 @@ class WeatherTable:
         self._write(rows.select(*schemas.WEATHER_COLUMNS), dynamic=False)
 
     def _write(self, rows: DataFrame, dynamic: bool) -> None:
-        staged = rows.withColumn(MONTH_PARTITION, F.trunc("date", "month")).hint("rebalance", MONTH_PARTITION)
-        writer = staged.write.mode("overwrite").partitionBy(MONTH_PARTITION)
+        staged = rows.withColumn(self.partition, self._partition_of_date()).hint("rebalance", self.partition)
+        writer = staged.write.mode("overwrite").partitionBy(self.partition)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         else:
@@ -203,32 +206,60 @@ class WeatherTable:
         """Merge ``batch`` on date; returns the number of batch rows submitted.
 
         The batch must not hold a NULL or repeated date; an empty batch
-        writes nothing. Only the months the batch touches are rewritten.
+        writes nothing. Only the partitions the batch touches are rewritten.
         """
         batch = batch.select(*schemas.WEATHER_COLUMNS)
-        # One pass: rows, NULL dates and distinct dates per touched month (one row per month).
-        per_month = batch.groupBy(F.trunc("date", "month").alias("month")).agg(
+        # One pass: rows, NULL dates and distinct dates per touched partition (one row for each).
+        touched = batch.groupBy(self._partition_of_date().alias("value")).agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("date").isNull()).alias("null_dates"),
             F.count_distinct("date").alias("dates"),
         ).collect()
-        n = sum(r.n for r in per_month)
+        n = sum(r.n for r in touched)
         if n == 0:
             return 0
-        null_dates = sum(r.null_dates for r in per_month)
+        null_dates = sum(r.null_dates for r in touched)
         if null_dates:
             raise ValueError(f"weather batch has {null_dates} row(s) with a NULL date")
-        if sum(r.dates for r in per_month) != n:
+        if sum(r.dates for r in touched) != n:
             raise ValueError("weather batch repeats a date")
-        months = [r.month for r in per_month]
-        touched = self.read_months(months)
-        merged = upsert_by_key(touched, batch, key="date").select(*schemas.WEATHER_COLUMNS)
+        stored = self.read_partitions([r.value for r in touched])
+        merged = upsert_by_key(stored, batch, key="date").select(*schemas.WEATHER_COLUMNS)
         shared_folder(self.spark)
         merged = merged.checkpoint(eager=True)
         self._write(merged, dynamic=True)
         return int(n)
 
 
+class DailyReportTable:
+    """The stored daily report, of which single days can be replaced.
+
+    A refresh adds the new rows of some days beside a list of those days, and
+    counts once its marker exists. Reading takes each day from its newest
+    refresh, so all other days' files stay as they are, and a day that has lost
+    its last trip disappears.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def replace_days(self, rows: DataFrame, days: DataFrame) -> None:
+        """Make ``rows`` the report of all ``days`` (one ``trip_date`` each); they hold no others."""
+        refresh = new_load_id()
+        rows.write.parquet(f"{self.path}/rows/refresh={refresh}")
+        days.select("trip_date").write.parquet(f"{self.path}/days/refresh={refresh}")
+        create_marker(self.spark, f"{self.path}/finished/{refresh}")
+
+    def read(self) -> DataFrame:
+        finished = F.col("refresh").isin(file_names(self.spark, f"{self.path}/finished"))
+        days = self.spark.read.parquet(f"{self.path}/days").where(finished)
+        newest = days.groupBy(F.col("trip_date").alias("_day")).agg(F.max("refresh").alias("_refresh"))
+        rows = self.spark.read.parquet(f"{self.path}/rows").where(finished)
+        current = rows["trip_date"].eqNullSafe(newest["_day"]) & (rows["refresh"] == newest["_refresh"])
+        return rows.join(newest, current).drop("_day", "_refresh", "refresh")
+
+
 class VersionedTable:
     """A small table rewritten once per micro-batch as ``<path>/v=<batch id>``.
 

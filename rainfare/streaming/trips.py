@@ -25,7 +25,9 @@ Daily stats
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,8 @@ from rainfare.sources.storage import TripBronzeTable, VersionedTable, is_folder,
 
 STREAM_LOAD_PREFIX = "stream-"
 
+log = logging.getLogger(__name__)
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
@@ -95,8 +99,14 @@ def stream_trip_load(
     table: TripBronzeTable,
     checkpoint: str,
     batch_log: str | None = None,
+    on_batch: Callable[[int], None] | None = None,
 ) -> StreamRun:
-    """Run the trip load over every available source file, one micro-batch at a time."""
+    """Run the trip load over every available source file, one micro-batch at a time.
+
+    With ``batch_log``, the rows each batch read and appended are kept there (see
+    ``batch_counts``). ``on_batch(batch_id)`` is called after a batch's writes and
+    before the stream commits it.
+    """
     keys = start_key_snapshot(spark, table, f"{checkpoint}/start_keys")
     prefix = f"{STREAM_LOAD_PREFIX}{stream_id(spark, f'{checkpoint}/stream_id')}-"
     batches = []
@@ -104,11 +114,14 @@ def stream_trip_load(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         rows = loads.trips_to_append(batch, keys)
         written = table.write_load(rows, f"{prefix}{batch_id:010d}")
+        log.info("Trip stream: batch %d appended %d record(s)", batch_id, written)
         if batch_log:
-            spark.createDataFrame([(batch_id, written)], "batch_id long, rows_appended long").write.mode(
-                "overwrite"
-            ).parquet(f"{batch_log}/batch_id={batch_id}")
+            # A batch that runs again after a stop replaces its own entry.
+            counts = batch.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("rows_appended", F.lit(written).cast("long"))
+            counts.write.mode("overwrite").parquet(f"{batch_log}/batch_id={batch_id}")
         batches.append(batch_id)
+        if on_batch is not None:
+            on_batch(batch_id)
 
     query = (
         source.writeStream.foreachBatch(load_batch)
@@ -120,6 +133,26 @@ def stream_trip_load(
     return StreamRun(checkpoint, len(batches))
 
 
+def batch_counts(spark: SparkSession, batch_log: str) -> DataFrame:
+    """``batch_no, rows_read, rows_appended`` of every batch of a stream load, numbered from 1."""
+    logged = spark.read.schema("rows_read long, rows_appended long, batch_id long").parquet(batch_log)
+    return logged.select((F.col("batch_id") + 1).alias("batch_no"), "rows_read", "rows_appended")
+
+
+def trip_load_batch_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream taxi_trips and then taxi_trips_later into bronze, one batch each; rows read and appended.
+
+    The extracts land one after the other in the folder that the stream watches.
+    """
+    folder = run_folder(spark, "trip-load-batches")
+    table = TripBronzeTable(spark, f"{folder}/trip_bronze", seed_path=tables.table_path(tables_dir, "trip_bronze"))
+    for name in ("taxi_trips", "taxi_trips_later"):
+        tables.read_table(spark, tables_dir, name).write.parquet(f"{folder}/landing/{name}")
+        source = file_stream(spark, f"{folder}/landing", schemas.TAXI_TRIPS, recursive=True)
+        stream_trip_load(spark, source, table, f"{folder}/checkpoint", f"{folder}/batch_log")
+    return batch_counts(spark, f"{folder}/batch_log")
+
+
 def stream_loaded_rows(table: TripBronzeTable) -> DataFrame:
     """Every row the stream appended, across its micro-batches."""
     return table.read_loads(STREAM_LOAD_PREFIX)
@@ -138,6 +171,9 @@ def trip_stream_load_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 
 PICK_BUCKETS = 32
 
+#: Counts of values that an exact sum can't hold.
+ODD_COUNTS = ["inf_miles", "nan_totals", "high_totals", "low_totals"]
+
 
 def key_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("unique_key"), F.lit(buckets)).cast("int")
@@ -200,9 +236,17 @@ def pick_changes(old: DataFrame | None, batch: DataFrame) -> DataFrame:
 def day_contributions(deltas: DataFrame) -> DataFrame:
     """Signed per-(day, duration) contributions of the newest valid record of each side."""
     signed = []
-    # NaN and infinite totals cannot be summed exactly; they are counted, and make the day's mean NaN.
-    total = F.col("trip_total")
-    finite_total = F.when(~F.isnan(total) & (F.abs(total) != F.lit(float("inf"))), total)
+    # NaN and infinite values have no exact sum; they are counted, and decide the day's mean.
+    total, infinite = F.col("trip_total"), F.lit(float("inf"))
+    odd_values = {
+        "inf_miles": F.col("trip_miles") == infinite,
+        "nan_totals": F.isnan(total),
+        "high_totals": total == infinite,
+        "low_totals": total == -infinite,
+    }
+    finite_total = F.when(~F.isnan(total) & (F.abs(total) != infinite), total)
+    finite_miles = F.when(F.col("trip_miles") != infinite, F.col("trip_miles"))
+    nothing = F.lit(0).cast("decimal(38,12)")
     for sign in (-1, 1):
         # Each side already holds one pick per key, so only validation and typing remain.
         side = deltas.where(F.col("_sign") == sign).drop("_sign")
@@ -213,14 +257,10 @@ def day_contributions(deltas: DataFrame) -> DataFrame:
             "trip_date",
             hundredths("duration_minutes").alias("dur_h"),
             F.lit(sign).cast("long").alias("n"),
-            (F.lit(sign) * F.col("trip_miles").cast("decimal(38,12)")).alias("sum_miles"),
+            (F.lit(sign) * F.coalesce(finite_miles.cast("decimal(38,12)"), nothing)).alias("sum_miles"),
             F.when(F.col("trip_total").isNotNull(), F.lit(sign)).otherwise(0).cast("long").alias("n_total"),
-            (F.lit(sign) * F.coalesce(finite_total.cast("decimal(38,12)"), F.lit(0).cast("decimal(38,12)"))).alias(
-                "sum_total"
-            ),
-            F.when(F.col("trip_total").isNotNull() & finite_total.isNull(), F.lit(sign)).otherwise(0).cast(
-                "long"
-            ).alias("n_nonfinite_total"),
+            (F.lit(sign) * F.coalesce(finite_total.cast("decimal(38,12)"), nothing)).alias("sum_total"),
+            *[F.when(odd, F.lit(sign)).otherwise(0).cast("long").alias(name) for name, odd in odd_values.items()],
         ))
     return signed[0].unionByName(signed[1])
 
@@ -235,7 +275,7 @@ def fold_day_state(previous: DataFrame | None, contributions: DataFrame) -> Data
             F.sum("sum_miles").cast("decimal(38,12)").alias("sum_miles"),
             F.sum("n_total").cast("long").alias("n_total"),
             F.sum("sum_total").cast("decimal(38,12)").alias("sum_total"),
-            F.sum("n_nonfinite_total").cast("long").alias("n_nonfinite_total"),
+            *[F.sum(name).cast("long").alias(name) for name in ODD_COUNTS],
         )
         .where(F.col("n") != 0)
     )
@@ -251,7 +291,7 @@ def daily_stats_from_state(state: DataFrame, staged_weather: DataFrame) -> DataF
         F.sum("sum_miles").alias("_miles"),
         F.sum("n_total").alias("_n_total"),
         F.sum("sum_total").alias("_total"),
-        F.sum("n_nonfinite_total").alias("_nonfinite"),
+        *[F.sum(name).alias(name) for name in ODD_COUNTS],
     )
     # Weather rows equal in every grouping key form one group whose trips count once per row.
     weather_keys = aggregates.DAILY_WEATHER_KEYS[1:]
@@ -263,8 +303,12 @@ def daily_stats_from_state(state: DataFrame, staged_weather: DataFrame) -> DataF
         half_up_ratio(F.col("_h"), F.col("trip_count")).alias("avg_duration_minutes"),
         F.round(F.col("_min_h") / F.lit(100.0), 2).alias("min_duration_minutes"),
         F.round(F.col("_max_h") / F.lit(100.0), 2).alias("max_duration_minutes"),
-        F.round((F.col("_miles") / F.col("trip_count")).cast("double"), 2).alias("avg_trip_miles"),
-        F.when(F.col("_nonfinite") > 0, F.lit(float("nan")))
+        F.when(F.col("inf_miles") > 0, F.lit(float("inf")))
+        .otherwise(F.round((F.col("_miles") / F.col("trip_count")).cast("double"), 2))
+        .alias("avg_trip_miles"),
+        F.when((F.col("nan_totals") > 0) | ((F.col("high_totals") > 0) & (F.col("low_totals") > 0)), F.lit(float("nan")))
+        .when(F.col("high_totals") > 0, F.lit(float("inf")))
+        .when(F.col("low_totals") > 0, F.lit(float("-inf")))
         .when(F.col("_n_total") > 0, F.round((F.col("_total") / F.col("_n_total")).cast("double"), 2))
         .alias("avg_trip_total"),
     )

@@ -122,7 +122,8 @@ def land_daily_weather(
 
     Asks the public archive unless another ``transport`` is given.
     Each run lands its reply as new files under ``landing_path``; the
-    streaming ingest picks them up on its next trigger.
+    streaming ingest picks them up on its next trigger. An error of the archive
+    is landed too, and then fails the run.
     """
     from rainfare.sources import weather_archive
 
@@ -138,7 +139,9 @@ def land_daily_weather(
     payloads = fetched.select(*schemas.WEATHER_PAYLOADS.fieldNames())
     run_folder_name = f"{landing_path.rstrip('/')}/run_date={run_date}"
     payloads.write.mode("append").parquet(run_folder_name)
-    return spark.read.parquet(run_folder_name)
+    landed = spark.read.parquet(run_folder_name)
+    wplans.require_usable(landed)
+    return landed
 
 
 def daily_weather_ingest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ TABLE_NAMES = [
     "weather_codes",
     "weather_payloads",
     "backfill_requests",
+    "weather_archive",
+    "taxi_trips_later",
 ]
 
 

@@ -7,12 +7,14 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rainfare import schemas
 from rainfare.plans import weather as wplans
 from rainfare.sources import tables, weather_archive
 from rainfare.sources.storage import WeatherTable
+from tests.conftest import assert_same_rows, rows_of_spark
 
 
 def fake_archive(params):
@@ -45,11 +47,7 @@ def test_fetch_lands_one_reply_per_chunk(spark):
     assert {r.weather_description for r in flat.select("weather_description").distinct().collect()} == {"Overcast"}
 
 
-def test_offline_fetch_serves_covered_chunks_from_landed_replies(spark, tables_dir):
-    out = wplans.weather_payload_fetch_from_tables(spark, tables_dir)
-    assert out.count() == wplans.backfill_chunks_from_tables(spark, tables_dir).count()
-    assert out.where((F.col("answered_by") == "unanswered") & F.col("status_code").isNotNull()).count() == 0
-
+def test_landed_replies_answer_covered_chunks(spark, tables_dir):
     codes = tables.weather_codes(spark, tables_dir)
     payloads = tables.weather_payloads(spark, tables_dir)
     newest = wplans.newest_values(wplans.weather_payload_flatten(payloads, codes))
@@ -88,14 +86,49 @@ def test_landed_replies_answer_only_their_own_place_and_keep_their_time(spark):
 
 def test_backfill_fetches_lands_and_loads(spark, tmp_path):
     requests = spark.createDataFrame(
-        [(1, dt.date(2023, 1, 1), dt.date(2023, 1, 20), 7), (2, dt.date(2023, 2, 13), dt.date(2023, 2, 14), None)],
+        [(1, dt.date(2023, 1, 1), dt.date(2023, 1, 12), 7), (2, dt.date(2023, 2, 13), dt.date(2023, 2, 14), None)],
         "request_id bigint, start_date date, end_date date, chunk_days int",
     )
     codes = spark.createDataFrame(schemas.WMO_CODES, schemas.WEATHER_CODES)
     table = WeatherTable(spark, f"{tmp_path}/weather")
     table.create(spark.createDataFrame([], schemas.WEATHER_DAILY))
-    result = wplans.fetch_and_backfill(requests, codes, table, str(tmp_path), transport=fake_archive)
-    assert (result.rows_upserted, result.quarantined, table.read().count()) == (20, 1, 20)
+    archive = weather_archive.http_archive(fake_archive)
+    # The archive answers the second request with status 500: nothing is stored.
+    with pytest.raises(weather_archive.ArchiveError, match="http_error"):
+        wplans.fetch_and_backfill(requests, codes, table, str(tmp_path), archive)
+    assert table.read().count() == 0
+    result = wplans.fetch_and_backfill(requests.where("request_id = 1"), codes, table, str(tmp_path), archive)
+    assert result.rows_upserted == table.read().count() == 12
+    silent = weather_archive.http_archive(lambda params: (None, None))
+    with pytest.raises(weather_archive.ArchiveError, match="no_reply"):
+        wplans.fetch_previous_day(codes, table, str(tmp_path), silent, dt.date(2023, 5, 2))
+
+
+def after_upsert(stored, days, dates):
+    """Stored weather rows with the archive's values for ``dates``, without lineage."""
+    values = {r.date: tuple(r[c] for c in ("date", *schemas.DAILY_FIELDS)) for r in days if r.date in dates}
+    order = ["date", *[{v: k for k, v in schemas.METRIC_COLUMNS.items()}.get(c, c) for c in schemas.WEATHER_VALUE_COLUMNS]]
+    place = [("date", *schemas.DAILY_FIELDS).index(c) for c in order]
+    fetched = {date: tuple(row[i] for i in place) for date, row in values.items()}
+    kept = [fetched.get(r.date) or tuple(r[c] for c in ("date", *schemas.WEATHER_VALUE_COLUMNS)) for r in stored]
+    return kept + [row for date, row in fetched.items() if date not in {r.date for r in stored}]
+
+
+@pytest.mark.parametrize("which", ["backfill", "daily"])
+def test_fetched_days_replace_stored_ones(spark, tables_dir, which):
+    stored = tables.weather_daily(spark, tables_dir).collect()
+    days = tables.weather_archive(spark, tables_dir).collect()
+    if which == "backfill":
+        got = wplans.weather_fetch_backfill_from_tables(spark, tables_dir)
+        dates = {r.date for r in wplans.wanted_dates(wplans.backfill_chunks_from_tables(spark, tables_dir)).collect()}
+    else:
+        got = wplans.daily_weather_fetch_from_tables(spark, tables_dir, dt.date(2024, 1, 31), dt.date(2024, 2, 2))
+        dates = {dt.date(2024, 1, 30), dt.date(2024, 1, 31), dt.date(2024, 2, 1)}
+    columns = ["date", *schemas.WEATHER_VALUE_COLUMNS]
+    assert_same_rows(rows_of_spark(got, columns), after_upsert(stored, days, dates))
+    labels = {r.weather_code: r.description for r in tables.weather_codes(spark, tables_dir).collect()}
+    fetched = got.where(F.col("date").isin(list(dates)) & (F.col("ingestion_timestamp") > "2025-01-01")).collect()
+    assert fetched and all(r.weather_description == labels.get(r.weather_code, "Unknown") for r in fetched)
 
 
 def test_http_transport_reports_unreachable_archive_as_no_reply():

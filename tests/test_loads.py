@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rainfare import schemas
 from rainfare.plans import loads, models
-from rainfare.sources import tables
+from rainfare.sources import storage, tables
 from rainfare.sources.storage import TripBronzeTable
 from tests.conftest import assert_same_rows, rows_of_duck, rows_of_spark
 
@@ -21,6 +21,7 @@ def scratch() -> str:
 
 
 CASES = [
+    (loads.trip_extract_sync_from_tables, loads.TRIP_EXTRACT_SYNC_SQL),
     (loads.trip_load_rerun_from_tables, loads.TRIP_LOAD_RERUN_SQL),
     (loads.trip_load_preview_from_tables, loads.TRIP_LOAD_PREVIEW_SQL),
     (loads.trip_bronze_repartition_from_tables, loads.TRIP_BRONZE_REPARTITION_SQL),
@@ -71,6 +72,40 @@ def test_stopped_load_leaves_table_unchanged(spark, tables_dir):
     assert table.read().count() == before + done.rows
 
 
+def test_load_stopped_while_committing_stays_invisible(spark, tables_dir, monkeypatch):
+    source = tables.trip_source(spark, tables_dir)
+    table = TripBronzeTable(spark, os.path.join(scratch(), "bronze"), tables.table_path(tables_dir, "trip_bronze"))
+    before = table.read().count()
+
+    def stop(*_):
+        raise KeyboardInterrupt("stopped for the test when all files were stored")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "create_marker", stop)
+        with pytest.raises(KeyboardInterrupt):
+            loads.load_trips(source, table)
+    assert any(name.startswith("trip_start_day=") for name in os.listdir(table.path))
+    assert table.read().count() == before and table.partition_counts().count() == 0
+    done = loads.load_trips(source, table)
+    assert table.read().count() == before + done.rows
+
+
+def test_sync_brings_corrections_once(spark, tables_dir):
+    source = tables.trip_source(spark, tables_dir)
+    both = source.unionByName(tables.later_trip_source(spark, tables_dir))
+    table = TripBronzeTable(spark, os.path.join(scratch(), "bronze"), tables.table_path(tables_dir, "trip_bronze"))
+    loads.load_trips(source, table)
+    keys = {r.unique_key for r in table.read().select("unique_key").collect()}
+    first = loads.sync_trips(both, table)
+    rows = [r.unique_key for r in table.read_load(first.load_id).collect()]
+    known = sum(key is not None and key in keys for key in rows)
+    assert (first.known_keys, first.keyless) == (known, rows.count(None)) and known > 0
+    assert first.new_keys == len(rows) - known - rows.count(None) > 0
+    again = loads.sync_trips(both, table)
+    assert (again.new_keys, again.known_keys, again.keyless) == (0, 0, 0)
+    assert loads.missing_records(both, table.read()).count() == 0
+
+
 def test_edge_rows_of_the_load_window(spark):
     # Trip records made up for the test; tracts arrive as integers.
     def trip(key, start):
@@ -115,6 +150,9 @@ def test_code_table_rejects_repeats_and_nulls(spark):
     bad_type = good.withColumn("weather_code", F.concat(F.col("weather_code").cast("string"), F.lit("x")))
     with pytest.raises(ValueError):
         loads.load_code_table(spark, bad_type, target)
+    fraction = good.withColumn("weather_code", F.col("weather_code") + 0.5)
+    with pytest.raises(ValueError):
+        loads.load_code_table(spark, fraction, target)
     assert not os.path.exists(target)
     assert loads.load_code_table(spark, good, target).count() == 28
 

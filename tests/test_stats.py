@@ -95,10 +95,15 @@ def test_clusters_cover_all_days(spark, tables_dir):
     assert complete.count() < sum(r.day_count for r in rows) == wd.select("date").distinct().count()
 
 
-def test_prediction_model_reports_held_out_error(joined):
+def test_prediction_model_beats_the_mean_on_held_out_days(joined):
     rows = {r.model: r for r in stats.duration_prediction_model(joined).collect()}
     assert set(rows) == {"gradient_boosted_trees", "training_mean"}
     model, base = rows["gradient_boosted_trees"], rows["training_mean"]
     assert model.test_rows > 0 and model.train_rows > model.test_rows
-    assert model.rmse > 0 and base.rmse > 0
+    assert model.rmse < base.rmse and model.mae < base.mae
     assert joined.dropna(subset=stats.WEATHER_TERMS).count() < joined.count() == model.train_rows + model.test_rows
+
+
+def test_matched_effect_equals_sql(joined, duck):
+    df = stats.matched_weather_effect(joined)
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck, stats.MATCHED_WEATHER_EFFECT_SQL, df.columns), tolerance=1e-6)

@@ -42,9 +42,9 @@ def land(spark, paths, landing):
                 os.replace(os.path.join(p, name), os.path.join(landing, f"{os.path.basename(p)}-{name}"))
 
 
-def test_trip_stream_load_equals_batch_load(spark, tables_dir, duck):
+def test_trip_stream_load_equals_batch_load(spark, tables_dir):
     df = strips.trip_stream_load_from_tables(spark, tables_dir)
-    assert_same_rows(rows_of_spark(df), rows_of_duck(duck, loads.TRIP_LOAD_SQL, df.columns))
+    assert_same_rows(rows_of_spark(df), rows_of_spark(loads.trip_load_from_tables(spark, tables_dir)))
 
 
 def test_trip_stream_load_in_batches_with_restart(spark, tables_dir):
