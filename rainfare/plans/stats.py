@@ -287,61 +287,63 @@ def matched_weather_effect(joined: DataFrame, compared_with: str = "Clear") -> D
     )
 
 
+#: Trips without any effect that the prediction model starts from.
+PRIOR_TRIPS = 3000
+
+
 def duration_prediction_model(joined: DataFrame, seed: int = 7, test_days: int = 5) -> DataFrame:
-    """Train a gradient-boosted model of duration on weather, start time and pickup area.
+    """Train a linear model of the logarithm of duration on weather, start time and pickup area.
 
-    Missing numbers take the training mean and are marked by a feature of their
-    own; the pickup area is a category, with one value for missing. Only trips
-    without a duration are left out.
+    Start hour, weekday and pickup area are categories, with a value for missing.
+    Missing weather takes the training mean and is marked by a feature of its own.
+    Only trips without a duration are left out. Effects are held back as if
+    ``PRIOR_TRIPS`` more trips had shown none, since most categories have few trips.
 
-    The model learns the logarithm of the duration, because a few very long trips
-    would outweigh all others in a squared error; its predictions are then scaled
-    to the training mean. One day in ``test_days`` is held out whole, since the
+    The logarithm is learnt because a few very long trips would outweigh all
+    others in a squared error; predictions are then scaled to the training mean. One day in ``test_days`` is held out whole, since the
     trips of a day share their weather. Reports the held-out RMSE, MAE and R^2 of
     the model and of a constant baseline, the training mean.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import LinearRegression
 
-    numbers = [*WEATHER_TERMS, "start_hour", "day_of_week"]
+    numbers = list(WEATHER_TERMS)
+    kinds = {
+        "start_hour": start_hour(), "day_of_week": iso_weekday("trip_date"), "pickup_area": F.col("pickup_community_area"),
+    }
     held_out = F.pmod(F.xxhash64("trip_date", F.lit(seed)), F.lit(test_days)) == 0
     data = joined.select(
         "duration_minutes",
         F.log1p("duration_minutes").alias("_log"),
         held_out.alias("_held_out"),
         *[_present(name).alias(name) for name in WEATHER_TERMS],
-        start_hour().cast("double").alias("start_hour"),
-        iso_weekday("trip_date").cast("double").alias("day_of_week"),
-        F.coalesce(F.col("pickup_community_area").cast("string"), F.lit("missing")).alias("pickup_area"),
+        *[F.coalesce(kind.cast("string"), F.lit("missing")).alias(name) for name, kind in kinds.items()],
     ).dropna(subset=["duration_minutes"])
     shared_folder(joined.sparkSession)
     data = data.checkpoint(eager=True)
     train, test = data.where(~F.col("_held_out")), data.where("_held_out")
+    train_rows, test_rows = train.count(), test.count()
     means = train.agg(*[F.avg(name).alias(name) for name in numbers]).first()
 
     def filled(trips: DataFrame) -> DataFrame:
         marked = trips.withColumns({f"no_{name}": F.col(name).isNull().cast("double") for name in numbers})
         return marked.fillna({name: means[name] or 0.0 for name in numbers})
 
-    areas = StringIndexer(inputCol="pickup_area", outputCol="_area", handleInvalid="keep").fit(train)
-    features = [*numbers, *[f"no_{name}" for name in numbers], "_area"]
+    numbered, encoded = [f"_{name}" for name in kinds], [f"_is_{name}" for name in kinds]
     model = Pipeline(stages=[
-        areas,
-        VectorAssembler(inputCols=features, outputCol="_features"),
-        GBTRegressor(
-            featuresCol="_features", labelCol="_log", maxIter=20, maxDepth=3, stepSize=0.2, seed=seed,
-            maxBins=max(32, len(areas.labels) + 1),
-        ),
+        StringIndexer(inputCols=list(kinds), outputCols=numbered, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbered, outputCols=encoded),
+        VectorAssembler(inputCols=[*numbers, *[f"no_{name}" for name in numbers], *encoded], outputCol="_features"),
+        LinearRegression(featuresCol="_features", labelCol="_log", regParam=PRIOR_TRIPS / max(train_rows, 1)),
     ]).fit(filled(train))
     minutes = F.expm1("prediction")
     mean, predicted = model.transform(filled(train)).agg(F.avg("duration_minutes"), F.avg(minutes)).first()
     scored = model.transform(filled(test)).withColumn("prediction", minutes * (mean / predicted))
     baseline = test.withColumn("prediction", F.lit(mean))
     rows = []
-    train_rows, test_rows = train.count(), test.count()
-    for name, frame in (("gradient_boosted_trees", scored), ("training_mean", baseline)):
+    for name, frame in (("log_linear", scored), ("training_mean", baseline)):
         metrics = {
             m: RegressionEvaluator(labelCol="duration_minutes", predictionCol="prediction", metricName=m).evaluate(frame)
             for m in ("rmse", "mae", "r2")

@@ -126,6 +126,6 @@ def assert_same_rows(actual, expected, tolerance=1e-9, digits=6):
         assert len(ra) == len(re_)
         for va, ve in zip(ra, re_):
             if isinstance(va, float) and isinstance(ve, (float, int)) and not isinstance(ve, bool):
-                assert abs(va - ve) <= tolerance, (ra, re_)
+                assert va == ve or abs(va - ve) <= tolerance, (ra, re_)
             else:
                 assert va == ve, (ra, re_)

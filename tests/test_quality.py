@@ -58,6 +58,14 @@ def test_company_variants_keep_inner_blanks_and_fold_outer(spark):
     assert out["acme cab"].trip_count == 3
 
 
+def test_company_variants_use_full_case_folding(spark):
+    # Spellings made up for the test.
+    df = spark.createDataFrame([("Weiß Cab",), ("WEISS CAB",), ("\u2003weiss cab",), ("weiss cabs",)], "company string")
+    assert [tuple(r) for r in quality.company_name_variants(df).collect()] == [
+        ("weiss cab", ["WEISS CAB", "Weiß Cab", "\u2003weiss cab"], 3)
+    ]
+
+
 def test_checks_fail_on_injected_nulls_and_repeats(spark):
     df = spark.createDataFrame([(None,), ("a",), ("a",), ("b",)], "unique_key string")
     assert quality.null_failures(df, "t", ["unique_key"]).first().failures == 1

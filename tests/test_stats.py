@@ -97,8 +97,8 @@ def test_clusters_cover_all_days(spark, tables_dir):
 
 def test_prediction_model_beats_the_mean_on_held_out_days(joined):
     rows = {r.model: r for r in stats.duration_prediction_model(joined).collect()}
-    assert set(rows) == {"gradient_boosted_trees", "training_mean"}
-    model, base = rows["gradient_boosted_trees"], rows["training_mean"]
+    assert set(rows) == {"log_linear", "training_mean"}
+    model, base = rows["log_linear"], rows["training_mean"]
     assert model.test_rows > 0 and model.train_rows > model.test_rows
     assert model.rmse < base.rmse and model.mae < base.mae
     assert joined.dropna(subset=stats.WEATHER_TERMS).count() < joined.count() == model.train_rows + model.test_rows

@@ -153,16 +153,18 @@ def test_daily_run_lands_previous_day_and_stream_ingests_it(spark, tables_dir):
 def test_daily_stats_stream_with_non_finite_totals_and_replacements(spark, tables_dir):
     import datetime as dt
 
-    def rec(key, start, seconds, total):
+    def rec(key, start, seconds, total, miles=1.0):
         row = {c: None for c in schemas.BRONZE_COLUMNS}
-        row.update(unique_key=key, trip_start_timestamp=start, trip_seconds=seconds, trip_miles=1.0,
+        row.update(unique_key=key, trip_start_timestamp=start, trip_seconds=seconds, trip_miles=miles,
                    trip_total=total)
         return row
 
     day = dt.datetime(2023, 6, 10, 8)
     # Records made up for the test: a NaN total, then a later correction that replaces it.
     first = [rec("a", day, 600, float("nan")), rec("b", day, 300, 4.0), rec("c", day, 120, 2.0)]
-    later = [rec("a", day + dt.timedelta(hours=1), 900, 6.0), rec("c", day - dt.timedelta(hours=1), 60, 1.0)]
+    inf, second, third = float("inf"), day + dt.timedelta(days=1), day + dt.timedelta(days=2)
+    first += [rec("d", second, 60, inf, inf), rec("e", second, 60, 1.0), rec("f", third, 60, inf), rec("g", third, 60, -inf)]
+    later = [rec("g", third + dt.timedelta(hours=1), 60, 3.0), rec("a", day + dt.timedelta(hours=1), 900, 6.0), rec("c", day - dt.timedelta(hours=1), 60, 1.0)]
     work = scratch()
     landing = os.path.join(work, "landing")
     weather = models.stg_weather_from_tables(spark, tables_dir)
