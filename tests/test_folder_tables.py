@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -74,8 +75,9 @@ def test_one_day_is_read_from_its_partition(spark, small_dir, tmp_path):
     day = table.partition_counts().orderBy("partition_day").first()
     rows = table.read_day(str(day.partition_day))
     assert rows.count() == day.row_count
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(trip_start_day" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = table.read_day(str(day.partition_day))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(trip_start_day#\d+ = ", plan)
 
 
 def test_very_long_chunks_end_with_the_request(spark):
