@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,42 +111,56 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ANCHORS.split()[::2])
 
 
+def _found(batch: pa.RecordBatch, rows: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
+    """Some rows of a batch, with the range of their context where it is repeated."""
+    part = batch.take(pa.array(rows))
+    at, size = part.column("at").to_numpy(), part.column("size").to_numpy()
+    low = np.where(repeated, np.maximum(at - SPAN + 1, 0), -1)
+    high = np.where(repeated, np.minimum(at + LENGTH, size), -1)
+    columns = [part.column(name) for name in ("anchor", "doc_id", "text_hash", "at")]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(low), pa.array(high)], FOUND.split()[::2])
+
+
 def _repeated_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read anchors in order of hash and place; yield what is repeated, and what needs comparing.
+    """Read anchors in order of hash, context and place; yield what is repeated, and what needs comparing.
 
     A repeated context comes as its range. The first occurrences of different
-    contexts with one anchor come without a range. Only these are kept in
-    memory, and only for the anchor that is being read.
+    contexts with one anchor come without a range. So do those of an anchor that
+    may go on in another task, which makes any split of the order right: the
+    comparison finds out whether they repeat something.
     """
-    held = None
-    for batch in (*batches, None):
-        last = batch is None
-        table = pa.Table.from_batches([b for b in (held, batch) if b is not None]) if held or batch else None
-        if table is None or not len(table):
+    before, alone = None, None
+    # Contexts of the anchor being read; the first anchor may have had others before.
+    contexts = 2
+    for batch in batches:
+        n = len(batch)
+        if not n:
             continue
-        table = table.combine_chunks()
-        anchor, context, text_hash, at, size = (
-            table[name].to_numpy() for name in ("anchor", "context", "text_hash", "at", "size")
-        )
-        n = len(anchor)
-        order = np.lexsort((np.arange(n), context, anchor))
-        same = np.zeros(n, bool)
-        same[order[1:]] = (anchor[order[1:]] == anchor[order[:-1]]) & (context[order[1:]] == context[order[:-1]])
-        first = ~same
+        keys = [pc.fill_null(batch.column(name), -(2**63)).to_numpy() for name in ("anchor", "context", "doc_id", "text_hash", "at")]
+        differs = []
+        for place, key in enumerate(keys):
+            differs.append(np.append(before is not None and key[0] != before[place], key[1:] != key[:-1]))
+        new_anchor = differs[0]
+        first = new_anchor | differs[1]
+        first[0] |= before is None
         # Rows that repeat a document stand next to each other and are no repetition.
-        doc = table["doc_id"].to_pandas().fillna(-(2**63)).to_numpy()
-        twin = np.zeros(n, bool)
-        twin[1:] = (anchor[1:] == anchor[:-1]) & (doc[1:] == doc[:-1]) & (text_hash[1:] == text_hash[:-1]) & (at[1:] == at[:-1])
-        group = np.cumsum(np.concatenate([[True], anchor[1:] != anchor[:-1]])) - 1
-        several = np.bincount(group, weights=first)[group] > 1
-        open_end = (anchor == anchor[-1]) & (not last)
-        held = table.filter(pa.array(first & open_end)).combine_chunks().to_batches()[0] if open_end.any() else None
-        chosen = np.flatnonzero((same & ~twin) | (first & several & ~open_end))
-        low = np.where(same, np.maximum(at - SPAN + 1, 0), -1)[chosen]
-        high = np.where(same, np.minimum(at + LENGTH, size), -1)[chosen]
-        part = table.take(pa.array(chosen))
-        columns = [part[name].combine_chunks() for name in ("anchor", "doc_id", "text_hash", "at")]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(low), pa.array(high)], FOUND.split()[::2])
+        repeated = ~first & (differs[2] | differs[3] | differs[4])
+        before = [key[-1] for key in keys]
+        run = np.cumsum(new_anchor)
+        counts = np.bincount(run, weights=first)
+        counts[0] += contexts
+        several = first & (counts[run] > 1)
+        if alone is not None and counts[0] > 1:
+            yield _found(alone, np.zeros(1, int), np.zeros(1, bool))
+        if run[-1] or counts[0] > 1:
+            alone = None
+        if run[-1] and counts[-1] == 1:
+            alone = batch.slice(np.flatnonzero(new_anchor)[-1], 1)
+        contexts = counts[-1]
+        rows = np.flatnonzero(repeated | several)
+        yield _found(batch, rows, repeated[rows])
+    if alone is not None:
+        yield _found(alone, np.zeros(1, int), np.zeros(1, bool))
 
 
 CONTEXTS = "anchor bigint, doc_id bigint, text_hash bigint, at bigint, low bigint, piece binary"
@@ -172,44 +187,68 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+class SeenKeys:
+    """A growing set of hashes in sorted runs, each at least twice as long as the next."""
+
+    def __init__(self):
+        self.runs: list[np.ndarray] = []
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(keys), bool)
+        for run in self.runs:
+            found |= run[np.minimum(np.searchsorted(run, keys), len(run) - 1)] == keys
+        return found
+
+    def add(self, keys: np.ndarray) -> None:
+        """Add different keys that the set doesn't hold."""
+        if len(keys):
+            self.runs.append(np.sort(keys))
+        while len(self.runs) > 1 and len(self.runs[-2]) < 2 * len(self.runs[-1]):
+            last = self.runs.pop()
+            self.runs[-1] = np.sort(np.concatenate([self.runs[-1], last]), kind="stable")
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read contexts in order of anchor and place; yield where strings of one were in an earlier one.
 
     In memory are the strings' hashes for the anchor that is being read.
     """
-    current, seen, previous = None, np.empty(0, np.uint64), None
+    current, seen, previous = None, SeenKeys(), None
     for batch in batches:
-        rows, starts, keys = [], [], []
-        places = list(zip(*(batch.column(n).to_pylist() for n in ("anchor", "doc_id", "text_hash", "at", "low"))))
-        for row, (place, piece) in enumerate(zip(places, batch.column("piece"))):
-            if place == previous:
-                continue
-            previous = place
-            piece = piece.as_py()
-            start = np.arange(len(piece) - LENGTH + 1)
-            # Equal strings count only at the same distance from the anchor.
-            distance = (place[3] - place[4] - start + 1).astype(np.uint64)
-            key = RangeHashes(piece).of(start, start + LENGTH) ^ (distance * np.uint64(_BASE))
-            rows.append(np.full(len(start), row))
-            starts.append(start + place[4])
-            keys.append(key ^ (np.array(place[0]).astype(np.int64).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)))
-        if not rows:
+        places = list(zip(*(batch.column(n).to_pylist() for n in ("anchor", "doc_id", "text_hash", "at"))))
+        # Rows that repeat a document stand next to each other and are no repetition.
+        new = [row for row, place in enumerate(places) if place != (places[row - 1] if row else previous)]
+        previous = places[-1] if places else previous
+        chosen = batch.take(pa.array(new, pa.int64()))
+        anchors_, at, low = (chosen.column(name).to_numpy() for name in ("anchor", "at", "low"))
+        pieces = chosen.column("piece").to_pylist()
+        sizes = np.array([len(piece) for piece in pieces], np.int64)
+        counts = np.maximum(sizes - LENGTH + 1, 0)
+        if not counts.sum():
             continue
-        row, start, key = map(np.concatenate, (rows, starts, keys))
-        anchor = batch.column("anchor").to_numpy()[row]
+        row = np.repeat(np.arange(len(pieces)), counts)
+        start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        joined = start + np.repeat(np.cumsum(sizes) - sizes, counts)
+        start += low[row]
+        anchor = anchors_[row]
+        # Equal strings count only at the same distance from the anchor.
+        distance = (at[row] - start + 1).astype(np.uint64)
+        key = RangeHashes(b"".join(pieces)).of(joined, joined + LENGTH) ^ (distance * np.uint64(_BASE))
+        key ^= anchor.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
         _, first = np.unique(key, return_index=True)
         repeated = np.ones(len(key), bool)
         repeated[first] = False
         if anchor[0] == current:
-            repeated |= (anchor == current) & np.isin(key, seen)
-        earlier = seen if anchor[-1] == current else seen[:0]
-        current = anchor[-1]
-        seen = np.union1d(earlier, key[anchor == current])
+            continued = np.flatnonzero(anchor == current)
+            repeated[continued] |= seen.holds(key[continued])
+        if anchor[-1] != current:
+            current, seen = anchor[-1], SeenKeys()
+        seen.add(key[(anchor == current) & ~repeated])
         row, start = row[repeated], start[repeated]
         begins = np.ones(len(row), bool)
         begins[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
         ends = np.append(begins[1:], True) if len(row) else begins
-        ids = [batch.column(name).take(pa.array(row[begins])) for name in ("doc_id", "text_hash")]
+        ids = [chosen.column(name).take(pa.array(row[begins])) for name in ("doc_id", "text_hash")]
         yield pa.RecordBatch.from_arrays(
             [*ids, pa.array(start[begins]), pa.array(start[ends] + LENGTH)], RANGES.split()[::2]
         )
@@ -223,7 +262,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     prepare_workers(docs.sparkSession)
     texts = identified(docs, text_bytes().alias("text"))
     in_order = ["anchor", F.col("doc_id").asc_nulls_first(), "text_hash", "at"]
-    placed = texts.mapInArrow(_anchored, ANCHORS).repartition("anchor").sortWithinPartitions(*in_order)
+    places = stored(texts.mapInArrow(_anchored, ANCHORS), "anchors")
+    # Ranges of the whole order split even a passage that very many documents share.
+    order = ["anchor", "context", "doc_id", "text_hash", "at"]
+    placed = places.repartitionByRange(*order).sortWithinPartitions(*order)
     found = stored(placed.mapInArrow(_repeated_contexts, FOUND), "repeated-contexts")
     whole = found.where(F.col("low") >= 0).select("doc_id", "text_hash", "low", "high")
     wanted = found.where(F.col("low") < 0).groupBy("doc_id", "text_hash").agg(

@@ -42,6 +42,22 @@ def test_edges_and_periodic_texts(spark, documents, tmp_path):
     assert actual == brute(dict(enumerate(texts)))
 
 
+def test_any_split_of_the_order_is_right(spark, documents, tmp_path):
+    """Made-up texts that mostly share one passage, over so many tasks that it spans several."""
+    rng = random.Random(6)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(220))
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(60))) + passage[rng.randrange(3) :] for _ in range(300)]
+    documents(list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    for name, value in (("spark.sql.shuffle.partitions", "40"), ("spark.sql.adaptive.enabled", "false")):
+        spark.conf.set(name, value)
+    try:
+        actual = {tuple(r) for r in repeats.repeated_passages_from_tables(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert actual == brute(dict(enumerate(texts)))
+
+
 def test_odd_rows(documents):
     text = "".join(map(str, range(100)))
     docs = documents([(1, text), (1, text), (None, text), (2, text)], {"low": 1, "ranges": 2, "at": 3})
