@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.columns import duration_minutes
+from rainfare.operators import joins
 from rainfare.plans import models
 
 
@@ -29,7 +30,37 @@ def taxi_daily_activity(staged: DataFrame) -> DataFrame:
     )
 
 
-def taxi_shift_sessions(staged: DataFrame, gap_hours: float = 6.0, bucket_seconds: int = 3600) -> DataFrame:
+def taxi_shift_sessions(staged: DataFrame, gap_hours: float = 6.0) -> DataFrame:
+    """Each taxi's shifts: first and last start, trips and seconds driven."""
+    return _shifts(staged, F.lit(0.0), gap_hours).drop("end_second", "takings")
+
+
+def shift_earnings_by_category(staged: DataFrame, staged_weather: DataFrame) -> DataFrame:
+    """What taxis take in per hour on shift, and the share of it spent driving, by weather.
+
+    A shift lasts until its last trip is over and has the weather of the day it
+    began. Shifts on a day with two weather rows count under each. Trips without
+    a taxi are no shifts; a total that is missing or NaN adds nothing.
+    """
+    paid = F.when(~F.isnan("trip_total"), F.col("trip_total"))
+    shifts = _shifts(staged.where(F.col("taxi_id").isNotNull()), paid).select(
+        F.to_date("first_start").alias("trip_date"),
+        (F.col("end_second") - epoch_seconds("first_start")).alias("seconds"),
+        "total_seconds",
+        "takings",
+    )
+    hours, takings = F.sum("seconds") / 3600, F.sum("takings")
+    return joins.daily_enrich_join(shifts, staged_weather.select("date", "weather_category")).groupBy("weather_category").agg(
+        F.count(F.lit(1)).alias("shift_count"),
+        hours.alias("shift_hours"),
+        (F.sum("total_seconds") / 3600).alias("ride_hours"),
+        takings.alias("takings"),
+        (takings / hours).alias("takings_per_hour"),
+        (F.sum("total_seconds") / F.sum("seconds")).alias("ride_share"),
+    )
+
+
+def _shifts(staged: DataFrame, paid: Column, gap_hours: float = 6.0, bucket_seconds: int = 3600) -> DataFrame:
     """Split each taxi's trips into shifts at gaps of more than ``gap_hours`` between starts.
 
     A shift boundary depends only on the previous start. Trips are first cut
@@ -42,6 +73,7 @@ def taxi_shift_sessions(staged: DataFrame, gap_hours: float = 6.0, bucket_second
         "taxi_id",
         "trip_start_timestamp",
         "trip_seconds",
+        paid.alias("_paid"),
         epoch_seconds("trip_start_timestamp").alias("_s"),
     ).withColumn("_b", F.floor(F.col("_s") / F.lit(bucket_seconds)))
     cell = Window.partitionBy("taxi_id", "_b").orderBy("_s")
@@ -55,6 +87,8 @@ def taxi_shift_sessions(staged: DataFrame, gap_hours: float = 6.0, bucket_second
         F.max("trip_start_timestamp").alias("last_start"),
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("trip_seconds").alias("total_seconds"),
+        F.max(F.col("_s") + F.col("trip_seconds")).alias("end_second"),
+        F.sum("_paid").alias("takings"),
     )
     per_taxi = Window.partitionBy("taxi_id").orderBy("_first")
     prev_last = F.lag("_last").over(per_taxi)
@@ -66,6 +100,8 @@ def taxi_shift_sessions(staged: DataFrame, gap_hours: float = 6.0, bucket_second
         F.max("last_start").alias("last_start"),
         F.sum("trip_count").cast("long").alias("trip_count"),
         F.sum("total_seconds").cast("long").alias("total_seconds"),
+        F.max("end_second").alias("end_second"),
+        F.coalesce(F.sum("takings"), F.lit(0.0)).alias("takings"),
     )
 
 
@@ -200,6 +236,10 @@ def taxi_daily_activity_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     return taxi_daily_activity(_staged(spark, tables_dir))
 
 
+def shift_earnings_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shift_earnings_by_category(_staged(spark, tables_dir), models.stg_weather_from_tables(spark, tables_dir))
+
+
 def taxi_shift_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taxi_shift_sessions(_staged(spark, tables_dir))
 
@@ -256,6 +296,21 @@ SELECT taxi_id, shift_no, min(trip_start_timestamp) AS first_start,
 FROM n GROUP BY 1, 2
 """
 
+SHIFT_EARNINGS_BY_CATEGORY_SQL = f"""{_STG},
+o AS (SELECT *, lag(trip_start_timestamp) OVER (PARTITION BY taxi_id ORDER BY trip_start_timestamp) AS prev
+      FROM t WHERE taxi_id IS NOT NULL),
+n AS (SELECT *, sum(CASE WHEN prev IS NULL OR date_diff('second', prev, trip_start_timestamp) > 21600 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY taxi_id ORDER BY trip_start_timestamp ROWS UNBOUNDED PRECEDING) AS shift_no FROM o),
+s AS (SELECT CAST(min(trip_start_timestamp) AS DATE) AS day, sum(trip_seconds) / 3600 AS ride,
+             date_diff('second', min(trip_start_timestamp),
+                       max(trip_start_timestamp + to_seconds(trip_seconds))) / 3600 AS hours,
+             coalesce(sum(trip_total) FILTER (WHERE NOT isnan(trip_total)), 0) AS paid
+      FROM n GROUP BY taxi_id, shift_no)
+SELECT weather_category, count(*) AS shift_count, sum(hours) AS shift_hours, sum(ride) AS ride_hours, sum(paid) AS takings,
+       sum(paid) / sum(hours) AS takings_per_hour, sum(ride) / sum(hours) AS ride_share
+FROM s LEFT JOIN stg_weather w ON w.date = s.day GROUP BY 1
+"""
+
 OVERLAPPING_TAXI_TRIPS_SQL = f"""{_STG},
 i AS (SELECT taxi_id, unique_key, trip_start_timestamp AS s,
              trip_start_timestamp + to_seconds(trip_seconds) AS e FROM t WHERE taxi_id IS NOT NULL)

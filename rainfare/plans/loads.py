@@ -218,6 +218,10 @@ def read_code_csv(spark: SparkSession, path: str) -> DataFrame:
 BUILT_TABLES = ["stg_taxi_trips", "stg_weather", "taxi_weather_joined", "agg_trip_duration_by_weather"]
 
 
+class ChecksFailed(RuntimeError):
+    """A build was not published because of its quality checks."""
+
+
 @dataclass
 class BuildResult:
     build_id: str
@@ -246,6 +250,8 @@ def build_models(
     weather_daily: DataFrame,
     codes: DataFrame,
     out_dir: str,
+    ties: list[str] = trips.TIE_COLUMNS,
+    checks_must_pass: bool = False,
 ) -> BuildResult:
     """Rebuild the staged, joined and aggregated tables, then run the quality checks.
 
@@ -254,6 +260,10 @@ def build_models(
     becomes current only when a marker is created after the last write; a
     failed build leaves the previous one current and readable. Keys whose
     newest record fails validation are written beside the staged trips.
+
+    ``ties`` tells apart records of a key that share the latest start (see
+    ``operators.trips.latest_per_key``). With ``checks_must_pass``, a build with
+    failed checks raises ``ChecksFailed`` and never becomes current.
     """
     out_dir = out_dir.rstrip("/")
     build_id = new_load_id()
@@ -261,7 +271,7 @@ def build_models(
     counts = {}
     # Newest record per key once (the widest shuffle of the build); staged trips and the
     # quarantine are its valid and invalid parts. Lost cached blocks are recomputed.
-    newest = trips.latest_per_key(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    newest = trips.latest_per_key(bronze, ties=ties).persist(StorageLevel.MEMORY_AND_DISK)
     staged = trips.staging_projection(trips.valid_trip_filter(newest))
     counts["stg_taxi_trips"] = write_counted(staged, f"{folder}/stg_taxi_trips")
     write_counted(quality.quarantined(newest), f"{folder}/trip_quarantine")
@@ -286,8 +296,13 @@ def build_models(
         "agg_trip_duration_by_weather": agg,
     }
     write_counted(quality.quality_report(relations), f"{folder}/quality_report")
+    report = spark.read.parquet(f"{folder}/quality_report")
+    failed = [f"{r.relation}.{r.column_name} {r.check_name}" for r in report.where("NOT passed").collect()]  # 13 at most
+    log.info("Model build: %d of %d checks passed", len(quality.CHECKS) - len(failed), len(quality.CHECKS))
+    if failed and checks_must_pass:
+        raise ChecksFailed(f"not published, since checks failed: {', '.join(sorted(failed))}")
     create_marker(spark, f"{out_dir}/_builds/{build_id}.done")
-    return BuildResult(build_id, counts, agg, spark.read.parquet(f"{folder}/quality_report"))
+    return BuildResult(build_id, counts, agg, report)
 
 
 # ---- from stored tables -------------------------------------------------------------

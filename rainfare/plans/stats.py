@@ -287,6 +287,54 @@ def matched_weather_effect(joined: DataFrame, compared_with: str = "Clear") -> D
     )
 
 
+def area_demand_forecast(staged: DataFrame, staged_weather: DataFrame, recent_weeks: int = 8) -> DataFrame:
+    """Trips starting in each pickup area in each hour of the last week: forecast and actual.
+
+    Few areas have many trips in one hour of the week, so an area's own past at
+    that hour says little. Its recent number of trips a week is spread over the
+    week as all trips of the city are, and scaled by how busy days of that
+    weather category are; categories with few days count as average ones.
+    """
+    hour = F.date_trunc("hour", F.col("trip_start_timestamp")).cast("timestamp_ntz").alias("hour_start")
+    counts = staged.groupBy("pickup_community_area", "trip_date", hour).agg(F.count(F.lit(1)).alias("n"))
+    shared_folder(staged.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    last = F.broadcast(counts.agg(F.max("trip_date").alias("last_day"), F.min("trip_date").alias("first_day")))  # one row
+    dated = counts.crossJoin(last).withColumn("age", F.datediff("last_day", "trip_date"))
+    past, week = dated.where("age >= 7"), dated.where("age < 7")
+
+    of_week = (F.weekday("hour_start") * 24 + F.hour("hour_start")).alias("hour_of_week")
+    profile = past.groupBy(of_week).agg(F.sum("n").alias("n"))
+    profile = profile.crossJoin(F.broadcast(past.agg(F.sum("n").alias("all")))).select("hour_of_week", (F.col("n") / F.col("all")).alias("part"))
+    weeks = F.least(F.lit(float(recent_weeks)), F.greatest(F.lit(1.0), (F.datediff("last_day", "first_day") - 6) / 7))
+    recent = past.where(F.col("age") < 7 * (recent_weeks + 1))
+    weekly = recent.groupBy("pickup_community_area").agg((F.sum("n") / F.max(weeks)).alias("weekly"))
+
+    kind = staged_weather.groupBy("date").agg(F.min("weather_category").alias("kind"))
+    days = past.groupBy(F.col("trip_date").alias("date")).agg(F.sum("n").alias("n"))
+    mean = F.broadcast(days.agg(F.avg("n").alias("mean")))
+    busy = days.crossJoin(mean).join(kind, "date").groupBy("kind").agg(
+        ((F.sum(F.col("n") / F.col("mean")) + 20) / (F.count("n") + 20)).alias("busy")
+    )
+    hours = F.sequence(F.date_sub("last_day", 6).cast("timestamp_ntz"), F.date_add("last_day", 1).cast("timestamp_ntz"), F.expr("INTERVAL 1 HOUR"))
+    # An area has 168 rows; the last hour of the sequence belongs to the next day.
+    grid = counts.select("pickup_community_area").distinct().crossJoin(last)
+    grid = grid.select("pickup_community_area", F.explode(F.slice(hours, 1, 168)).alias("hour_start"))
+    grid = grid.withColumns({"date": F.to_date("hour_start"), "hour_of_week": F.weekday("hour_start") * 24 + F.hour("hour_start")})
+    actual = week.select(F.col("pickup_community_area").alias("_area"), F.col("hour_start").alias("_hour"), "n")
+    same = grid["pickup_community_area"].eqNullSafe(actual["_area"]) & (grid["hour_start"] == actual["_hour"])
+    weekly = weekly.withColumnRenamed("pickup_community_area", "_of")
+    out = grid.join(actual, same, "left").join(weekly, F.col("pickup_community_area").eqNullSafe(F.col("_of")), "left")
+    out = out.join(profile, "hour_of_week", "left").join(kind, "date", "left").join(busy, "kind", "left")
+    expected = F.coalesce("weekly", F.lit(0.0)) * F.coalesce("part", F.lit(0.0)) * F.coalesce("busy", F.lit(1.0))
+    return out.select(
+        "pickup_community_area",
+        "hour_start",
+        F.coalesce("n", F.lit(0)).cast("long").alias("actual_trips"),
+        expected.alias("forecast_trips"),
+    )
+
+
 #: Trips without any effect that the prediction model starts from.
 PRIOR_TRIPS = 3000
 
@@ -363,6 +411,11 @@ def matched_weather_effect_from_tables(spark: SparkSession, tables_dir: str) ->
     return matched_weather_effect(_joined(spark, tables_dir))
 
 
+def area_demand_forecast_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = models.stg_taxi_trips_from_tables(spark, tables_dir)
+    return area_demand_forecast(staged, models.stg_weather_from_tables(spark, tables_dir))
+
+
 def approx_duration_quantiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_duration_quantiles(_joined(spark, tables_dir))
 

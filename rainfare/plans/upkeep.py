@@ -1,11 +1,11 @@
-"""Upkeep of a running project: the report after a load, views for readers, and the first setup."""
+"""Upkeep of a project: first setup, updates, the report after a load, checked publishing, views for readers."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare import schemas
@@ -14,7 +14,14 @@ from rainfare.operators import trips
 from rainfare.plans import loads, models, weather
 from rainfare.session import run_folder
 from rainfare.sources import tables, weather_archive
-from rainfare.sources.storage import DailyReportTable, TripBronzeTable, WeatherTable, create_marker, path_exists
+from rainfare.sources.storage import (
+    DailyReportTable,
+    TripBronzeTable,
+    WeatherTable,
+    create_marker,
+    new_load_id,
+    path_exists,
+)
 
 log = logging.getLogger(__name__)
 
@@ -200,3 +207,93 @@ def full_setup_run_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     archive = weather_archive.table_archive(tables.weather_archive(spark, tables_dir))
     source, codes = tables.trip_source(spark, tables_dir), tables.weather_codes(spark, tables_dir)
     return set_up_project(spark, run_folder(spark, "setup"), source, codes, archive).report
+
+
+# ---- publishing only what passes the checks --------------------------------------------
+
+
+def set_aside(bronze: DataFrame, weather_daily: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the bronze rows that would fail a check to ``folder``, each with that check; return the others.
+
+    These are trips without a key and, of weather rows that share a date, all but
+    the one loaded last. Repeated trip keys stay: staging settles them.
+    """
+    bronze.where(F.col("unique_key").isNull()).withColumn("failed_check", F.lit("unique_key not_null")).write.parquet(
+        f"{folder}/trip_bronze"
+    )
+    latest = Window.partitionBy("date").orderBy(F.desc("ingestion_timestamp"), *weather_daily.drop("date", "ingestion_timestamp").columns)
+    ranked = weather_daily.withColumn("_rank", F.row_number().over(latest)).checkpoint(eager=True)
+    ranked.where("_rank > 1").drop("_rank").withColumn("failed_check", F.lit("date unique")).write.parquet(
+        f"{folder}/weather_daily"
+    )
+    return bronze.where(F.col("unique_key").isNotNull()), ranked.where("_rank = 1").drop("_rank")
+
+
+def publish_checked(
+    bronze: DataFrame, weather_daily: DataFrame, codes: DataFrame, out_dir: str, aside_dir: str
+) -> loads.BuildResult:
+    """Build all tables from the rows that pass, and publish them together if all checks pass.
+
+    Otherwise ``loads.ChecksFailed`` is raised and the earlier tables stay published.
+    """
+    kept_trips, kept_weather = set_aside(bronze, weather_daily, f"{aside_dir.rstrip('/')}/set-aside-{new_load_id()}")
+    return loads.build_models(bronze.sparkSession, kept_trips, kept_weather, codes, out_dir, checks_must_pass=True)
+
+
+def checked_report_publish_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the tables of the stored bronze data; return the published daily report."""
+    folder = run_folder(spark, "checked-publish")
+    publish_checked(
+        tables.trip_bronze(spark, tables_dir),
+        tables.weather_daily(spark, tables_dir),
+        tables.weather_codes(spark, tables_dir),
+        f"{folder}/models",
+        folder,
+    )
+    return loads.read_built(spark, f"{folder}/models", "agg_trip_duration_by_weather")
+
+
+# ---- bringing a running project up to date ---------------------------------------------
+
+
+def update_project(
+    source: DataFrame,
+    trip_table: TripBronzeTable,
+    weather_table: WeatherTable,
+    codes: DataFrame,
+    folder: str,
+    archive: weather_archive.Archive | None = None,
+    weather_from: str = "2023-06-01",
+    weather_to: str = "2023-12-31",
+) -> loads.BuildResult:
+    """Take in the source's records that the table lacks, fetch the weather again, rebuild and check all tables.
+
+    Where records of a key share the latest start, one that this run appended
+    wins, so that corrections count.
+    """
+    spark = trip_table.spark
+    request = spark.createDataFrame([(0, weather_from, weather_to)], "request_id long, start_date string, end_date string")
+    request = request.select(
+        "request_id", F.to_date("start_date").alias("start_date"), F.to_date("end_date").alias("end_date"),
+        F.lit(schemas.DEFAULT_CHUNK_DAYS).alias("chunk_days"),
+    )
+    weather.fetch_and_backfill(request, codes, weather_table, folder, archive)
+    synced = loads.sync_trips(source, trip_table)
+    added = trip_table.read_load(synced.load_id).withColumn("_age", F.lit(0))
+    bronze = trip_table.read(exclude_load=synced.load_id).withColumn("_age", F.lit(1)).unionByName(added)
+    return loads.build_models(
+        spark, bronze, weather_table.read(), codes, f"{folder}/models", ties=["_age", *trips.TIE_COLUMNS]
+    )
+
+
+def project_update_run_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load taxi_trips into trip_bronze, then update the project with the later extract; return the daily report."""
+    folder = run_folder(spark, "project-update")
+    trip_table = TripBronzeTable(spark, f"{folder}/trip_bronze", seed_path=tables.table_path(tables_dir, "trip_bronze"))
+    source = tables.trip_source(spark, tables_dir)
+    loads.load_trips(source, trip_table)
+    weather_table = WeatherTable(spark, f"{folder}/weather_daily")
+    weather_table.create(tables.weather_daily(spark, tables_dir))
+    both = source.unionByName(tables.later_trip_source(spark, tables_dir))
+    archive = weather_archive.table_archive(tables.weather_archive(spark, tables_dir))
+    return update_project(both, trip_table, weather_table, tables.weather_codes(spark, tables_dir), folder, archive).flagship

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare import schemas
-from rainfare.functions.columns import null_safe_differs, previous_day
+from rainfare.functions.columns import ceil_band, null_safe_differs, previous_day
 from rainfare.operators import weather
 from rainfare.plans import models, quality
 from rainfare.session import run_folder
@@ -204,6 +204,31 @@ def weather_revision_history(flattened: DataFrame) -> DataFrame:
     )
 
 
+def weather_revision_effect(staged_trips: DataFrame, flattened: DataFrame, width_mm: float = 5.0) -> DataFrame:
+    """Trips and their mean minutes by precipitation band, by each day's first and by its newest fetch.
+
+    Trips on days never fetched are left out. Trips are added up by day first, so
+    only one row for each day meets the weather.
+    """
+    fetch = F.struct("fetched_at", "payload_id")
+    days = flattened.groupBy("date").agg(
+        F.min_by("precipitation_sum_mm", fetch).alias("first"), F.max_by("precipitation_sum_mm", fetch).alias("newest")
+    )
+    per_day = staged_trips.groupBy("trip_date").agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_seconds").alias("seconds"))
+    known = per_day.join(days, per_day["trip_date"] == days["date"])
+    sides = F.explode(F.array(*[F.struct(F.lit(s).alias("side"), ceil_band(s, width_mm).alias("precip_band")) for s in ("first", "newest")]))
+    by_side = known.select("trips", "seconds", sides.alias("at")).select("trips", "seconds", "at.*")
+
+    def total(column: str, side: str) -> Column:
+        return F.sum(F.when(F.col("side") == side, F.col(column)))
+
+    figures = []
+    for side in ("first", "newest"):
+        figures.append(F.coalesce(total("trips", side), F.lit(0)).alias(f"trips_{side}"))
+        figures.append((total("seconds", side) / 60 / total("trips", side)).alias(f"minutes_{side}"))
+    return by_side.groupBy("precip_band").agg(*figures)
+
+
 def weather_changed_days(weather_daily: DataFrame, flattened: DataFrame) -> DataFrame:
     """Stored rows that differ from their day's newest fetch, and fetched days never stored."""
     newest = weather.newest_per_date(flattened).select(
@@ -318,6 +343,10 @@ def weather_revision_history_from_tables(spark: SparkSession, tables_dir: str) -
     return weather_revision_history(_flat(spark, tables_dir))
 
 
+def weather_revision_effect_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_revision_effect(models.stg_taxi_trips_from_tables(spark, tables_dir), _flat(spark, tables_dir))
+
+
 def weather_changed_days_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_changed_days(tables.weather_daily(spark, tables_dir), _flat(spark, tables_dir))
 
@@ -419,3 +448,15 @@ UNION ALL
 SELECT b.date, """ + ", ".join(f"b.{c}" for c in schemas.WEATHER_COLUMNS[1:12]) + """
 FROM b WHERE b.date NOT IN (SELECT date FROM weather_daily)
 """
+
+WEATHER_REVISION_EFFECT_SQL = f"""WITH f AS ({WEATHER_PAYLOAD_FLATTEN_SQL}),
+d AS (SELECT DISTINCT date,
+             first_value(precipitation_sum_mm) OVER (PARTITION BY date ORDER BY fetched_at, payload_id) AS a,
+             first_value(precipitation_sum_mm) OVER (PARTITION BY date ORDER BY fetched_at DESC, payload_id DESC) AS b FROM f),
+t AS (SELECT trip_seconds / 60 AS m, CASE WHEN a = 0 THEN 0 ELSE CAST(ceil(a / 5.0) AS BIGINT) END AS first_band,
+             CASE WHEN b = 0 THEN 0 ELSE CAST(ceil(b / 5.0) AS BIGINT) END AS newest_band
+      FROM stg_taxi_trips JOIN d ON d.date = trip_date),
+u AS (SELECT first_band AS precip_band, m AS x, NULL AS y FROM t UNION ALL SELECT newest_band, NULL, m FROM t)
+SELECT precip_band, count(x) AS trips_first, avg(x) AS minutes_first, count(y) AS trips_newest, avg(y) AS minutes_newest
+FROM u GROUP BY 1
+"""

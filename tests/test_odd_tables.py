@@ -40,6 +40,8 @@ CASES = [
     (fleet.duration_percentiles_by_day_from_tables, fleet.DURATION_PERCENTILES_BY_DAY_SQL, 1e-9),
     (fleet.trip_duration_anomalies_from_tables, fleet.TRIP_DURATION_ANOMALIES_SQL, 1e-9),
     (fleet.heavy_hitter_taxis_from_tables, fleet.HEAVY_HITTER_TAXIS_SQL, 1e-9),
+    (fleet.shift_earnings_by_category_from_tables, fleet.SHIFT_EARNINGS_BY_CATEGORY_SQL, 1e-5),
+    (weather.weather_revision_effect_from_tables, weather.WEATHER_REVISION_EFFECT_SQL, 1e-6),
     (loads.trip_extract_sync_from_tables, loads.TRIP_EXTRACT_SYNC_SQL, 1e-9),
     (stats.matched_weather_effect_from_tables, stats.MATCHED_WEATHER_EFFECT_SQL, 1e-6),
     (loads.trip_load_rerun_from_tables, loads.TRIP_LOAD_RERUN_SQL, 1e-9),

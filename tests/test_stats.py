@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +110,18 @@ def test_prediction_model_beats_the_mean_on_held_out_days(joined):
 def test_matched_effect_equals_sql(joined, duck):
     df = stats.matched_weather_effect(joined)
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck, stats.MATCHED_WEATHER_EFFECT_SQL, df.columns), tolerance=1e-6)
+
+
+def test_demand_forecast_beats_the_last_four_weeks(spark, tables_dir):
+    rows = stats.area_demand_forecast_from_tables(spark, tables_dir).collect()
+    trips = models.stg_taxi_trips_from_tables(spark, tables_dir).select("pickup_community_area", "trip_start_timestamp").collect()
+    hours = Counter((area, start.replace(minute=0)) for area, start in trips)
+    assert len(rows) == 168 * len({area for area, _ in trips})
+    assert all(r.actual_trips == hours[r.pickup_community_area, r.hour_start] and r.forecast_trips >= 0 for r in rows)
+    last = max(start for _, start in trips).date()
+    assert {r.hour_start.date() for r in rows} == {last - dt.timedelta(d) for d in range(7)}
+
+    def plain(r):
+        return sum(hours[r.pickup_community_area, r.hour_start - dt.timedelta(weeks=w)] for w in range(1, 5)) / 4
+
+    assert sum((r.forecast_trips - r.actual_trips) ** 2 for r in rows) < sum((plain(r) - r.actual_trips) ** 2 for r in rows)

@@ -143,3 +143,46 @@ def test_batches_are_counted_once(spark, small_dir, tmp_path):
     run()
     assert [tuple(r) for r in strips.batch_counts(spark, f"{tmp_path}/log").collect()] == [(1, *counts[1])]
     assert strips.stream_loaded_rows(table).count() == counts[1][1]
+
+
+def test_only_checked_tables_are_published(spark, tables_dir, tmp_path):
+    bronze, codes = tables.trip_bronze(spark, tables_dir), tables.weather_codes(spark, tables_dir)
+    daily = tables.weather_daily(spark, tables_dir)
+    out = f"{tmp_path}/models"
+    first = upkeep.publish_checked(bronze, daily, codes, out, str(tmp_path))
+    assert first.quality.where("NOT passed").count() == 0
+    aside = next(name for name in os.listdir(tmp_path) if name.startswith("set-aside"))
+    keyless = spark.read.parquet(f"{tmp_path}/{aside}/trip_bronze")
+    assert keyless.count() == bronze.where("unique_key IS NULL").count() > 0
+    repeated = spark.read.parquet(f"{tmp_path}/{aside}/weather_daily")
+    assert repeated.count() == daily.count() - daily.select("date").distinct().count() > 0
+    report = loads.read_built(spark, out, "agg_trip_duration_by_weather")
+    assert report.count() == report.select("trip_date").distinct().count()
+    assert report.agg(F.sum("trip_count")).first()[0] == models.stg_taxi_trips(bronze).where("unique_key IS NOT NULL").count()
+    # An undated trip fails a check, so the first tables stay published.
+    undated = bronze.where("unique_key IS NOT NULL AND trip_seconds > 0 AND trip_miles > 0").limit(1)
+    undated = undated.withColumns({"unique_key": F.lit("undated"), "trip_start_timestamp": F.lit(None).cast("timestamp_ntz")})
+    with pytest.raises(loads.ChecksFailed, match="trip_date not_null"):
+        upkeep.publish_checked(bronze.unionByName(undated), daily, codes, out, str(tmp_path))
+    assert loads.current_build(spark, out) == first.build_id
+
+
+def test_update_lets_appended_corrections_win(spark, small_dir):
+    got = upkeep.project_update_run_from_tables(spark, small_dir)
+    bronze = tables.trip_bronze(spark, small_dir)
+    first, later = tables.trip_source(spark, small_dir), tables.later_trip_source(spark, small_dir)
+    loaded = bronze.unionByName(loads.trips_to_append(first, bronze))
+    added = loads.missing_records(first.unionByName(later), loaded)
+    newest = {}
+    for age, rows in ((0, loaded), (1, added)):
+        for r in rows.collect():
+            rank = (r.trip_start_timestamp, age)
+            if r.unique_key not in newest or rank > newest[r.unique_key][0]:
+                newest[r.unique_key] = rank, r
+    valid = [r for _, r in newest.values() if (r.trip_seconds or 0) > 0 and r.trip_miles is not None and r.trip_miles >= 0]
+    weather_rows = {r.date: r.n for r in tables.weather_daily(spark, small_dir).groupBy("date").agg(F.count("date").alias("n")).collect()}
+    expected = {}
+    for r in valid:
+        day = r.trip_start_timestamp.date()
+        expected[day] = expected.get(day, 0) + weather_rows.get(day, 1)
+    assert {r.trip_date: r.n for r in got.groupBy("trip_date").agg(F.sum("trip_count").alias("n")).collect()} == expected
