@@ -66,6 +66,17 @@ def same_document(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_hash"] == right["text_hash"])
 
 
+def drawn(df: DataFrame, wanted: int, *key: str) -> DataFrame:
+    """About ``wanted`` rows, drawn by hash of ``key``; all if there are no more.
+
+    What is collected from them has a bound that neither the number of rows nor
+    that of partitions moves: rows that repeat one key can't exceed it either.
+    """
+    steps = 1 << 40
+    share = min(1.0, wanted / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(*key), F.lit(steps)) < int(share * steps)).limit(4 * wanted)
+
+
 def word_count(text: Column) -> Column:
     """Number of words: runs of anything but white space."""
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))

@@ -99,22 +99,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> D
         pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), _pair)
         worthwhile = F.exists(pairs, lambda pair: pair.isin(anchors))
     words = words.withColumn("worthwhile", F.explode(F.array(worthwhile)))
-    # One entry at position -1 keeps every document in the result, hit or not.
-    always_there = F.array(
-        F.struct(F.lit(-1).alias("at"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("h"), F.lit(0).alias("check"))
-    )
+    # One entry at position -1 keeps every document in the result, hit or not. It matches no
+    # window, as none has length 0; its hash deals these entries evenly where the join shuffles.
+    own_hash = F.xxhash64("doc_id", "text_hash")
+    always_there = F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).alias("n"), own_hash.alias("h"), F.lit(0).alias("check")))
     entries = F.concat(always_there, *[_windows(F.col("words"), n, F.col("worthwhile")) for n in sorted(sizes)])
     scanned = words.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), F.inline(entries))
-    always = docs.sparkSession.range(1).select(
-        F.lit(0).alias("n"),
-        F.lit(0).cast("long").alias("h"),
-        F.lit(0).alias("check"),
-        F.array().cast("array<string>").alias("items"),
-    )
-    lookup = wanted.drop("anchor").unionByName(always)
+    lookup = wanted.drop("anchor")
     if sum(sizes.values()) <= MAX_BROADCAST_WINDOWS:
         lookup = F.broadcast(lookup)
-    found = scanned.join(lookup, ["n", "h", "check"])
+    found = scanned.join(lookup, ["n", "h", "check"], "left").where("at < 0 OR items IS NOT NULL")
     covered = F.when(F.col("at") >= 0, F.sequence(F.col("at"), F.col("at") + F.col("n") - 1))
     return found.groupBy("doc_id", "text_hash").agg(
         F.first("n_words").alias("n_words"),

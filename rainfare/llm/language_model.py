@@ -6,15 +6,17 @@ output from the words before it: each context position scales the embedding of
 its word, their sum is the predicted embedding, and its product with all output
 embeddings gives, after normalising, the probability of each output. A word of a
 class then has its share of the class's words, counted over the training corpus,
-with one count set aside for unseen words.
+with one count set aside for unseen words. As context, every word seen often has an
+embedding of its own, so that the model grows with the corpus; other words have
+that of their class.
 
 Counts cover every training document. For the network, a start is learnt on a
 few documents; then every partition goes once through all its training text and
-the partitions' parameters are averaged by their number of words.
+the partitions' parameters are averaged by the number of words that taught them.
 
 Words are runs of anything but white space with A-Z in lower case. Each text
 ends with an end token. Defined results: null and empty texts have only that
-token. Rows equal in ``doc_id`` and text are one document. Without training texts
+token. Every row is scored, also one that repeats another. Without training texts
 all words are unseen. Other columns are ignored.
 """
 
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
@@ -30,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.llm.common import identified, prepare_workers, read, same_document, stored, text_bytes
+from rainfare.llm.common import drawn, identified, prepare_workers, read, stored, text_bytes
 from rainfare.llm.quality import is_held_out
 
 #: The token that ends a text. No word holds a space.
@@ -40,9 +42,11 @@ WORDS, ENDINGS = 72, 55
 OUTPUTS = WORDS + ENDINGS + 1
 SIZE, CONTEXT, NOISE, BATCH = 16, 4, 24, 2048
 SCORE_BATCH = 512
-#: Frequent words whose counts every task holds; the counts of all others are joined.
+#: Frequent words that every task holds, at most; the counts of all others are joined.
 KNOWN_WORDS = 50_000
-#: Documents to learn a start from, and how long they may be.
+#: How often a word must be seen to have an embedding of its own as context.
+OFTEN = 100
+#: About how many documents to learn a start from, and how long they may be.
 FIRST_DOCUMENTS, FIRST_BYTES = 300, 20_000
 
 
@@ -61,6 +65,8 @@ class Vocabulary:
     places: dict[bytes, int]
     counts: np.ndarray
     output_of: np.ndarray
+    #: Embeddings that the frequent words have as context.
+    context_of: np.ndarray
     endings: dict[bytes, int]
     #: Training words and distinct words of each output.
     totals: np.ndarray
@@ -72,6 +78,8 @@ class Encoded:
     """Joined texts as outputs of the network, each text after ``CONTEXT`` end tokens."""
 
     outputs: np.ndarray
+    #: Their embeddings as context.
+    contexts: np.ndarray
     #: Where in ``outputs`` the texts' own tokens are.
     at: np.ndarray
     #: Frequent words by number, -1 for others, for the texts' own tokens.
@@ -93,12 +101,12 @@ def encode(texts: list[bytes], vocabulary: Vocabulary) -> Encoded:
         classes += [endings(w[-2:], last) for w in others]
         lengths.append(len(words))
     places, sizes = np.concatenate(pieces), np.array(lengths)
-    own = vocabulary.output_of[places]
-    own[places < 0] = classes
+    own, context = vocabulary.output_of[places], vocabulary.context_of[places]
+    own[places < 0] = context[places < 0] = classes
     at = np.arange(len(places)) + CONTEXT * np.repeat(np.arange(1, len(texts) + 1), sizes)
-    outputs = np.zeros(len(places) + CONTEXT * len(texts), np.int32)
-    outputs[at] = own
-    return Encoded(outputs, at, places, rare, sizes)
+    outputs, contexts = np.zeros((2, len(places) + CONTEXT * len(texts)), np.int32)
+    outputs[at], contexts[at] = own, context
+    return Encoded(outputs, contexts, at, places, rare, sizes)
 
 
 @dataclass
@@ -123,29 +131,30 @@ class Network:
     def arrays(self) -> list[np.ndarray]:
         return [self.inputs, self.positions, self.outputs, self.bias]
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([a.ravel() for a in self.arrays()])
+    def rows(self) -> np.ndarray:
+        """All parameters in rows of ``SIZE``, the embeddings of context words first."""
+        return np.concatenate([a.reshape(-1, SIZE) for a in self.arrays()])
 
-    def filled(self, values: np.ndarray) -> Network:
-        ends = np.cumsum([a.size for a in self.arrays()])[:-1]
-        parts = np.split(values.astype(np.float32), ends)
+    def filled(self, rows: np.ndarray) -> Network:
+        ends = np.cumsum([a.size // SIZE for a in self.arrays()])[:-1]
+        parts = np.split(rows.astype(np.float32), ends)
         return Network(*(p.reshape(a.shape) for p, a in zip(parts, self.arrays())))
 
-    def predicted(self, outputs: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Predicted embedding at each place, from the outputs before it."""
-        total = self.inputs[outputs[at - 1]] * self.positions[0]
+    def predicted(self, texts: Encoded, at: np.ndarray) -> np.ndarray:
+        """Predicted embedding at each place, from the words before it."""
+        total = self.inputs[texts.contexts[at - 1]] * self.positions[0]
         for i in range(1, CONTEXT):
-            total += self.inputs[outputs[at - 1 - i]] * self.positions[i]
+            total += self.inputs[texts.contexts[at - 1 - i]] * self.positions[i]
         return total
 
-    def log_probabilities(self, outputs: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the normalised probability of the output at each place."""
-        out = np.empty(len(at))
-        for start in range(0, len(at), SCORE_BATCH):
-            places = at[start : start + SCORE_BATCH]
-            scores = self.predicted(outputs, places) @ self.outputs.T
+    def log_probabilities(self, texts: Encoded) -> np.ndarray:
+        """Natural logarithm of the normalised probability of each of the texts' own tokens."""
+        out = np.empty(len(texts.at))
+        for start in range(0, len(out), SCORE_BATCH):
+            places = texts.at[start : start + SCORE_BATCH]
+            scores = self.predicted(texts, places) @ self.outputs.T
             scores += self.bias
-            chosen = scores[np.arange(len(places)), outputs[places]]
+            chosen = scores[np.arange(len(places)), texts.outputs[places]]
             # Far from the limits of single precision, as embeddings are small.
             np.exp(scores, out=scores)
             out[start : start + SCORE_BATCH] = chosen - np.log(scores.sum(axis=1))
@@ -165,10 +174,10 @@ class Trainer:
         self.past = [np.full_like(a, past) for a in network.arrays()]
         self.expected = np.log(NOISE * share).astype(np.float32)
 
-    def step(self, joined: np.ndarray, at: np.ndarray) -> None:
-        net, n, following = self.network, len(at), joined[at]
+    def step(self, texts: Encoded, at: np.ndarray) -> None:
+        net, n, following = self.network, len(at), texts.outputs[at]
         noise = self.rng.choice(OUTPUTS, NOISE, p=self.share)
-        predicted = net.predicted(joined, at)
+        predicted = net.predicted(texts, at)
         truth = (predicted * net.outputs[following]).sum(1) + net.bias[following] - self.expected[following]
         drawn = predicted @ net.outputs[noise].T + (net.bias - self.expected)[noise]
         off = 1 / (1 + np.exp(truth)) / n
@@ -180,14 +189,15 @@ class Trainer:
         np.add.at(outputs, noise, wrong.T @ predicted)
         bias = is_next.sum(0)
         np.add.at(bias, noise, wrong.sum(0))
-        inputs, positions = np.zeros_like(net.inputs), np.zeros_like(net.positions)
-        for i in range(CONTEXT):
-            was = np.zeros((n, OUTPUTS), np.float32)
-            was[np.arange(n), joined[at - 1 - i]] = 1
-            summed = was.T @ pull
-            inputs += summed * net.positions[i]
-            positions[i] = (summed * net.inputs).sum(0)
-        for value, past, gradient in zip(net.arrays(), self.past, (inputs, positions, outputs, bias)):
+        before = texts.contexts[at - 1 - np.arange(CONTEXT)[:, None]]
+        positions = np.einsum("ins,ns->is", net.inputs[before], pull)
+        # Only embeddings of words that occur are changed: sum the gradients of each.
+        order = np.argsort(before, axis=None)
+        used, starts = np.unique(before.ravel()[order], return_index=True)
+        inputs = np.add.reduceat((pull * net.positions[:, None]).reshape(-1, SIZE)[order], starts)
+        self.past[0][used] += inputs**2
+        net.inputs[used] += self.rate * inputs / np.sqrt(self.past[0][used])
+        for value, past, gradient in zip(net.arrays()[1:], self.past[1:], (positions, outputs, bias)):
             past += gradient**2
             value += self.rate * gradient / np.sqrt(past)
 
@@ -195,7 +205,7 @@ class Trainer:
         """Go through all places of the texts once, in random order."""
         places = self.rng.permutation(texts.at)
         for part in np.array_split(places, max(1, len(places) // BATCH)):
-            self.step(texts.outputs, part)
+            self.step(texts, part)
 
 
 def _slices(texts: pa.Array, most: int = 2_000_000) -> Iterator[list[bytes]]:
@@ -237,9 +247,21 @@ def _ending(word: Column) -> Column:
     return F.when(F.octet_length(word) > 2, F.expr("substring(word, -2, 2)")).otherwise(word)
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The end token and all words above the lowest count that leaves at most ``KNOWN_WORDS``."""
+    level = F.floor(F.log2("n") * 16)  # at most 1,008 levels
+    room, lowest = KNOWN_WORDS, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row.level
+    return counts.where((F.col("word") == END) | (level >= F.lit(lowest)))
+
+
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Choose outputs and collect what tasks need to know: bounded by ``KNOWN_WORDS``."""
-    top = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    top = sorted(frequent_words(counts).collect(), key=lambda row: (row.word != END, -row.n, row.word))
     words = [bytes(row.word) for row in top] or [END]
     frequent = words[:WORDS]
     rest = counts.where(~F.col("word").isin(*map(bytearray, frequent)))
@@ -255,41 +277,51 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     totals[-1] = (whole[0] or 0) - sum(row.n for row in chosen)
     distinct[-1] = (whole[1] or 0) - sum(row.v for row in chosen)
     output_of = np.array([i if i < WORDS else endings.get(w[-2:], OUTPUTS - 1) for i, w in enumerate(words)], np.int32)
-    return Vocabulary({w: i for i, w in enumerate(words)}, numbers, output_of, endings, totals, distinct)
+    # The outputs' own embeddings come first, then those of other words seen often.
+    place = np.arange(len(words), dtype=np.int32)
+    context_of = np.where((place >= WORDS) & (numbers >= OFTEN), place + OUTPUTS - WORDS, output_of)
+    return Vocabulary({w: i for i, w in enumerate(words)}, numbers, output_of, context_of, endings, totals, distinct)
 
 
 def train(training: DataFrame, vocabulary: Vocabulary) -> Network:
     """Learn a start on a few documents, then refine it on all of them in parallel."""
     share = (vocabulary.totals + 1) / (vocabulary.totals + 1).sum()
     network = Network.fresh(share)
-    first = training.where(F.octet_length("text") <= FIRST_BYTES).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = [bytes(row.text) for row in first.select("text").limit(FIRST_DOCUMENTS).collect()]
+    first = drawn(training, FIRST_DOCUMENTS, "doc_id", "text_hash").where(F.octet_length("text") <= FIRST_BYTES)
+    texts = sorted(bytes(row.text) for row in first.select("text").collect())
     trainer = Trainer(network, share, seed=1, rate=0.1)
+    by_output = replace(vocabulary, context_of=vocabulary.output_of)
     for _ in range(6 if texts else 0):
-        trainer.learn(encode(texts, vocabulary))
+        trainer.learn(encode(texts, by_output))
+    # Words with an embedding of their own start from that of their class.
+    own_class = vocabulary.output_of[vocabulary.context_of >= OUTPUTS]
+    network.inputs = np.concatenate([network.inputs, network.inputs[own_class]])
+    start = network.rows()
 
     def refined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Trainer(network.filled(network.flat()), share, seed=2, rate=0.02, past=1e-2)
-        n = 0
+        own = Trainer(network.filled(start), share, seed=2, rate=0.02, past=1e-2)
+        n, seen = 0, np.zeros(len(network.inputs))
         for batch in batches:
             for group in _slices(batch.column("text")):
                 texts = encode(group, vocabulary)
                 own.learn(texts)
                 n += len(texts.at)
-        values = own.network.flat().astype(float)
-        columns = [pa.array(np.arange(len(values))), pa.array(values * n), pa.array(np.full(len(values), float(n)))]
-        yield pa.RecordBatch.from_arrays(columns, ["at", "value", "weight"])
+                seen += np.bincount(texts.contexts, minlength=len(seen))
+        weight = np.concatenate([seen, np.full(len(start) - len(seen), float(n))])
+        taught = np.flatnonzero(weight)
+        values = own.network.rows()[taught] * weight[taught, None]
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in (taught, weight[taught], *values.T)], names)
 
-    parts = training.select("text").mapInArrow(refined, "at bigint, value double, weight double")
-    mean = parts.groupBy("at").agg(F.sum("value").alias("value"), F.sum("weight").alias("weight"))
-    mean = mean.where(F.col("weight") > 0).select("at", (F.col("value") / F.col("weight")).alias("value")).orderBy("at").collect()
-    if not mean:
-        return network
-    return network.filled(np.array([row.value for row in mean]))
+    names = ["at", "weight", *(f"v{i}" for i in range(SIZE))]
+    parts = training.select("text").mapInArrow(refined, "at bigint" + "".join(f", {name} double" for name in names[1:]))
+    mean = parts.groupBy("at").agg(*[(F.sum(name) / F.sum("weight")).alias(name) for name in names[2:]])
+    for row in mean.collect():
+        start[row.at] = row[1:]
+    return network.filled(start)
 
 
 SCORED = (
-    "doc_id bigint, text_hash bigint, n_tokens bigint, n_known bigint, log_counts double, log_model double, "
+    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_model double, "
     "rare array<struct<word: binary, n: bigint>>"
 )
 
@@ -308,8 +340,8 @@ def _scored(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFr
             rows: list[list] = [[], [], [], [], []]
             for group in _slices(batch.column("text")):
                 texts = encode(group, vocabulary)
-                is_known = texts.places >= 0
-                logs = network.log_probabilities(texts.outputs, texts.at) / np.log(10) - share[texts.outputs[texts.at]]
+                is_known = (texts.places >= 0) & (vocabulary.counts[texts.places] > 0)
+                logs = network.log_probabilities(texts) / np.log(10) - share[texts.outputs[texts.at]]
                 logs += np.where(is_known, in_class[texts.places], 0)
                 starts = np.cumsum(texts.lengths) - texts.lengths
                 rows[0] += texts.lengths.tolist()
@@ -318,10 +350,8 @@ def _scored(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFr
                 rows[3] += np.add.reduceat(logs, starts).tolist()
                 rows[4] += [list(Counter(words).items()) for words in texts.rare]
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_kind]
-            columns = [batch.column("doc_id"), batch.column("text_hash"), *map(pa.array, rows, kinds)]
-            yield pa.RecordBatch.from_arrays(
-                columns, ["doc_id", "text_hash", "n_tokens", "n_known", "log_counts", "log_model", "rare"]
-            )
+            columns = [batch.column("doc_id"), *map(pa.array, rows, kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "log_counts", "log_model", "rare"])
 
     return docs.mapInArrow(scored, SCORED)
 
@@ -340,17 +370,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     n_words, n_distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("n")).first())
     vocabulary = build_vocabulary(counts)
     network = train(training, vocabulary)
-    scored = stored(_scored(texts, vocabulary, network), "text-scores")
-    rare = scored.select("doc_id", "text_hash", F.inline("rare"))
+    # Numbered, so that rows which repeat a document stay apart.
+    scored = stored(_scored(texts, vocabulary, network).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    rare = scored.select("row", F.inline("rare"))
     sums = (
         rare.join(counts.withColumnRenamed("n", "c"), "word")
-        .groupBy("doc_id", "text_hash")
+        .groupBy("row")
         .agg(F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("rare_counts"), F.sum("n").alias("rare_known"))
     )
-    whole = scored.drop("rare")
-    joined = whole.join(sums, same_document(whole, sums), "left").select(
-        whole["doc_id"], "n_tokens", "n_known", "log_counts", "log_model", "rare_counts", "rare_known"
-    )
+    joined = scored.drop("rare").join(sums, "row", "left")
     more = F.coalesce("rare_counts", F.lit(0.0))
     return joined.select(
         "doc_id",

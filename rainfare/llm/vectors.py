@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.llm.blocks import in_blocks
-from rainfare.llm.common import prepare_workers, read, stored
+from rainfare.llm.common import drawn, prepare_workers, read, stored
 from rainfare.llm.components import connected_components
 
 #: Pivots grow with the root of the number of vectors, within these bounds.
@@ -67,12 +67,12 @@ def _apart(drawn: np.ndarray) -> np.ndarray:
 
 
 def choose_pivots(distinct: DataFrame) -> dict[int, np.ndarray]:
-    """Unit pivots for each length of vector, drawn by hash of the id: at most ``MAX_PIVOTS`` in all.
+    """Unit pivots for each length of vector, drawn by hash of the id: about ``MAX_PIVOTS`` in all at most.
 
     Lengths with too few pivots to share are left out.
     """
     wanted = int(np.clip(distinct.count() ** 0.5, MIN_PIVOTS, MAX_PIVOTS))
-    rows = distinct.orderBy(F.xxhash64("id"), "id").limit(wanted).select("embedding").collect()
+    rows = sorted(drawn(distinct, wanted, "id").select(F.xxhash64("id"), "id", "embedding").collect())
     by_length: dict[int, list] = {}
     for row in rows:
         by_length.setdefault(len(row.embedding), []).append(row.embedding)

@@ -84,3 +84,41 @@ def test_language_model_base_scores(documents):
     assert rows[2].train_tokens == 5 and rows[2].n_known == 2 and rows[2].n_tokens == 3
     assert np.isclose(rows[2].base_score, np.log10(3 / 9) + np.log10(1 / 9) + np.log10(3 / 9))
     assert rows[3].n_tokens == 1 and all(r.score < 0 for r in rows.values())
+
+
+def test_language_model_without_training_texts(documents):
+    docs = documents([(1, "a b"), (2, None)])
+    rows = {r.doc_id: r for r in language_model.score_texts(docs, F.lit(True)).collect()}
+    assert rows[1].n_known == 0 and rows[1].train_tokens == 0 and rows[1].base_score == 0
+    assert language_model.score_texts(docs.limit(0), F.lit(False)).collect() == []
+
+
+def test_repeated_documents_have_equal_scores(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", 2)
+    text = "one two two three three three"
+    docs = documents([(1, text), (1, text), (1, "other words"), (None, text), (2, text * 5000)])
+    rows = language_model.score_texts(docs, F.lit(False)).collect()
+    assert len(rows) == 5
+    same = {(r.n_tokens, r.n_known, r.base_score) for r in rows if r.n_tokens == 7}
+    assert len(same) == 1 and same.pop()[1] == 7
+
+
+def test_network_gives_normalised_probabilities():
+    words = [b" ", *(b"w%d" % i for i in range(200))]
+    place = np.arange(len(words), dtype=np.int32)
+    output = np.minimum(place, language_model.OUTPUTS - 1)
+    context = np.where(place >= language_model.WORDS, place, output)
+    none = np.zeros(language_model.OUTPUTS)
+    vocabulary = language_model.Vocabulary(dict(zip(words, place)), place + 1.0, output, context, {}, none, none)
+    texts = language_model.encode([b"w1 w150 w3 W199 w2 unseen", b"", b"w5 w5"], vocabulary)
+    network = language_model.Network.fresh(np.full(language_model.OUTPUTS, 1 / language_model.OUTPUTS))
+    network.inputs = np.random.default_rng(1).normal(size=(len(words), language_model.SIZE)).astype(np.float32)
+    got = iter(network.log_probabilities(texts))
+    for text in (["w1", "w150", "w3", "w199", "w2", None, " "], [" "], ["w5", "w5", " "]):
+        before = [0] * language_model.CONTEXT
+        for word in text:
+            at = language_model.OUTPUTS - 1 if word is None else vocabulary.places[word.encode()]
+            predicted = sum(network.inputs[c] * p for c, p in zip(reversed(before), network.positions))
+            scores = np.exp(network.outputs @ predicted + network.bias)
+            assert np.isclose(next(got), np.log(scores[output[min(at, len(words) - 1)]] / scores.sum()), atol=1e-4)
+            before = [*before[1:], at if word is None else context[at]]
