@@ -95,20 +95,28 @@ class Near:
 
 #: Read in step over the symbols of a clause; their factors multiply.
 INSULTS = (Near(TARGET, INSULT, 1.5, 5), Near(NEGATION, INSULT, 0.6, 3), Near(SPEECH, INSULT, 0.6, 12))
+#: Read from the clause's end, for targets that follow the insult.
+INSULTS_BEFORE = (Near(TARGET, INSULT, 1.5, 5),)
 #: A threat is complete at its target.
 THREATS = (Near(THREAT, TARGET, 1.0, 3, otherwise=0.0), Near(NEGATION, TARGET, 0.3, 6), Near(SPEECH, TARGET, 0.6, 12))
 
 
-def _accepted(clause: list[int], machines: tuple[Near, ...], final: int) -> float:
-    """Sum of the composed weights over the clause's ``final`` symbols."""
-    states, total = [0] * len(machines), 0.0
-    for symbol in clause:
+def _composed(symbols: list[int], machines: tuple[Near, ...]) -> list[float]:
+    """Product of the machines' factors at each symbol."""
+    states, weights = [0] * len(machines), []
+    for symbol in symbols:
         weight = 1.0
         for i, machine in enumerate(machines):
             states[i], factor = machine.step(states[i], symbol)
             weight *= factor
-        total += weight * (symbol == final)
-    return total
+        weights.append(weight)
+    return weights
+
+
+def _accepted(clause: list[int], final: int, machines: tuple[Near, ...], backwards: tuple[Near, ...] = ()) -> float:
+    """Sum of the composed weights over the clause's ``final`` symbols."""
+    onwards, back = _composed(clause, machines), reversed(_composed(clause[::-1], backwards))
+    return sum(x * y for symbol, x, y in zip(clause, onwards, back) if symbol == final)
 
 
 def evidence(text: bytes, lexer: Lexer) -> tuple[float, float]:
@@ -123,9 +131,9 @@ def evidence(text: bytes, lexer: Lexer) -> tuple[float, float]:
         clause.append(symbol & 7)
         if symbol & CLAUSE_END:
             if INSULT in clause:
-                insults += _accepted(clause, INSULTS, INSULT)
+                insults += _accepted(clause, INSULT, INSULTS, INSULTS_BEFORE)
             if THREAT in clause:
-                threats += _accepted(clause, THREATS, TARGET)
+                threats += _accepted(clause, TARGET, THREATS)
             clause = []
     return insults, threats
 
@@ -152,7 +160,7 @@ class ToxicityModel:
 def _patterns(text: bytes) -> set[bytes]:
     """Words of the text, and their beginnings marked by a star."""
     words = {word.strip(PUNCTUATION) for word in text.lower().split()}
-    words = {word for word in words if len(word) >= min(STEMS)}
+    words.discard(b"")
     return words | {word[:n] + b"*" for word in words for n in STEMS if len(word) > n}
 
 

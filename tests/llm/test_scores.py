@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rainfare.llm import language_model, token_counts, toxicity, vectors
+from rainfare.llm.common import text_bytes
 
 
 def test_spliced_chunks_count_like_whole_texts():
@@ -25,6 +26,7 @@ def test_insults_weigh_by_clause():
     lexer = toxicity.Lexer(toxicity.Lexicon(frozenset([b"idiot"])))
     plain, aimed, negated = (toxicity.evidence(t, lexer)[0] for t in (b"an idiot.", b"you idiot.", b"not an idiot."))
     assert aimed > plain > negated > 0
+    assert toxicity.evidence(b"what an idiot you are.", lexer)[0] == aimed
     assert toxicity.evidence(b"", lexer) == (0.0, 0.0)
 
 
@@ -122,3 +124,28 @@ def test_network_gives_normalised_probabilities():
             scores = np.exp(network.outputs @ predicted + network.bias)
             assert np.isclose(next(got), np.log(scores[output[min(at, len(words) - 1)]] / scores.sum()), atol=1e-4)
             before = [*before[1:], at if word is None else context[at]]
+
+
+def test_insults_of_any_length_are_learnt_from_labels(spark, documents):
+    # Texts made up for the test: "zog" and "flimwit" stand for insults.
+    rng = random.Random(4)
+    neutral = [f"word{i}" for i in range(60)]
+    rows, labels = [], []
+    for i in range(240):
+        words = rng.choices(neutral, k=30)
+        if i % 4 == 0:
+            words[rng.randrange(1, 30)] = "zog" if i % 8 else "Flimwit!"
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(i % 4 == 0), "x"))
+    rows += [(0, rows[0][1]), (None, "zog"), (900, None), (901, ""), (902, "word1 " * 50_000 + "zog")]
+    docs = documents(rows, {"toxic": 1, "label": 0, "score": 2.0})
+    known = spark.createDataFrame([*labels, (900, None, "x"), (None, 1, "x")], "doc_id long, toxic int, text string")
+    model = toxicity.learn_toxicity(docs, known)
+    got = docs.select("doc_id", model.score(text_bytes()).alias("p")).collect()
+    assert len(got) == len(rows)
+    for row in got:
+        is_toxic = row.doc_id in (None, 902) or (row.doc_id < 900 and row.doc_id % 4 == 0)
+        assert (row.p >= 0.5) == is_toxic, row
+    for some_docs, some_labels in ((docs, known.limit(0)), (docs.limit(0), known)):
+        model = toxicity.learn_toxicity(some_docs, some_labels)
+        assert all(0 <= r[0] < 0.5 for r in docs.select(model.score(text_bytes())).collect())
