@@ -88,6 +88,10 @@ class Encoded:
     rare: list[list[bytes]]
     lengths: np.ndarray
 
+    def before(self, at: np.ndarray) -> np.ndarray:
+        """Context embeddings by number: a row for each distance, a column for each place."""
+        return self.contexts[at - np.arange(1, CONTEXT + 1)[:, None]]
+
 
 def encode(texts: list[bytes], vocabulary: Vocabulary) -> Encoded:
     known, endings, last = vocabulary.places.get, vocabulary.endings.get, OUTPUTS - 1
@@ -140,11 +144,11 @@ class Network:
         parts = np.split(rows.astype(np.float32), ends)
         return Network(*(p.reshape(a.shape) for p, a in zip(parts, self.arrays())))
 
-    def predicted(self, texts: Encoded, at: np.ndarray) -> np.ndarray:
-        """Predicted embedding at each place, from the words before it."""
-        total = self.inputs[texts.contexts[at - 1]] * self.positions[0]
-        for i in range(1, CONTEXT):
-            total += self.inputs[texts.contexts[at - 1 - i]] * self.positions[i]
+    def predicted(self, before: np.ndarray) -> np.ndarray:
+        """Predicted embedding at each place, from the embeddings of the words before it, nearest first."""
+        total = before[0] * self.positions[0]
+        for embeddings, weights in zip(before[1:], self.positions[1:]):
+            total += embeddings * weights
         return total
 
     def log_probabilities(self, texts: Encoded) -> np.ndarray:
@@ -152,7 +156,7 @@ class Network:
         out = np.empty(len(texts.at))
         for start in range(0, len(out), SCORE_BATCH):
             places = texts.at[start : start + SCORE_BATCH]
-            scores = self.predicted(texts, places) @ self.outputs.T
+            scores = self.predicted(self.inputs.take(texts.before(places), axis=0)) @ self.outputs.T
             scores += self.bias
             chosen = scores[np.arange(len(places)), texts.outputs[places]]
             # Far from the limits of single precision, as embeddings are small.
@@ -161,6 +165,11 @@ class Network:
         return out
 
 
+def _summed(columns: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """``n`` rows: each is the sum of the values that ``at`` assigns to it, for every column."""
+    return np.stack([np.bincount(at, column, n) for column in columns], axis=1).astype(np.float32)
+
+
 class Trainer:
     """Noise-contrastive estimation: tell each true output from outputs drawn by frequency.
 
@@ -169,34 +178,38 @@ class Trainer:
     """
 
     def __init__(self, network: Network, share: np.ndarray, seed: int, rate: float = 0.05, past: float = 1e-3):
-        self.network, self.share, self.rate = network, share, rate
+        self.network, self.rate = network, rate
         self.rng = np.random.default_rng(seed)
         self.past = [np.full_like(a, past) for a in network.arrays()]
         self.expected = np.log(NOISE * share).astype(np.float32)
+        #: Where the words of a batch have their sums.
+        self.place = np.zeros(len(network.inputs), np.int64)
+        self.up_to = np.cumsum(share) / share.sum()
 
     def step(self, texts: Encoded, at: np.ndarray) -> None:
         net, n, following = self.network, len(at), texts.outputs[at]
-        noise = self.rng.choice(OUTPUTS, NOISE, p=self.share)
-        predicted = net.predicted(texts, at)
+        noise = np.searchsorted(self.up_to, self.rng.random(NOISE), side="right")
+        before = texts.before(at)
+        embeddings = net.inputs.take(before, axis=0)
+        predicted = net.predicted(embeddings)
         truth = (predicted * net.outputs[following]).sum(1) + net.bias[following] - self.expected[following]
         drawn = predicted @ net.outputs[noise].T + (net.bias - self.expected)[noise]
         off = 1 / (1 + np.exp(truth)) / n
         wrong = -1 / (1 + np.exp(-drawn)) / n
         pull = off[:, None] * net.outputs[following] + wrong @ net.outputs[noise]
-        is_next = np.zeros((n, OUTPUTS), np.float32)
-        is_next[np.arange(n), following] = off
-        outputs = is_next.T @ predicted
+        outputs = _summed(predicted.T * off, following, OUTPUTS)
         np.add.at(outputs, noise, wrong.T @ predicted)
-        bias = is_next.sum(0)
+        bias = np.bincount(following, off, OUTPUTS)
         np.add.at(bias, noise, wrong.sum(0))
-        before = texts.contexts[at - 1 - np.arange(CONTEXT)[:, None]]
-        positions = np.einsum("ins,ns->is", net.inputs[before], pull)
-        # Only embeddings of words that occur are changed: sum the gradients of each.
-        order = np.argsort(before, axis=None)
-        used, starts = np.unique(before.ravel()[order], return_index=True)
-        inputs = np.add.reduceat((pull * net.positions[:, None]).reshape(-1, SIZE)[order], starts)
-        self.past[0][used] += inputs**2
-        net.inputs[used] += self.rate * inputs / np.sqrt(self.past[0][used])
+        positions = np.ones(n, np.float32) @ (embeddings * pull)
+        # Only embeddings of words that occur are changed.
+        used = np.flatnonzero(np.bincount(before.ravel(), minlength=len(self.place)))
+        self.place[used] = np.arange(len(used))
+        pulls = net.positions.T[:, :, None] * pull.T[:, None].astype(float)
+        inputs = _summed(pulls.reshape(SIZE, -1), self.place[before].ravel(), len(used))
+        past = self.past[0].take(used, axis=0) + inputs**2
+        self.past[0][used] = past
+        net.inputs[used] = net.inputs.take(used, axis=0) + self.rate * inputs / np.sqrt(past)
         for value, past, gradient in zip(net.arrays()[1:], self.past[1:], (positions, outputs, bias)):
             past += gradient**2
             value += self.rate * gradient / np.sqrt(past)
