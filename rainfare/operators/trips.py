@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rainfare import schemas
 from rainfare.functions.columns import trip_date
+from rainfare.operators.joins import anti_join_candidates, mark_repeated
 
 KEY = "unique_key"
 START = "trip_start_timestamp"
@@ -86,6 +87,16 @@ def latest_per_key(trips: DataFrame, key: str = KEY, order: str = START, ties: l
     return trips.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 
+def latest_records(trips: DataFrame, key: str = KEY, order: str = START, ties: list[str] = TIE_COLUMNS) -> DataFrame:
+    """As ``latest_per_key``, for a step that uses most columns: only records of repeated keys are shuffled.
+
+    Most keys have a single record, which needs no comparison.
+    """
+    marked = mark_repeated(trips, key, "_repeated")
+    newest = latest_per_key(marked.where("_repeated"), key, order, ties)
+    return newest.unionByName(marked.where("NOT _repeated")).drop("_repeated")
+
+
 def is_valid_trip() -> F.Column:
     """A staged trip needs positive seconds and non-negative, non-NaN miles."""
     seconds = F.col("trip_seconds")
@@ -129,7 +140,8 @@ def anti_join_new_keys(source: DataFrame, target: DataFrame, key: str = KEY) ->
 
     Plain key equality: a NULL key equals nothing, so NULL-key rows always
     pass. Repeats of a new key within the source all pass. The whole target is
-    compared, with no date bound, and only its key column is read.
+    compared, with no date bound, and only its key column is read. Rows of known
+    keys are left out before whole rows are shuffled.
     """
-    keys = target.select(key).where(F.col(key).isNotNull())
-    return source.join(keys, on=key, how="left_anti")
+    new, similar = anti_join_candidates(source, target.select(key).where(F.col(key).isNotNull()), [key])
+    return new.join(similar, on=key, how="left_anti")

@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType, NumericType
 from rainfare import schemas
 from rainfare.functions.columns import trip_date
 from rainfare.operators import trips
+from rainfare.operators.joins import anti_join_candidates, mark_candidates
 from rainfare.plans import models, quality
 from rainfare.session import run_folder
 from rainfare.sources import tables
@@ -87,10 +88,12 @@ def missing_records(
 
     NULL equals NULL and NaN equals NaN. Equal records have equal starts, so
     bronze days outside the window aren't read; whole records are the join key,
-    so no key, not even NULL, gathers rows in one task.
+    so no key, not even NULL, gathers rows in one task. Records that bronze has are left out before whole records are shuffled.
     """
     wanted = trips.time_window_filter(source, start, end).transform(trips.bronze_projection)
-    return wanted.subtract(trips.time_window_filter(bronze, start, end).select(*schemas.BRONZE_COLUMNS))
+    stored = trips.time_window_filter(bronze, start, end).select(*schemas.BRONZE_COLUMNS)
+    new, similar = anti_join_candidates(wanted, stored, schemas.BRONZE_COLUMNS)
+    return new.subtract(similar)
 
 
 def sync_trips(
@@ -109,7 +112,8 @@ def sync_trips(
     before = table.read(exclude_load=load_id)
     table.write_load(missing_records(source, before, start, end), load_id)
     keys = table.read_load(load_id).groupBy("unique_key").agg(F.count(F.lit(1)).alias("n"))
-    known = before.select("unique_key").distinct().withColumn("known", F.lit(True))
+    hashed = F.xxhash64("unique_key")
+    known = mark_candidates(before.select("unique_key"), hashed, keys.select(hashed.alias("hash")), "known").where("known").distinct()
     counts = keys.join(known, "unique_key", "left").agg(
         *[
             F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
@@ -269,9 +273,9 @@ def build_models(
     build_id = new_load_id()
     folder = f"{out_dir}/build={build_id}"
     counts = {}
-    # Newest record per key once (the widest shuffle of the build); staged trips and the
-    # quarantine are its valid and invalid parts. Lost cached blocks are recomputed.
-    newest = trips.latest_per_key(bronze, ties=ties).persist(StorageLevel.MEMORY_AND_DISK)
+    # Newest record per key once; staged trips and the quarantine are its valid and
+    # invalid parts, and use no other columns. Lost cached blocks are recomputed.
+    newest = trips.latest_records(bronze, ties=ties).select(*trips.STAGED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     staged = trips.staging_projection(trips.valid_trip_filter(newest))
     counts["stg_taxi_trips"] = write_counted(staged, f"{folder}/stg_taxi_trips")
     write_counted(quality.quarantined(newest), f"{folder}/trip_quarantine")

@@ -52,8 +52,9 @@ def null_failures(df: DataFrame, relation: str, columns: list[str]) -> DataFrame
 
 def unique_failures(df: DataFrame, relation: str, column: str) -> DataFrame:
     """Distinct non-NULL values of ``column`` that occur more than once."""
+    candidates = joins.mark_repeated(df.select(column).where(F.col(column).isNotNull()), column, "_repeated")
     repeated = (
-        df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        candidates.where("_repeated").groupBy(column).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     )
     return repeated.agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(relation).alias("relation"),
