@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.columns import duration_minutes
-from rainfare.operators import joins
+from rainfare.operators import joins, trips
 from rainfare.plans import models
+from rainfare.sources import tables
 
 
 def epoch_seconds(column: str) -> Column:
@@ -118,9 +119,14 @@ def overlapping_taxi_trips(staged: DataFrame, bucket_seconds: int = 3600) -> Dat
     trip begins. A trip of more than ``MAX_BUCKETS`` buckets meets all trips of its
     taxi instead, as it overlaps most of what follows it anyway. Trips of a
     NULL taxi are not compared with each other.
+
+    Taxi ids are long texts, so trips are matched by a 128-bit hash of them, and
+    only the trips that aren't copied carry the id itself.
     """
     t = staged.where(F.col("taxi_id").isNotNull()).select(
         "taxi_id",
+        F.xxhash64("taxi_id").alias("taxi"),
+        F.xxhash64(F.lit(1), "taxi_id").alias("taxi2"),
         "unique_key",
         epoch_seconds("trip_start_timestamp").alias("s"),
         (epoch_seconds("trip_start_timestamp") + F.col("trip_seconds")).alias("e"),
@@ -129,19 +135,22 @@ def overlapping_taxi_trips(staged: DataFrame, bucket_seconds: int = 3600) -> Dat
     later = t.withColumn("bucket", F.floor(F.col("s") / width))
     is_long = F.col("e") - F.col("s") > MAX_BUCKETS * bucket_seconds
     last = F.least(F.floor((F.col("e") - 1) / width), F.floor(F.col("s") / width) + MAX_BUCKETS)
-    earlier = t.where(~is_long).withColumn("bucket", F.explode(F.sequence(F.floor(F.col("s") / width), last)))
+    earlier = t.drop("taxi_id").where(~is_long).withColumn("bucket", F.explode(F.sequence(F.floor(F.col("s") / width), last)))
     a = earlier.select(*[F.col(c).alias(f"a_{c}") for c in earlier.columns])
-    a_long = t.where(is_long).select(*[F.col(c).alias(f"a_{c}") for c in t.columns])
+    a_long = t.where(is_long).select(*[F.col(c).alias(f"a_{c}") for c in t.columns if c != "taxi_id"])
     b = later.select(*[F.col(c).alias(f"b_{c}") for c in later.columns])
     key_before = F.col("a_unique_key").isNotNull() & (
         F.col("b_unique_key").isNull() | (F.col("a_unique_key") < F.col("b_unique_key"))
     )
     a_first = (F.col("a_s") < F.col("b_s")) | ((F.col("a_s") == F.col("b_s")) & key_before)
-    overlap = (F.col("a_taxi_id") == F.col("b_taxi_id")) & a_first & (F.col("b_s") < F.col("a_e"))
+    same_taxi = (F.col("a_taxi") == F.col("b_taxi")) & (F.col("a_taxi2") == F.col("b_taxi2"))
+    overlap = same_taxi & a_first & (F.col("b_s") < F.col("a_e"))
     pairs = a.join(b, overlap & (F.col("a_bucket") == F.col("b_bucket"))).drop("a_bucket")
-    pairs = pairs.unionByName(a_long.join(b, overlap))
+    # Few taxis have such long trips; the others' trips stay out of this join.
+    b_long = joins.mark_candidates(b, F.col("b_taxi"), a_long.select("a_taxi"), "_long").where("_long").drop("_long")
+    pairs = pairs.unionByName(a_long.join(b_long, overlap))
     return pairs.select(
-        F.col("a_taxi_id").alias("taxi_id"),
+        F.col("b_taxi_id").alias("taxi_id"),
         F.when(key_before, F.col("a_unique_key")).otherwise(F.col("b_unique_key")).alias("unique_key_a"),
         F.when(key_before, F.col("b_unique_key")).otherwise(F.col("a_unique_key")).alias("unique_key_b"),
         (F.least(F.col("a_e"), F.col("b_e")) - F.col("b_s")).cast("long").alias("overlap_seconds"),
@@ -245,7 +254,8 @@ def taxi_shift_sessions_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def overlapping_taxi_trips_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return overlapping_taxi_trips(_staged(spark, tables_dir))
+    bronze = tables.trip_bronze(spark, tables_dir)
+    return overlapping_taxi_trips(models.stg_taxi_trips(bronze, newest=trips.latest_records))
 
 
 def company_daily_share_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

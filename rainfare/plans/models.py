@@ -13,6 +13,8 @@ and two broadcasts (code table, daily weather).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.functions.columns import duration_minutes
@@ -60,15 +62,15 @@ JOINED_COLUMNS = [
 ] + STG_WEATHER_COLUMNS[1:]
 
 
-def stg_taxi_trips(bronze: DataFrame) -> DataFrame:
+def stg_taxi_trips(bronze: DataFrame, newest: Callable[[DataFrame], DataFrame] = trips.latest_per_key) -> DataFrame:
     """Newest record per key, kept only if valid, with staged columns and trip_date.
 
     The newest record is chosen first and validated afterwards: a key whose
     newest record is invalid disappears, and an older valid record is never
     promoted in its place. A step that uses few of the columns reads few.
+    ``trips.latest_records`` as ``newest`` shuffles less if long columns are used.
     """
-    newest = trips.latest_per_key(bronze)
-    return newest.transform(trips.valid_trip_filter).transform(trips.staging_projection)
+    return newest(bronze).transform(trips.valid_trip_filter).transform(trips.staging_projection)
 
 
 def stg_weather(weather_daily: DataFrame, codes: DataFrame) -> DataFrame:
