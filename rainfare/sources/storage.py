@@ -102,7 +102,8 @@ class TripBronzeTable:
         stored = T.StructType([*schemas.TRIP_BRONZE.fields, *partitions])
         names = list((self.load_ids() if loads is None else loads).values())
         if not names:
-            return self.spark.createDataFrame([], stored)
+            # The filter lets Spark see that there are no rows, and leave out joins with them.
+            return self.spark.createDataFrame([], stored).where(F.lit(False))
         # The declared schema also reads a table that has had only empty loads.
         return self.spark.read.schema(stored).parquet(self.path).where(F.col(LOAD_PARTITION).isin(names))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rainfare.operators import joins, trips
+from rainfare.sources.storage import TripBronzeTable
 
 
 def test_candidates_hold_every_match_and_little_else(spark):
@@ -34,3 +35,11 @@ def test_latest_records_compare_repeated_keys_only(spark):
     rows = spark.createDataFrame(stored, schema)
     assert sorted(map(str, trips.latest_records(rows).collect())) == sorted(map(str, trips.latest_per_key(rows).collect()))
     assert joins.mark_repeated(rows, "unique_key", "repeated").where("repeated").count() < 10
+
+
+def test_first_load_compares_with_nothing(spark, tmp_path):
+    empty = TripBronzeTable(spark, str(tmp_path / "trips")).read()
+    rows = spark.range(3).select(F.col("id").cast("string").alias("unique_key"))
+    new = rows.join(empty, "unique_key", "left_anti")
+    assert new.count() == 3
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
