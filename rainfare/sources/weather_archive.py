@@ -189,7 +189,7 @@ def fetch_payloads(
     remaining = requests
     if landed is not None:
         payloads = weather.distinct_payloads(landed)
-        newest = weather.newest_per_date(weather.flatten_daily(weather.classify_payloads(payloads), codes))
+        newest = weather.newest_per_date(weather.flatten_daily(weather.classify_payloads(landed), codes))
         served = replies_from_landed(requests, newest.join(payloads.select("payload_id", *PLACE), "payload_id"))
         parts.append(served)
         remaining = requests.join(served.select("request_id", "chunk_no"), ["request_id", "chunk_no"], "left_anti")

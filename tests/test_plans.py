@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from rainfare.operators import trips
-from rainfare.plans import fleet, loads, models, reports, stats
+from rainfare.plans import fleet, loads, models, reports, stats, weather
 from rainfare.sources import tables
 
 
@@ -72,3 +72,10 @@ def test_reports_read_few_trip_columns(spark, tables_dir):
     assert read(models.agg_trip_duration_by_weather_from_tables(spark, tables_dir)) == measured
     assert read(reports.duration_by_category_from_tables(spark, tables_dir)) == measured
     assert read(models.stg_taxi_trips_from_tables(spark, tables_dir)) == set(trips.STAGED_COLUMNS)
+
+
+def test_reply_bodies_are_parsed_once(spark, tables_dir):
+    payloads, codes = tables.weather_payloads(spark, tables_dir), tables.weather_codes(spark, tables_dir)
+    defects = weather.payload_validation_report(payloads).where("status <> 'ok'")
+    for df in (defects, weather.weather_payload_flatten(payloads, codes)):
+        assert df._jdf.queryExecution().executedPlan().toString().count("from_json(") == 1
