@@ -23,7 +23,10 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def staged(spark, tables_dir):
-    return models.stg_taxi_trips_from_tables(spark, tables_dir).cache()
+    # Left cached, the trips would show up in the plans that other tests inspect.
+    trips = models.stg_taxi_trips_from_tables(spark, tables_dir).cache()
+    yield trips
+    trips.unpersist()
 
 
 @pytest.mark.parametrize("query,sql,tol", CASES, ids=[c[0].__name__ for c in CASES])
